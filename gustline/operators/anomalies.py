@@ -62,3 +62,12 @@ def rank_predictions(
     score = F.col(score_col).desc() if most_likely else F.col(score_col).asc()
     candidates = predictions.where(F.col(label_col) == 1)
     return top_k(candidates, by, [score, F.col(id_col).asc()], k)
+
+
+def union_reports(parts, schema, spark) -> DataFrame:
+    """Stack separately computed reports by column name, keeping duplicates;
+    no parts give an empty table with the report's columns."""
+    out = spark.createDataFrame([], schema)
+    for part in parts:
+        out = out.unionByName(part.select(*schema.fieldNames()))
+    return out

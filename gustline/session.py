@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,17 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "gustline", *parts])
 
 
+def dataset_key(tables_dir: str) -> str:
+    """A short stable name for a folder of input tables, used in the paths
+    of saved outputs so that results of different inputs never mix."""
+    return hashlib.md5(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
+def saved_path(spark: SparkSession, job: str, tables_dir: str) -> str:
+    """Where a resumable job keeps its saved outputs for one input folder."""
+    return work_path(spark, job, dataset_key(tables_dir))
+
+
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused path below the shared root."""
     return work_path(spark, *parts, uuid.uuid4().hex)
