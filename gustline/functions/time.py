@@ -34,8 +34,12 @@ def parse_reading_time(text: Column | str, fmt: str = READING_TIME_FORMAT) -> Co
 
 
 def epoch_seconds(ts: Column | str) -> Column:
-    """Seconds since 1970-01-01 00:00:00 of a ``timestamp_ntz`` as a double."""
-    micros = F.timestamp_diff(
-        "MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts)
-    )
-    return micros.cast("double") / F.lit(1_000_000.0)
+    """Seconds since 1970-01-01 00:00:00 of a ``timestamp_ntz`` as a double.
+
+    Built from the wall-clock fields (days since the epoch, hour, minute,
+    second with fraction), so the session time zone never shifts it.
+    """
+    t = _col(ts)
+    days = F.unix_date(F.to_date(t)).cast("double")
+    secs = F.date_part(F.lit("SECOND"), t).cast("double")
+    return days * F.lit(86400.0) + F.hour(t) * F.lit(3600.0) + F.minute(t) * F.lit(60.0) + secs

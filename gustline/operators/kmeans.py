@@ -342,11 +342,13 @@ def fit_kmeans(
     broadcast_rows: int = 2_000_000,
     driver_model_rows: int = 100_000,
     group_sizes: dict | None = None,
+    initial: dict | None = None,
 ) -> KMeansModel:
     """Fit ``k`` centroids per group of ``rows`` on the ``dims`` columns.
 
     ``group_sizes`` ({group tuple: rows}) saves a pass when the caller
-    already counted the groups (the scaler does).
+    already counted the groups (the scaler does).  ``initial`` supplies
+    starting centroids ({group tuple: [vector…]}) instead of the hash start.
     """
     spark = rows.sparkSession
     by = list(by)
@@ -358,7 +360,7 @@ def fit_kmeans(
         group_sizes = {_key(r, by): r["rows"] for r in counted.limit(driver_model_rows + 1).collect()}
     groups = len(group_sizes)
     if groups * k <= driver_model_rows or not by:
-        start = _local_initial(rows, by, dims, id_col, k, seed, group_sizes)
+        start = initial or _local_initial(rows, by, dims, id_col, k, seed, group_sizes)
         state, rounds = _fit_local(rows, by, dims, k, max_iter, tol, start)
         long_rows = [(*g, j, *vec) for g, vecs in state.items() for j, vec in enumerate(vecs)]
         centroids = spark.createDataFrame(long_rows, _long_schema(rows, by, n))

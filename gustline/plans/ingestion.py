@@ -55,9 +55,9 @@ def ingest(
         names = "all farms" if farm_names is None else ", ".join(farm_names)
         raise NoInputFiles(f"no raw file matches the settings of {names}")
     names = header_columns(parsed)
-    sensors = [n for n in names if n not in TEXT_COLS]
+    sensors = [n for n in names if n not in TEXT_COLS and n != time_col]
     text = text_rows(parsed, [time_col, *sensors], keep=["farm", "windmill_id"])
-    typed = coerce_numeric(text, TEXT_COLS)
+    typed = coerce_numeric(text, ["farm", "windmill_id", time_col])
     rows = typed.select("farm", "windmill_id", time_col, *sensors)
     report = parsed.select("farm", "file_path", "rejected", "data_rows")
     return Ingested(rows=rows, report=report, columns=["farm", "windmill_id", time_col, *sensors])
