@@ -5,6 +5,7 @@ import os
 import pytest
 
 from gustline.plans import cleaning_jobs as cj
+from gustline.plans import health_jobs as hj
 from gustline.plans import profile_jobs as pj
 from helpers import duck, duck_rows, spark_rows
 
@@ -25,6 +26,7 @@ CASES = [
     (cj.operating_window_violations, cj.OPERATING_WINDOW_VIOLATIONS_SQL),
     (pj.box_stats, pj.BOX_STATS_SQL),
     (pj.box_outliers, pj.BOX_OUTLIERS_SQL),
+    (hj.sensor_drift, hj.SENSOR_DRIFT_SQL),
 ]
 
 
