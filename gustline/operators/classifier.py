@@ -54,19 +54,37 @@ class LogisticModel:
         return out.withColumn("prediction", (F.col("p_anomaly") > F.lit(0.5)).cast("int"))
 
 
-def _step_aggregates(dims: Sequence[str], beta: np.ndarray, label_col: str):
-    """Sums of log-likelihood, gradient and Hessian entries at ``beta``."""
-    m = f"({_margin_sql(dims, beta)})"
-    p = f"(1D / (1D + exp(-{m})))"
-    xs = ["1D", *[f"`{d}`" for d in dims]]
-    y = f"CAST(`{label_col}` AS DOUBLE)"
-    loglik = f"sum({y} * {m} - CASE WHEN {m} > 0 THEN {m} + log1p(exp(-{m})) ELSE log1p(exp({m})) END)"
-    aggs = [F.expr(loglik).alias("ll")]
+def _step_rows(rows: DataFrame, dims: Sequence[str], beta: np.ndarray, label_col: str) -> DataFrame:
+    """Per row at ``beta``: features, residual ``_r`` = y - p, weight
+    ``_w`` = p (1 - p) and log-likelihood term ``_ll``.
+
+    The coefficients appear once, in this projection, so the generated
+    code of each Newton step stays small.
+    """
+    y = F.col(label_col).cast("double")
+    m = F.expr(_margin_sql(dims, beta)).alias("_m")
+    with_m = rows.select(y.alias("_y"), *[F.col(d) for d in dims], m)
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("_m")))
+    softplus = F.when(F.col("_m") > 0, F.col("_m") + F.log1p(F.exp(-F.col("_m")))).otherwise(
+        F.log1p(F.exp(F.col("_m")))
+    )
+    return with_m.select(
+        *[F.col(d) for d in dims],
+        (F.col("_y") - p).alias("_r"),
+        (p * (F.lit(1.0) - p)).alias("_w"),
+        (F.col("_y") * F.col("_m") - softplus).alias("_ll"),
+    )
+
+
+def _step_aggregates(dims: Sequence[str]):
+    """Sums of log-likelihood, gradient and Hessian entries."""
+    xs = [F.lit(1.0), *[F.col(d) for d in dims]]
+    aggs = [F.sum("_ll").alias("ll")]
     for i, x in enumerate(xs):
-        aggs.append(F.expr(f"sum(({y} - {p}) * {x})").alias(f"g{i}"))
+        aggs.append(F.sum(F.col("_r") * x).alias(f"g{i}"))
     for i in range(len(xs)):
         for j in range(i, len(xs)):
-            aggs.append(F.expr(f"sum({p} * (1D - {p}) * {xs[i]} * {xs[j]})").alias(f"h{i}_{j}"))
+            aggs.append(F.sum(F.col("_w") * xs[i] * xs[j]).alias(f"h{i}_{j}"))
     return aggs
 
 
@@ -92,8 +110,9 @@ def fit_logistic(
     prev_beta = None
     prev_ll = -np.inf
     rows = train.select(label_col, *dims)
+    aggs = _step_aggregates(dims)
     for it in range(1, max_iter + 1):
-        r = rows.agg(*_step_aggregates(dims, beta, label_col)).first()
+        r = _step_rows(rows, dims, beta, label_col).agg(*aggs).first()
         ll = r["ll"]
         if prev_beta is not None and ll < prev_ll - 1e-12 * abs(prev_ll):
             beta = (beta + prev_beta) / 2.0
