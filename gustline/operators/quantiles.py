@@ -28,6 +28,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gustline.session import join_model
+
 
 def _key(row, by: Sequence[str]) -> tuple:
     return tuple(row[b] for b in by)
@@ -40,10 +42,13 @@ def order_statistics(
     wanted: dict,
     buckets: int = 1024,
     local_rows: int = 200_000,
+    broadcast_rows: int = 2_000_000,
 ) -> dict:
     """Exact values at zero-based ranks: ``{(group, rank): value}``.
 
-    ``wanted`` maps each group tuple to ``(n, min, max, [ranks…])``.
+    ``wanted`` maps each group tuple to ``(n, min, max, [ranks…])``.  The
+    table of open ranges is broadcast while it has at most
+    ``broadcast_rows`` rows, else joined with a shuffle.
     """
     spark = values.sparkSession
     by = list(by)
@@ -80,7 +85,8 @@ def order_statistics(
         ]
         if narrow:
             t = spark.createDataFrame(narrow, schema)
-            inside = values.join(F.broadcast(t), by).where((v >= F.col("_lo")) & (v <= F.col("_hi")))
+            inside = join_model(values, t, by, len(narrow), broadcast_rows)
+            inside = inside.where((v >= F.col("_lo")) & (v <= F.col("_hi")))
             w = Window.partitionBy(*by, "_r").orderBy(v)
             picked = (
                 inside.withColumn("_pos", F.row_number().over(w) - 1 + F.col("_below"))
@@ -98,7 +104,7 @@ def order_statistics(
                 F.floor((v - F.col("_lo")) / width).cast("long"), F.lit(buckets - 1).cast("long")
             )
             counts = (
-                values.join(F.broadcast(t), by)
+                join_model(values, t, by, len(wide), broadcast_rows)
                 .where((v >= F.col("_lo")) & (v <= F.col("_hi")))
                 .withColumn("_b", bucket)
                 .groupBy(*by, "_r", "_below", "_b")

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.numbers import parse_number
+from gustline.session import join_model
 
 # Field text that means "no value" in the exports.
 MISSING_TOKENS = ("", "NA")
@@ -35,11 +36,12 @@ def _unquote(c: Column) -> Column:
     return F.regexp_replace(c, r'^"(.*)"$', "$1")
 
 
-def pick_files(files: DataFrame, farms: DataFrame) -> DataFrame:
+def pick_files(files: DataFrame, farms: DataFrame, broadcast_rows: int = 100_000) -> DataFrame:
     """Files directly inside a farm folder whose name has the farm's prefix
     and suffix (case-sensitive); subfolders are not searched.
 
-    The farms table is a handful of settings rows and is broadcast.
+    The farms table holds settings rows; it is counted and broadcast when it
+    has at most ``broadcast_rows`` rows, else joined with a shuffle.
     """
     named = files.withColumn("_folder", F.regexp_extract("file_path", r"^(.*)/[^/]*$", 1)).withColumn(
         "_name", F.regexp_extract("file_path", r"([^/]*)$", 1)
@@ -47,7 +49,7 @@ def pick_files(files: DataFrame, farms: DataFrame) -> DataFrame:
     settings = farms.select(
         F.col("farm_name").alias("farm"), F.col("folder").alias("_folder"), "file_prefix", "file_suffix"
     )
-    joined = named.join(F.broadcast(settings), "_folder")
+    joined = join_model(named, settings, ["_folder"], settings.count(), broadcast_rows)
     picked = joined.where(
         F.col("_name").startswith(F.col("file_prefix")) & F.col("_name").endswith(F.col("file_suffix"))
     )

@@ -13,7 +13,7 @@ from gustline.operators.cleaning import latest_per_key, upsert_latest
 from gustline.operators.features import fit_scaler
 from gustline.operators.kmeans import fit_kmeans
 from gustline.operators.profiles import box_stats, histogram, reporting_gaps
-from gustline.operators.quantiles import exact_quantiles
+from gustline.operators.quantiles import exact_quantiles, order_statistics
 from gustline.operators.sampling import hash_split, sample_n
 
 
@@ -126,6 +126,18 @@ def test_exact_quantiles_narrowing_matches_numpy(spark):
         assert [got[e][k] for k in "abcd"] == pytest.approx(list(want), abs=1e-12)
 
 
+def test_exact_quantiles_without_groups_and_without_broadcast(spark):
+    rng = np.random.default_rng(5)
+    vals = np.concatenate([rng.normal(size=2000), np.full(300, -1.5)])
+    df = spark.createDataFrame([(float(v),) for v in vals], "v double")
+    want = list(np.quantile(vals, [0.1, 0.5, 0.9]))
+    got = exact_quantiles(df, [], "v", [0.1, 0.5, 0.9], ["a", "b", "c"], local_rows=40).first()
+    assert [got[k] for k in "abc"] == pytest.approx(want, abs=1e-12)
+    found = order_statistics(df, [], "v", {(): (len(vals), float(vals.min()), float(vals.max()), [0, 1000])},
+                             local_rows=40, broadcast_rows=0)
+    assert [found[((), 0)], found[((), 1000)]] == pytest.approx(list(np.sort(vals)[[0, 1000]]), abs=1e-12)
+
+
 def test_reporting_gaps_across_buckets(spark):
     base = datetime.datetime(2024, 1, 1, 0, 0, 0)
     times = [base + datetime.timedelta(seconds=s) for s in (0, 300, 1200, 3500, 3700, 9000, 9000)]
