@@ -101,8 +101,17 @@ def header_columns(parsed: DataFrame) -> list[str]:
 
 
 def text_rows(parsed: DataFrame, columns: Sequence[str], keep: Sequence[str] = ("file_path",)) -> DataFrame:
-    """One row per data line of the accepted files; header columns as text."""
-    accepted = parsed.where(~F.col("rejected")).select(*keep, "_header", F.explode("_data").alias("_line"))
+    """One row per data line of the accepted files; header columns as text.
+
+    A file arrives as one row, so its lines are split out in one task; the
+    lines are then rebalanced (AQE splits a large file's lines over many
+    tasks) before the per-line work of splitting fields and parsing.
+    """
+    accepted = (
+        parsed.where(~F.col("rejected"))
+        .select(*keep, "_header", F.explode("_data").alias("_line"))
+        .hint("rebalance")
+    )
     fields = accepted.withColumn("_fields", F.transform(F.split("_line", ","), _unquote))
     out = []
     for name in columns:
