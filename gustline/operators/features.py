@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.functions.numbers import all_finite
-from gustline.session import join_model
+from gustline.session import join_model, local_table
 
 
 def scaled_names(features: Sequence[str]) -> list[str]:
@@ -88,7 +88,7 @@ def fit_scaler(
     table = rows.groupBy(*by).agg(*aggs) if by else rows.agg(*aggs)
     got = table.limit(driver_model_rows + 1).collect()
     if len(got) <= driver_model_rows:
-        local = rows.sparkSession.createDataFrame(got, table.schema)
+        local = local_table(rows.sparkSession, got, table.schema)
         sizes = {tuple(r[b] for b in by): r["rows"] for r in got}
         return ScalerModel(table=local, by=by, features=list(features), groups=len(got), sizes=sizes)
     table = table.persist()

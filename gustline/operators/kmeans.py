@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gustline.functions.hashing import hash_key
-from gustline.session import join_model
+from gustline.session import join_model, local_table
 
 
 def sq_dist_sql(dims: Sequence[str], centroid: Sequence[str]) -> str:
@@ -191,7 +191,7 @@ def _local_initial(
             return result
         depth *= 8
         if by:
-            wanted = rows.sparkSession.createDataFrame(short, T.StructType([rows.schema[b] for b in by]))
+            wanted = local_table(rows.sparkSession, short, T.StructType([rows.schema[b] for b in by]))
             pending = pending.join(F.broadcast(wanted), by, "left_semi")
 
 
@@ -230,7 +230,7 @@ def _fit_local(
             for j in range(k):
                 vals += state[g][j] if j < len(state[g]) else [None] * n
             wide_rows.append((*g, *vals))
-        wide = spark.createDataFrame(wide_rows, schema)
+        wide = local_table(spark, wide_rows, schema)
         right = wide if by else wide.withColumn("_model_key", F.lit(0))
         joined = left.join(F.broadcast(right), on)
         assigned = joined.select(*by, *dims, *dist).select(*by, *dims, cluster)
@@ -363,7 +363,7 @@ def fit_kmeans(
         start = initial or _local_initial(rows, by, dims, id_col, k, seed, group_sizes)
         state, rounds = _fit_local(rows, by, dims, k, max_iter, tol, start)
         long_rows = [(*g, j, *vec) for g, vecs in state.items() for j, vec in enumerate(vecs)]
-        centroids = spark.createDataFrame(long_rows, _long_schema(rows, by, n))
+        centroids = local_table(spark, long_rows, _long_schema(rows, by, n))
     else:
         centroids, rounds = _fit_distributed(rows, by, dims, id_col, k, max_iter, tol, seed, broadcast_rows)
     return KMeansModel(

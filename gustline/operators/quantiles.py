@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gustline.session import join_model
+from gustline.session import join_model, local_table
 
 
 def _key(row, by: Sequence[str]) -> tuple:
@@ -84,7 +84,7 @@ def order_statistics(
             if cnt <= local_rows
         ]
         if narrow:
-            t = spark.createDataFrame(narrow, schema)
+            t = local_table(spark, narrow, schema)
             inside = join_model(values, t, by, len(narrow), broadcast_rows)
             inside = inside.where((v >= F.col("_lo")) & (v <= F.col("_hi")))
             w = Window.partitionBy(*by, "_r").orderBy(v)
@@ -98,7 +98,7 @@ def order_statistics(
                 result[(_key(row, by), row["_r"])] = row["_v"]
                 open_.pop((_key(row, by), row["_r"]), None)
         if wide:
-            t = spark.createDataFrame(wide, schema)
+            t = local_table(spark, wide, schema)
             width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
             bucket = F.least(
                 F.floor((v - F.col("_lo")) / width).cast("long"), F.lit(buckets - 1).cast("long")

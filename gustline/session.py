@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -51,6 +52,22 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
+def local_table(spark: SparkSession, rows: list, schema: T.StructType) -> DataFrame:
+    """A small table built on the driver (model state, search ranges).
+
+    Passed through Arrow it becomes a local relation in the plan, so
+    broadcasting it needs no Spark job; a list of rows would become an RDD
+    that a job must compute first, once per use.
+    """
+    import pyarrow as pa
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    arrow_schema = to_arrow_schema(schema)
+    columns = list(zip(*rows)) if rows else [() for _ in schema.fields]
+    arrays = [pa.array(list(c), type=f.type) for c, f in zip(columns, arrow_schema)]
+    return spark.createDataFrame(pa.Table.from_arrays(arrays, schema=arrow_schema), schema)
+
+
 def join_model(
     rows: DataFrame,
     model: DataFrame,
