@@ -42,6 +42,18 @@ def _expected_per_entity(pdf):
 
 
 def test_per_entity_centroids_and_distances(per_entity, pdf):
+    _check_per_entity(per_entity, pdf)
+
+
+def test_models_on_odd_tables(spark, data_dir):
+    tables = os.path.join(data_dir, "odd")
+    pdf = ref.model_rows(pd.read_parquet(os.path.join(tables, "turbine_readings.parquet")))
+    readings = read_readings(spark, tables)
+    _check_per_entity(fit_per_entity(readings, CONFIG), pdf)
+    test_global_model(fit_global(readings, CONFIG), pdf)
+
+
+def _check_per_entity(per_entity, pdf):
     expected = _expected_per_entity(pdf)
     cents = per_entity.centroids().collect()
     assert len(cents) == sum(len(v[2]) for v in expected.values())
