@@ -136,3 +136,59 @@ def test_auc_many_ties_matches_pairs(spark):
     labels = (rng.random(3000) < 0.3).astype(int)
     df = spark.createDataFrame([(float(s), int(y)) for s, y in zip(scores, labels)], "p_anomaly double, label int")
     assert auc_exact(df) == pytest.approx(ref.auc(scores, labels), abs=1e-12)
+
+
+def test_distributed_kmeans_matches_the_driver_path(spark, small_dir):
+    from gustline.operators.features import fit_scaler, model_rows, scaled_names
+    from gustline.operators.kmeans import fit_kmeans
+
+    by = [CONFIG.entity_col]
+    rows = model_rows(read_readings(spark, small_dir), CONFIG.features, keep=[CONFIG.id_col, *by])
+    scaled = fit_scaler(rows, CONFIG.features, by).transform(rows, CONFIG.broadcast_rows).persist()
+    dims = scaled_names(CONFIG.features)
+    local = fit_kmeans(scaled, by, dims, CONFIG.id_col)
+    spread = fit_kmeans(scaled, by, dims, CONFIG.id_col, driver_model_rows=0, broadcast_rows=0)
+
+    def table(model):
+        return {
+            (r[CONFIG.entity_col], r["cluster"]): (tuple(np.round(r["centroid"], 9)), r["rows"])
+            for r in model.centroid_table(model.assign(scaled)).collect()
+        }
+
+    assert table(spread) == table(local)
+    got = spread.assign(scaled).select(CONFIG.id_col, "cluster", "distance_from_centroid").collect()
+    want = local.assign(scaled).select(CONFIG.id_col, "cluster", "distance_from_centroid").collect()
+    key = lambda r: (r[0], r[1], round(r[2], 9))
+    assert sorted(map(key, got)) == sorted(map(key, want))
+    scaled.unpersist()
+
+
+@pytest.mark.parametrize("driver_model_rows", [100_000, 0])
+def test_kmeans_degenerate_groups(spark, driver_model_rows):
+    from gustline.operators.kmeans import fit_kmeans
+
+    # Made-up points: group "a" repeats one vector 100 times before three
+    # others, so the start must look past the first rows; "b" has one row;
+    # "c" has two distinct vectors only.
+    rng = np.random.default_rng(11)
+    pts = {
+        "a": [(1.0, 1.0)] * 100 + [(5.0, 5.0), (9.0, 0.0), (0.0, 9.0)],
+        "b": [(2.0, 3.0)],
+        "c": [(0.0, 0.0), (4.0, 4.0)] * 5,
+        "d": [tuple(v) for v in rng.normal(size=(60, 2)).round(3)],
+    }
+    rows, next_id = [], 1
+    for g, vs in pts.items():
+        for v in vs:
+            rows.append((g, next_id, float(v[0]), float(v[1])))
+            next_id += 1
+    df = spark.createDataFrame(rows, "e string, id long, z_0 double, z_1 double")
+    model = fit_kmeans(df, ["e"], ["z_0", "z_1"], "id", driver_model_rows=driver_model_rows, broadcast_rows=0)
+    got = {(r["e"], r["cluster"]): tuple(r["centroid"]) for r in model.centroid_table().collect()}
+    for g in pts:
+        part = [r for r in rows if r[0] == g]
+        z = np.array([[r[2], r[3]] for r in part])
+        c, _, _ = ref.kmeans(z, np.array([r[1] for r in part]))
+        assert sorted(k[1] for k in got if k[0] == g) == list(range(len(c)))
+        for j, cent in enumerate(c):
+            assert np.allclose(got[(g, j)], cent, atol=1e-12)
