@@ -122,7 +122,10 @@ def windowed_anomaly_counts(
     """Readings and anomalies per turbine and reading-time window.
 
     The watermark on reading time bounds how late a reading may arrive and
-    still count; a window is emitted once the watermark passes its end.
+    still count; a window is emitted once the watermark passes its end.  A
+    reading within ``lateness`` of the latest reading time always counts;
+    a later one is dropped, judged (as Spark does) against the watermark of
+    the micro-batch before the one it arrives in.
     """
     c = config
     scored = score_stream(stream, scaler, kmeans, config).withColumn("ts", parse_reading_time(c.time_col))
