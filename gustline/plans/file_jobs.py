@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from gustline.plans.ingestion import TEXT_COLS, ingest, parsed_files
 from gustline.session import dataset_key, fresh_path, work_path
 from gustline.sources import csv_tables
-from gustline.sources.saved import load_or_compute
+from gustline.sources.saved import load_or_compute, new_attempt
 from gustline.sources import sensor_files as raw
 from gustline.sources.tables import read_farms, read_readings, read_sensor_files
 
@@ -60,7 +60,8 @@ def _saved_ingest(spark: SparkSession, tables_dir: str, farm_names, name: str, r
 
     def build() -> DataFrame:
         result = ingest(files, farms, farm_names)
-        csv_tables.write_csv(result.report.where(F.col("rejected")), base + "/rejected_files", single_file=True)
+        rejected = result.report.where(F.col("rejected"))
+        csv_tables.write_csv(rejected, new_attempt(base + "/rejected_files"), single_file=True)
         return result.rows
 
     rows, reused = load_or_compute(

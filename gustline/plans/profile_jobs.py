@@ -9,6 +9,7 @@ from gustline.config import DetectionConfig
 from gustline.operators import cleaning, profiles
 from gustline.operators.sampling import positions, sample_n
 from gustline.session import saved_path
+from gustline.sources.saved import new_attempt
 from gustline.sources.tables import read_readings
 
 CONFIG = DetectionConfig()
@@ -86,7 +87,7 @@ def profile_farm(spark: SparkSession, tables_dir: str) -> DataFrame:
     }
     rows = []
     for name, df in outputs.items():
-        path = f"{base}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        path = new_attempt(f"{base}/{name}")
+        df.write.parquet(path)
         rows.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(rows, "output string, path string, rows bigint")

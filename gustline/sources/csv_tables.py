@@ -38,7 +38,7 @@ WRITE_OPTIONS = dict(_COMMON)
 READ_OPTIONS = {**_COMMON, "nullValue": _NULL_MARKER, "emptyValue": ""}
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
     """Write a headed CSV folder.  ``single_file`` gathers the rows into one
     part file with a final one-partition shuffle, keeping upstream work
     parallel (``coalesce(1)`` would pull it into one task); use it only for

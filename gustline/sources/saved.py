@@ -1,17 +1,25 @@
-"""Saved outputs that a rerun can reuse.
+"""Saved outputs that a rerun can reuse, written without deleting anything.
 
-A folder counts as complete only when its writer finished and left the
-``_SUCCESS`` mark (Spark's output committer writes it last).  A folder
-without the mark is a partial write from an interrupted run and is
-rewritten.
+An output at ``path`` is written into a new attempt folder below it
+(``attempt-<time>-<id>``).  An attempt counts as complete only when its
+writer finished and left the ``_SUCCESS`` mark (Spark's output committer
+writes it last); the output is the newest complete attempt.  An attempt
+without the mark is a partial write from an interrupted run: it is ignored,
+never removed, and the output is written again into a new attempt.  Older
+attempts stay until an operator clears them, so a rerun never deletes a
+folder that an earlier run made.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+ATTEMPT_PREFIX = "attempt-"
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -19,15 +27,50 @@ def _fs_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a finished write (its ``_SUCCESS`` mark)."""
-    p, fs = _fs_path(spark, path.rstrip("/") + "/_SUCCESS")
+def exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs_path(spark, path)
     return bool(fs.exists(p))
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def has_success_mark(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a finished write (its ``_SUCCESS`` mark)."""
+    return exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
+def latest_complete(spark: SparkSession, path: str) -> str | None:
+    """The newest complete attempt below ``path``, or None."""
     p, fs = _fs_path(spark, path)
-    return bool(fs.exists(p))
+    if not fs.exists(p):
+        return None
+    names = sorted(
+        (s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()),
+        reverse=True,
+    )
+    for name in names:
+        if name.startswith(ATTEMPT_PREFIX) and has_success_mark(spark, f"{path.rstrip('/')}/{name}"):
+            return f"{path.rstrip('/')}/{name}"
+    return None
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """True when some attempt of the output at ``path`` finished."""
+    return latest_complete(spark, path) is not None
+
+
+def complete_parts(spark: SparkSession, path: str) -> list[str]:
+    """For each subfolder of ``path`` (one per part, such as a micro-batch),
+    its newest complete attempt; parts without one are left out."""
+    p, fs = _fs_path(spark, path)
+    if not fs.exists(p):
+        return []
+    parts = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+    found = (latest_complete(spark, f"{path.rstrip('/')}/{name}") for name in parts)
+    return [f for f in found if f is not None]
+
+
+def new_attempt(path: str) -> str:
+    """A new attempt folder below ``path``; names sort by creation time."""
+    return f"{path.rstrip('/')}/{ATTEMPT_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def load_or_compute(
@@ -38,13 +81,18 @@ def load_or_compute(
     read: Callable[[str], DataFrame],
     refresh: bool = False,
 ) -> tuple[DataFrame, bool]:
-    """Return the saved result at ``path`` if complete, else build, save and
-    return it.  The second value tells whether the saved copy was reused.
+    """Return the saved result at ``path`` if complete, else build it, save
+    it as a new attempt and return it.  The second value tells whether a
+    saved copy was reused.  ``refresh`` writes a new attempt regardless,
+    which then supersedes the earlier ones.
 
     The result is always read back from the saved copy, so a first run and
     a rerun return the same rows.
     """
-    if not refresh and is_complete(spark, path):
-        return read(path), True
-    write(build(), path)
-    return read(path), False
+    if not refresh:
+        done = latest_complete(spark, path)
+        if done is not None:
+            return read(done), True
+    target = new_attempt(path)
+    write(build(), target)
+    return read(target), False

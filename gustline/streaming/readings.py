@@ -70,9 +70,10 @@ class SavedModels:
 
     @staticmethod
     def save(models: FittedModels, base: str) -> SavedModels:
+        """Write both tables below ``base``, which must not exist yet."""
         scaler_path, centroids_path = f"{base}/scaler", f"{base}/centroids"
-        models.scaler.table.write.mode("overwrite").parquet(scaler_path)
-        models.kmeans.centroids.write.mode("overwrite").parquet(centroids_path)
+        models.scaler.table.write.parquet(scaler_path)
+        models.kmeans.centroids.write.parquet(centroids_path)
         return SavedModels(scaler_path, centroids_path, models.config)
 
     def load(self, spark: SparkSession) -> tuple[ScalerModel, KMeansModel]:
