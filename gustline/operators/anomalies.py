@@ -71,3 +71,39 @@ def union_reports(parts, schema, spark) -> DataFrame:
     for part in parts:
         out = out.unionByName(part.select(*schema.fieldNames()))
     return out
+
+
+def feature_shares(
+    scored: DataFrame,
+    centroids: DataFrame,
+    by: Sequence[str],
+    dims: Sequence[str],
+    features: Sequence[str],
+    model_rows: int,
+    broadcast_rows: int,
+    cluster_col: str = "cluster",
+) -> DataFrame:
+    """Add each feature's share of the squared distance to the assigned
+    centroid (``share_<feature>``), the largest share and its feature
+    (``top_feature``, ties to the earlier feature, null at distance 0).
+
+    ``centroids`` is the long model table (``by…``, cluster, ``c_0…``) of
+    ``model_rows`` rows, joined broadcast within ``broadcast_rows``.
+    """
+    from gustline.session import join_model
+
+    by = list(by)
+    cents = centroids.select(*by, F.col(cluster_col).cast("int").alias(cluster_col), *[f"c_{i}" for i in range(len(dims))])
+    joined = join_model(scored, cents, [*by, cluster_col], model_rows, broadcast_rows)
+    parts = [(F.col(d) - F.col(f"c_{i}")) * (F.col(d) - F.col(f"c_{i}")) for i, d in enumerate(dims)]
+    with_parts = joined.select(*scored.columns, *[p.alias(f"_p{i}") for i, p in enumerate(parts)])
+    total = sum((F.col(f"_p{i}") for i in range(1, len(dims))), F.col("_p0"))
+    best = F.greatest(*[F.col(f"_p{i}") for i in range(len(dims))]) if len(dims) > 1 else F.col("_p0")
+    top = F.when(total > 0, F.coalesce(*[F.when(F.col(f"_p{i}") == best, F.lit(f)) for i, f in enumerate(features)]))
+    shares = [F.when(total > 0, F.col(f"_p{i}") / total).alias(f"share_{f}") for i, f in enumerate(features)]
+    return with_parts.select(
+        *scored.columns,
+        top.alias("top_feature"),
+        F.when(total > 0, best / total).alias("top_share"),
+        *shares,
+    )

@@ -158,3 +158,18 @@ def anomaly_model_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.col("_n") * F.col("_local") * F.col("_fleet")).cast("bigint").alias("both"),
     )
     return out.withColumn("per_entity_rate", F.col("per_entity_anomalies") / F.col("model_rows"))
+
+
+def anomaly_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every reading flagged by its turbine's model: which feature
+    drives its distance, and each feature's share of the squared distance."""
+    c = CONFIG
+    m = _per_entity(spark, tables_dir)
+    flagged = anom.anomalies(m.scored, c.threshold).select(c.id_col, c.entity_col, *m.dims, "cluster", "distance_from_centroid")
+    shared = anom.feature_shares(
+        flagged, m.kmeans.centroids, m.by, m.dims, c.features, m.kmeans.groups * c.k, c.broadcast_rows
+    )
+    return shared.select(
+        c.id_col, c.entity_col, "cluster", "distance_from_centroid", "top_feature", "top_share",
+        *[f"share_{f}" for f in c.features],
+    )

@@ -229,3 +229,20 @@ def test_profile_jobs(spark, small_dir, raw):
     assert list(ordered[["ts", C.id_col]].itertuples(index=False)) == sorted(ordered[["ts", C.id_col]].itertuples(index=False))
     again = profile_jobs.sample_trend(spark, small_dir).toPandas()
     assert list(again[C.id_col]) == list(sample[C.id_col])
+
+
+def test_anomaly_drivers_match_numpy(spark, small_dir, rows):
+    want = Counter()
+    for _, part in rows.groupby(C.entity_col):
+        z = ref.scale(part[FEATURES].to_numpy(dtype="float64"))
+        c, a, d = ref.kmeans(z, part[C.id_col].to_numpy())
+        for i, zi, ai, di in zip(part[C.id_col], z, a, d):
+            if di > C.threshold:
+                p = (zi - c[ai]) ** 2
+                s = p / p.sum()
+                want[(int(i), FEATURES[int(np.argmax(p))], round(float(s.max()), 9), tuple(np.round(s, 9)))] += 1
+    got = Counter(
+        (r[C.id_col], r["top_feature"], round(r["top_share"], 9), tuple(round(r[f"share_{f}"], 9) for f in FEATURES))
+        for r in model_jobs.anomaly_drivers(spark, small_dir).collect()
+    )
+    assert got == want

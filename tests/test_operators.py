@@ -168,3 +168,22 @@ def test_upsert_latest_is_idempotent(spark):
     want = sorted(tuple(r) for r in latest_per_key(df, ["e", "t"], ["arrival"]).collect())
     assert sorted(tuple(r) for r in merged.collect()) == want
     assert sorted(tuple(r) for r in again.collect()) == want
+
+
+def test_feature_shares_ties_and_zero_distance(spark):
+    from gustline.operators.anomalies import feature_shares
+
+    # Made-up scaled rows of one turbine: a tie between both features, one
+    # row on its centroid and one driven by the second feature.
+    scored = spark.createDataFrame(
+        [("t", 1, 1.0, 1.0, 0), ("t", 2, 0.0, 0.0, 0), ("t", 3, 0.5, 2.0, 1)],
+        "e string, id int, z_0 double, z_1 double, cluster int",
+    )
+    cents = spark.createDataFrame([("t", 0, 0.0, 0.0), ("t", 1, 0.0, 0.0)], "e string, cluster int, c_0 double, c_1 double")
+    got = {
+        r["id"]: (r["top_feature"], r["top_share"], r["share_a"], r["share_b"])
+        for r in feature_shares(scored, cents, ["e"], ["z_0", "z_1"], ["a", "b"], 2, 0).collect()
+    }
+    assert got[1] == ("a", 0.5, 0.5, 0.5)
+    assert got[2] == (None, None, None, None)
+    assert got[3] == ("b", 4.0 / 4.25, 0.25 / 4.25, 4.0 / 4.25)
