@@ -268,6 +268,7 @@ def _fit_distributed(
     n = len(dims)
     keys = [*by, "cluster"]
     sizes = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("rows")).persist()
+    held = [sizes]
     pending = rows.select(*by, id_col, *dims).withColumn("_h", hash_key("init", seed, id_col))
     depth = max(4 * k, 16)
     found: DataFrame | None = None
@@ -281,6 +282,7 @@ def _fit_distributed(
             .where(F.col("cluster") < k)
             .select(*by, "cluster", *[F.col(d).alias(f"c_{i}") for i, d in enumerate(dims)])
         ).persist()
+        held.append(picked)
         per_group = picked.groupBy(*by).agg(F.count(F.lit(1)).alias("_found"))
         short = (
             sizes.join(per_group, by, "left")
@@ -288,6 +290,7 @@ def _fit_distributed(
             .select(*by)
             .persist()
         )
+        held.append(short)
         part = picked.join(short, by, "left_anti")
         found = part if found is None else found.unionByName(part)
         if short.isEmpty():
@@ -295,6 +298,8 @@ def _fit_distributed(
         pending = pending.join(short, by, "left_semi")
         depth *= 8
     state = found.withColumn("_done", F.lit(False)).persist().checkpoint()
+    for table in held:
+        table.unpersist()
     cluster_sql, _ = nearest_sql(k)
     rounds = 0
     tol2 = tol * tol

@@ -40,6 +40,11 @@ class FittedModels:
         """One row per group and cluster: centroid and final row count."""
         return self.kmeans.centroid_table(self.scored)
 
+    def release(self) -> None:
+        """Drop the cached scaled rows once every result built on them has
+        been written out (later use recomputes them from the scan)."""
+        self.scaled.unpersist()
+
 
 def fit_models(
     readings: DataFrame,

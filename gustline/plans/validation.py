@@ -33,6 +33,10 @@ class Validation:
     predictions: DataFrame
     config: DetectionConfig
 
+    def release(self) -> None:
+        """Drop the cached labelled rows once the results are written out."""
+        self.labelled.unpersist()
+
     def auc(self) -> float | None:
         return auc_exact(self.predictions, "p_anomaly", "label")
 
