@@ -149,3 +149,39 @@ def anomaly_episodes(
         F.max_by(id_col, F.struct(F.col(distance_col), -F.col(id_col))).alias("peak_reading_id"),
     )
     return runs.select(entity_col, "episode_start", "episode_end", "readings", "peak_distance", "peak_reading_id")
+
+
+def curtailed_days(
+    readings: DataFrame,
+    entity_col: str,
+    id_col: str,
+    wind_col: str,
+    reactive_col: str,
+    ts_col: str = "ts",
+    wind_low: float = 11.0,
+    wind_high: float = 24.0,
+    reactive_below: float = 0.2,
+    min_share: float = 0.5,
+    min_readings: int = 6,
+) -> DataFrame:
+    """Days on which a turbine spent most of its high-wind records with
+    reactive power near zero, the pattern of a curtailed turbine.
+
+    Per entity and day: records with finite wind speed in
+    [``wind_low``, ``wind_high``] and finite reactive power, how many of
+    them have reactive power below ``reactive_below``, and their share.
+    Days with at least ``min_readings`` such records and a share of at
+    least ``min_share`` are kept.  One partial-plus-final aggregation.
+    """
+    rows = _timed_records(readings, [entity_col, id_col, ts_col, wind_col, reactive_col], ts_col)
+    w, q = F.col(wind_col), F.col(reactive_col)
+    finite = ~F.isnan(w) & ~F.isnan(q) & (F.abs(w) != F.lit(float("inf"))) & (F.abs(q) != F.lit(float("inf")))
+    high = rows.where(finite & (w >= F.lit(wind_low)) & (w <= F.lit(wind_high)))
+    days = high.groupBy(entity_col, F.to_date(F.col(ts_col)).alias("day")).agg(
+        F.count(F.lit(1)).alias("high_wind_readings"),
+        F.count(F.when(q < F.lit(reactive_below), 1)).alias("low_reactive_readings"),
+    )
+    share = F.col("low_reactive_readings") / F.col("high_wind_readings")
+    return days.withColumn("low_reactive_share", share).where(
+        (F.col("high_wind_readings") >= F.lit(min_readings)) & (F.col("low_reactive_share") >= F.lit(min_share))
+    )

@@ -8,6 +8,8 @@ Each function takes ``(spark, tables_dir)`` and returns a DataFrame:
   against the turbine's first month, to spot slowly drifting sensors.
 * ``anomaly_episodes``: consecutive flagged records of a turbine merged
   into one episode with start, end, length and peak distance.
+* ``curtailed_days``: days on which a turbine's reactive power sat near
+  zero for most of its high-wind records.
 """
 
 from __future__ import annotations
@@ -22,6 +24,14 @@ from gustline.plans.detection import fit_per_entity
 from gustline.sources.tables import read_readings
 
 CONFIG = DetectionConfig()
+WIND = "wind_speed_3_avg"
+REACTIVE = "reactive_power_27_avg"
+# A valid reading time in DuckDB: trimmed text of the exact shape, parsed
+# strictly (try_strptime gives null for impossible dates).
+_TS_SQL = (
+    "CASE WHEN regexp_full_match(trim(time_stamp), '\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}') "
+    "THEN try_strptime(replace(trim(time_stamp), 'T', ' '), '%Y-%m-%d %H:%M:%S') END"
+)
 
 
 def scored_with_time(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,3 +81,27 @@ def anomaly_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of consecutive flagged records per turbine."""
     c = CONFIG
     return health.anomaly_episodes(scored_with_time(spark, tables_dir), c.entity_col, c.id_col, c.threshold)
+
+
+def curtailed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turbine days with reactive power below 0.2 for at least half of at
+    least six records at 11 to 24 m/s wind."""
+    c = CONFIG
+    readings = read_readings(spark, tables_dir).select(
+        c.id_col, c.entity_col, parse_reading_time(c.time_col).alias("ts"), WIND, REACTIVE
+    )
+    return health.curtailed_days(readings, c.entity_col, c.id_col, WIND, REACTIVE).select(
+        c.entity_col, "day", "high_wind_readings", "low_reactive_readings", "low_reactive_share"
+    )
+
+
+CURTAILED_DAYS_SQL = f"""WITH r AS (
+  SELECT DISTINCT windmill_id, reading_id, ts, {WIND} AS w, {REACTIVE} AS q FROM (
+    SELECT *, {_TS_SQL} AS ts FROM turbine_readings) WHERE ts IS NOT NULL),
+d AS (
+  SELECT windmill_id, CAST(ts AS DATE) AS day, count(*) AS high_wind_readings,
+         count(*) FILTER (WHERE q < 0.2) AS low_reactive_readings
+  FROM r WHERE isfinite(w) AND isfinite(q) AND w >= 11 AND w <= 24
+  GROUP BY windmill_id, CAST(ts AS DATE))
+SELECT *, low_reactive_readings / high_wind_readings AS low_reactive_share FROM d
+WHERE high_wind_readings >= 6 AND low_reactive_readings / high_wind_readings >= 0.5"""

@@ -27,6 +27,7 @@ CASES = [
     (pj.box_stats, pj.BOX_STATS_SQL),
     (pj.box_outliers, pj.BOX_OUTLIERS_SQL),
     (hj.sensor_drift, hj.SENSOR_DRIFT_SQL),
+    (hj.curtailed_days, hj.CURTAILED_DAYS_SQL),
 ]
 
 
