@@ -15,7 +15,6 @@ Each function takes ``(spark, tables_dir)`` and returns a DataFrame:
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gustline.config import DetectionConfig
 from gustline.functions.time import parse_reading_time

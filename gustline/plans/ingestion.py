@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from gustline.sources.sensor_files import (
     coerce_numeric,
-    file_report,
     header_columns,
     parse_files,
     pick_files,
