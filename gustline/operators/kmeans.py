@@ -101,8 +101,13 @@ class KMeansModel:
     groups: int
     rounds: int
     broadcast_rows: int
+    wide_table: DataFrame | None = None
 
     def wide(self) -> DataFrame:
+        """One row per group with every centroid's coordinates (built on
+        the driver when the fit kept the model there)."""
+        if self.wide_table is not None:
+            return self.wide_table
         return widen(self.centroids, self.by, self.k, len(self.dims))
 
     def assign(self, rows: DataFrame) -> DataFrame:
@@ -369,8 +374,14 @@ def fit_kmeans(
         state, rounds = _fit_local(rows, by, dims, k, max_iter, tol, start)
         long_rows = [(*g, j, *vec) for g, vecs in state.items() for j, vec in enumerate(vecs)]
         centroids = local_table(spark, long_rows, _long_schema(rows, by, n))
+        wide_rows = [
+            (*g, *[x for j in range(k) for x in (vecs[j] if j < len(vecs) else [None] * n)])
+            for g, vecs in state.items()
+        ]
+        wide_table = local_table(spark, wide_rows, _wide_schema(rows, by, k, n))
     else:
         centroids, rounds = _fit_distributed(rows, by, dims, id_col, k, max_iter, tol, seed, broadcast_rows)
+        wide_table = None
     return KMeansModel(
         centroids=centroids,
         by=by,
@@ -379,4 +390,5 @@ def fit_kmeans(
         groups=groups,
         rounds=rounds,
         broadcast_rows=broadcast_rows,
+        wide_table=wide_table,
     )
