@@ -21,7 +21,7 @@ from gustline.operators.anomalies import label_anomalies, rank_predictions
 from gustline.operators.classifier import LogisticModel, auc_exact, fit_logistic
 from gustline.operators.features import fit_scaler, model_rows, scaled_names
 from gustline.operators.sampling import hash_split
-from gustline.plans.detection import fit_global
+from gustline.plans.detection import FittedModels, fit_global
 
 
 @dataclass
@@ -32,10 +32,14 @@ class Validation:
     model: LogisticModel
     predictions: DataFrame
     config: DetectionConfig
+    fitted: FittedModels | None = None
 
     def release(self) -> None:
-        """Drop the cached labelled rows once the results are written out."""
+        """Drop the cached rows (labelled, and the fleet model's scaled
+        rows) once the results are written out."""
         self.labelled.unpersist()
+        if self.fitted is not None:
+            self.fitted.release()
 
     def auc(self) -> float | None:
         return auc_exact(self.predictions, "p_anomaly", "label")
@@ -46,24 +50,31 @@ class Validation:
         return top.select(c.entity_col, "rank", c.id_col, c.time_col, "distance_from_centroid", "p_anomaly")
 
 
+def _global_scoring(
+    readings: DataFrame, config: DetectionConfig, keep: Sequence[str] = ()
+) -> tuple[DataFrame, FittedModels | None]:
+    c = config
+    keep = list(dict.fromkeys([c.id_col, c.entity_col, *keep]))
+    if "distance_from_centroid" in readings.columns:
+        rows = model_rows(readings, c.features, keep=[*keep, "distance_from_centroid"])
+        scaler = fit_scaler(rows, c.features, [])
+        return scaler.transform(rows, c.broadcast_rows), None
+    fitted = fit_global(readings, c, keep=keep)
+    return fitted.scored, fitted
+
+
 def scored_globally(readings: DataFrame, config: DetectionConfig, keep: Sequence[str] = ()) -> DataFrame:
     """Model rows with global scaled features and the fleet-wide distance.
 
     When the input already carries ``distance_from_centroid`` it is used
     as is and only the scaler is fitted.
     """
-    c = config
-    keep = list(dict.fromkeys([c.id_col, c.entity_col, *keep]))
-    if "distance_from_centroid" in readings.columns:
-        rows = model_rows(readings, c.features, keep=[*keep, "distance_from_centroid"])
-        scaler = fit_scaler(rows, c.features, [])
-        return scaler.transform(rows, c.broadcast_rows)
-    return fit_global(readings, c, keep=keep).scored
+    return _global_scoring(readings, config, keep)[0]
 
 
 def validate(readings: DataFrame, config: DetectionConfig) -> Validation:
     c = config
-    scored = scored_globally(readings, c, keep=[c.time_col])
+    scored, fitted = _global_scoring(readings, c, keep=[c.time_col])
     labelled = hash_split(label_anomalies(scored, c.threshold), c.id_col, c.train_fraction, c.seed)
     labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     train = labelled.where(F.col("split") == "train")
@@ -71,4 +82,4 @@ def validate(readings: DataFrame, config: DetectionConfig) -> Validation:
     dims = scaled_names(c.features)
     model = fit_logistic(train, dims, "label", terms=list(c.features), max_iter=c.logreg_max_iter)
     predictions = model.predict(test)
-    return Validation(labelled, train, test, model, predictions, c)
+    return Validation(labelled, train, test, model, predictions, c, fitted)
