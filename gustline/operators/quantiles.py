@@ -2,8 +2,10 @@
 
 Spark's ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, so a turbine holding a third of all readings would
-land in one task's memory.  Here each wanted order statistic is located by
-narrowing a value range:
+land in one task's memory.  Here groups of at most ``local_rows`` values
+are ranked directly with a window (one bounded task per group), and in
+larger groups each wanted order statistic is located by narrowing a value
+range:
 
 1. Per group: count, minimum and maximum (one aggregation).
 2. Each wanted rank starts with the range [min, max].  A pass splits every
@@ -133,19 +135,78 @@ def exact_quantiles(
     probs: Sequence[float],
     names: Sequence[str],
     local_rows: int = 200_000,
+    broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
-    """``by…``, ``n`` and one column per probability (linear interpolation)."""
+    """``by…``, ``n`` and one column per probability (linear interpolation).
+
+    Groups of at most ``local_rows`` values are ranked with a window, each
+    in one task, fully distributed.  Only larger groups, of which there are
+    at most (rows / ``local_rows``), reach the driver, where their order
+    statistics are found by narrowing value ranges.
+    """
     spark = values.sparkSession
     by = list(by)
+    schema = T.StructType(
+        [values.schema[b] for b in by]
+        + [T.StructField("n", T.LongType(), False)]
+        + [T.StructField(nm, T.DoubleType(), True) for nm in names]
+    )
     stats = (values.groupBy(*by) if by else values.groupBy()).agg(
         F.count(F.lit(1)).alias("n"), F.min(value_col).alias("_min"), F.max(value_col).alias("_max")
     )
+    large = stats.where(F.col("n") > F.lit(local_rows)).collect()
+    parts = []
+    if large:
+        parts.append(local_table(spark, _narrowed(values, by, value_col, probs, large, local_rows, broadcast_rows), schema))
+    if by or not large:
+        small_values = values
+        if large:
+            keys = local_table(spark, [_key(r, by) for r in large], T.StructType([values.schema[b] for b in by]))
+            small_values = join_model(values, keys, by, len(large), broadcast_rows, how="left_anti")
+        parts.append(_ranked(small_values, by, value_col, probs, names).select(*schema.fieldNames()))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def _ranked(values: DataFrame, by: list[str], value_col: str, probs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """Quantiles of groups small enough to sort in one task."""
+    order = Window.partitionBy(*by).orderBy("_v") if by else Window.orderBy("_v")
+    whole = Window.partitionBy(*by) if by else Window.partitionBy()
+    ranked = values.select(*by, F.col(value_col).cast("double").alias("_v")).withColumn(
+        "_r", F.row_number().over(order) - 1
+    ).withColumn("_n", F.count(F.lit(1)).over(whole))
+    aggs = [F.max("_n").cast("long").alias("n")]
+    for i, p in enumerate(probs):
+        pos = F.lit(float(p)) * (F.col("_n") - 1)
+        aggs.append(F.max(F.when(F.col("_r") == F.floor(pos), F.col("_v"))).alias(f"_a{i}"))
+        aggs.append(F.max(F.when(F.col("_r") == F.ceil(pos), F.col("_v"))).alias(f"_b{i}"))
+    picked = (ranked.groupBy(*by) if by else ranked.groupBy()).agg(*aggs).where(F.col("n").isNotNull())
+    cols = []
+    for i, (p, nm) in enumerate(zip(probs, names)):
+        pos = F.lit(float(p)) * (F.col("n") - 1)
+        lo = F.floor(pos)
+        a, b = F.col(f"_a{i}"), F.col(f"_b{i}")
+        cols.append(F.when(F.ceil(pos) == lo, a).otherwise(a + (pos - lo) * (b - a)).alias(nm))
+    return picked.select(*by, "n", *cols)
+
+
+def _narrowed(
+    values: DataFrame,
+    by: list[str],
+    value_col: str,
+    probs: Sequence[float],
+    stats_rows: list,
+    local_rows: int,
+    broadcast_rows: int,
+) -> list[tuple]:
+    """Quantile rows of large groups by narrowing value ranges (see
+    :func:`order_statistics`)."""
     wanted = {}
     plans = {}
-    for row in stats.collect():
+    for row in stats_rows:
         n = row["n"]
-        if n == 0:
-            continue
         g = _key(row, by)
         ranks = set()
         spots = []
@@ -156,7 +217,7 @@ def exact_quantiles(
             spots.append((pos, lo_r, hi_r))
         wanted[g] = (n, row["_min"], row["_max"], sorted(ranks))
         plans[g] = (n, spots)
-    found = order_statistics(values, by, value_col, wanted, local_rows=local_rows)
+    found = order_statistics(values, by, value_col, wanted, local_rows=local_rows, broadcast_rows=broadcast_rows)
     out_rows = []
     for g, (n, spots) in plans.items():
         qs = []
@@ -165,9 +226,4 @@ def exact_quantiles(
             b = found[(g, hi_r)]
             qs.append(a + (pos - lo_r) * (b - a) if hi_r != lo_r else a)
         out_rows.append((*g, n, *qs))
-    schema = T.StructType(
-        [values.schema[b] for b in by]
-        + [T.StructField("n", T.LongType(), False)]
-        + [T.StructField(nm, T.DoubleType(), True) for nm in names]
-    )
-    return spark.createDataFrame(out_rows, schema)
+    return out_rows

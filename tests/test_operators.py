@@ -187,3 +187,13 @@ def test_feature_shares_ties_and_zero_distance(spark):
     assert got[1] == ("a", 0.5, 0.5, 0.5)
     assert got[2] == (None, None, None, None)
     assert got[3] == ("b", 4.0 / 4.25, 0.25 / 4.25, 4.0 / 4.25)
+
+
+def test_exact_quantiles_small_ungrouped_and_empty(spark):
+    vals = np.random.default_rng(1).normal(size=777)
+    df = spark.createDataFrame([(float(v),) for v in vals], "v double")
+    got = exact_quantiles(df, [], "v", [0.1, 0.5, 0.95], ["a", "b", "c"]).collect()
+    assert len(got) == 1 and got[0]["n"] == 777
+    assert [got[0][k] for k in "abc"] == pytest.approx(list(np.quantile(vals, [0.1, 0.5, 0.95])), abs=1e-12)
+    assert exact_quantiles(spark.createDataFrame([], "v double"), [], "v", [0.5], ["m"]).count() == 0
+    assert exact_quantiles(spark.createDataFrame([], "g string, v double"), ["g"], "v", [0.5], ["m"]).count() == 0
