@@ -56,16 +56,24 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of all rows, and n + 1 offsets of each row's words."""
-    n = len(data)
-    if not n:
-        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte of each word, and the byte after its last."""
     inside = ~SPACE[data]
-    first = np.zeros(n + 1, bool)  # positions where a word may not go on
+    first = np.zeros(len(data) + 1, bool)  # positions where a word may not go on
     first[offsets] = True
-    starts = np.flatnonzero(inside & (np.concatenate(([True], ~inside[:-1])) | first[:-1]))
-    ends = np.flatnonzero(inside & (np.concatenate((~inside[1:], [True])) | first[1:])) + 1
+    edge = np.ones(1, bool)
+    starts = np.flatnonzero(inside & (np.concatenate((edge, ~inside[:-1])) | first[:-1]))
+    ends = np.flatnonzero(inside & (np.concatenate((~inside[1:], edge)) | first[1:])) + 1
+    return starts, ends
+
+
+def hash_words(
+    data: np.ndarray, offsets: np.ndarray, spans: tuple[np.ndarray, np.ndarray] | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of all rows, and n + 1 offsets of each row's words."""
+    if not len(data):
+        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
+    starts, ends = spans or word_spans(data, offsets)
     hashes = np.empty(len(starts), np.uint64)
     longest = int((ends - starts).max()) if len(starts) else 0
     up, down = powers(_BASE, _BLOCK + longest), powers(pow(_BASE, -1, 2**64), _BLOCK + longest)
