@@ -161,14 +161,17 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, config: SeedConfig
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, config: SeedConfig = SeedConfig()) -> DataFrame:
     """``docs`` without the rows whose text overlaps with a benchmark item."""
-    for passages in _blocks(benchmark, config):
 
-        def clean(texts: pa.Array, find=passages) -> pa.Array:
+    def cleaner(passages):
+        def clean(texts: pa.Array) -> pa.Array:
             hit = np.zeros(len(texts), bool)
-            hit[[row for row, _ in find().overlaps(*hash_words(*text_bytes(texts)))]] = True
+            hit[[row for row, _ in passages().overlaps(*hash_words(*text_bytes(texts)))]] = True
             return pa.array(~hit)
 
-        docs = docs.where(F.arrow_udf(clean, "boolean")(F.col("text").cast("string").cast("binary")))
+        return F.arrow_udf(clean, "boolean")
+
+    for passages in _blocks(benchmark, config):
+        docs = docs.where(cleaner(passages)(F.col("text").cast("string").cast("binary")))
     return docs
 
 
