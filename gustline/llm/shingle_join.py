@@ -5,8 +5,10 @@ Two shingle sets with Jaccard similarity of at least ``t`` differ in at most
 bands; within a band the hash domain of the shingles is cut into partitions
 and subsets of partitions are enumerated, so many that two similar sets must
 agree in at least one subset.  Each subset's content is one signature, and
-only sets that share a signature are compared.  Every comparison counts the
-shared shingles exactly, and no pair that could link is left out.
+only sets that share a signature are compared.  Shingles of passages that
+very many texts share are left out of signatures where enough others remain;
+two sets differ no more without them.  Every comparison counts the shared
+shingles exactly, and no pair that could link is left out.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ class JaccardConfig:
     ``star_rounds`` bounds the rounds that compare each set with one other
     set only; pairs they leave open are then compared one by one.
     ``broadcast_sets`` is the most candidate ids shipped to every task.
+    ``sample_texts`` texts tell which shingles are common; which ones are
+    sampled affects the speed, not the result.
     """
 
     words: int = 5
@@ -42,6 +46,7 @@ class JaccardConfig:
     small_set: int = 64
     star_rounds: int = 4
     broadcast_sets: int = 1_000_000
+    sample_texts: int = 4000
 
 
 def most_different(total: int, percent: int) -> int:
@@ -80,36 +85,52 @@ def _subsets(parts: int, keep: int) -> np.ndarray:
     return _TABLES[parts, keep]
 
 
-def signatures(grams: np.ndarray, percent: int, small_set: int) -> np.ndarray:
-    """Signatures of one set (sorted distinct hashes)."""
-    size, out = len(grams), []
+def _contents(grams: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sum of the hashes in each partition, told apart by number, and their count."""
     total = np.concatenate((np.zeros(1, np.uint64), np.cumsum(grams, dtype=np.uint64)))
+    cut = np.concatenate(([0], np.searchsorted(grams, edges), [len(grams)]))
+    number = np.arange(1, len(cut), dtype=np.uint64)
+    return total[cut[1:]] - total[cut[:-1]] + number * np.uint64(0x9E3779B97F4A7C15), np.diff(cut)
+
+
+def _slot(grams: np.ndarray) -> np.ndarray:
+    """Place of a shingle in the table of common ones."""
+    return (grams & np.uint64((1 << 22) - 1)).astype(np.int64)
+
+
+def signatures(grams: np.ndarray, common: np.ndarray, config: JaccardConfig) -> np.ndarray:
+    """Signatures of one set (sorted distinct hashes)."""
+    size, out, percent = len(grams), [], config.percent
     partner = size * 100 // percent
+    if not most_different(size + partner, percent):
+        return np.empty(0, np.uint64)  # only an equal set is similar
     for band, top in bands_of(size, percent):
         k = most_different(2 * top, percent)
-        if top <= small_set:
+        if top <= config.small_set:
             # Groups of partitions: one group has at most ``spoilt`` differing partitions.
             groups = -(-(k + 1) // 3)
-            spoilt = k // groups
-            parts = spoilt + 3
-            cut = np.concatenate(([0], np.searchsorted(grams, _edges(groups * parts)), [size]))
-            content = mix(total[cut[1:]] - total[cut[:-1]] + np.arange(1, groups * parts + 1, dtype=np.uint64))
+            parts = k // groups + 3
+            content = mix(_contents(grams, _edges(groups * parts))[0])
             subsets = _subsets(parts, 3)
             found = (content.reshape(groups, 1, parts) * subsets[None]).sum(axis=2, dtype=np.uint64)
-            found = found + np.arange(len(subsets), dtype=np.uint64)[None]
-            found = found.ravel()
+            found = (found + np.arange(len(subsets), dtype=np.uint64)[None]).ravel()
         else:
-            # Single partitions, with spares so that those with under three
-            # shingles, on which unrelated sets often agree, can be left out
-            # whenever a full one is sure to agree.
-            parts = (k + 1) * 13 // 10 + 1
-            cut = np.concatenate(([0], np.searchsorted(grams, _edges(parts)), [size]))
-            content = total[cut[1:]] - total[cut[:-1]]
-            full = np.diff(cut) >= 3
-            found = content + np.arange(1, parts + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-            if parts - full.sum() < parts - most_different(size + min(partner, top), percent):
-                found = found[full]
-        out.append(mix(found + np.uint64(band + 1) * np.uint64(0xA24BAED4963EE407)))
+            # Single partitions, half as many again as needed.  Those of the
+            # rarer shingles with at least two of them come first, as unrelated
+            # sets hardly ever agree there.  If so many fall short that a
+            # similar set might agree in no other, partitions of all shingles
+            # follow, with fewer and fewer in them.  Of two similar sets, both
+            # have come as far as the one that stops first.
+            parts = (k + 1) * 3 // 2 + 1
+            sure = parts - most_different(size + min(partner, top * 3 // 2), percent)
+            found = []
+            for level, least in enumerate((2, 2, 1, 0)):
+                content, count = _contents(grams if level else grams[~common[_slot(grams)]], _edges(parts))
+                found.append(mix(content[count >= least] + np.uint64(level)))
+                if (count < least).sum() < sure:
+                    break
+            found = np.concatenate(found)
+        out.append(mix(found + np.uint64((band + 1) * 0xA24BAED4963EE407 % 2**64)))
     return np.concatenate(out)
 
 
@@ -148,8 +169,28 @@ def set_table(docs: DataFrame, words: int) -> DataFrame:
     return _texts(docs, "doc_id").mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, key long")
 
 
-def _signature_table(docs: DataFrame, config: JaccardConfig) -> DataFrame:
+def common_shingles(docs: DataFrame, n_docs: int, config: JaccardConfig) -> np.ndarray:
+    """Table of shingles that occur in several sampled texts which are not
+    themselves copies, that is, not mostly made of such shingles."""
+    text = F.col("text").cast("string").cast("binary")
+    some = docs.select(text.alias("text")).where(F.octet_length("text") <= 20_000)
+    rows = some.sample(min(1.0, config.sample_texts / max(n_docs, 1)), seed=1).collect()
+    batch = pa.RecordBatch.from_arrays([pa.array([bytes(r["text"]) for r in rows], pa.binary())], ["text"])
+    sets = list({g.tobytes(): g for _, g in _sets(batch, config.words) if len(g)}.values())
+    for _ in range(2):
+        seen, count = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
+        often = seen[count >= 4]
+        sets = [g for g in sets if np.isin(g, often).mean() < 0.7]
+    table = np.zeros(1 << 22, bool)
+    table[_slot(often)] = True
+    return table
+
+
+def _signature_table(docs: DataFrame, common: np.ndarray, config: JaccardConfig) -> DataFrame:
+    shipped = docs.sparkSession.sparkContext.broadcast(np.packbits(common))
+
     def run(batches):
+        common = np.unpackbits(shipped.value).astype(bool)
         seen = set()  # a task sends each set once, however many copies it reads
         for batch in batches:
             keys, found = [], []
@@ -157,7 +198,7 @@ def _signature_table(docs: DataFrame, config: JaccardConfig) -> DataFrame:
                 if len(grams) and (key := set_key(grams)) not in seen:
                     seen.add(key)
                     keys.append(key)
-                    found.append(signatures(grams, config.percent, config.small_set))
+                    found.append(signatures(grams, common, config))
             at = np.concatenate(([0], np.cumsum([len(x) for x in found]))).astype(np.int32)
             flat = np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
             yield pa.RecordBatch.from_arrays(
@@ -167,13 +208,13 @@ def _signature_table(docs: DataFrame, config: JaccardConfig) -> DataFrame:
     return _texts(docs).mapInArrow(run, "key long, signs array<long>").select("key", F.explode("signs").alias("sign"))
 
 
-def _candidate_groups(docs: DataFrame, config: JaccardConfig) -> DataFrame:
+def _candidate_groups(docs: DataFrame, common: np.ndarray, config: JaccardConfig) -> DataFrame:
     """(bucket, key): different sets that share a signature.
 
     Buckets with the same members are one bucket.
     """
     same = Window.partitionBy("sign")
-    rows = _signature_table(docs, config).select(
+    rows = _signature_table(docs, common, config).select(
         "key",
         F.min("key").over(same).alias("low"),
         F.max("key").over(same).alias("high"),
@@ -235,9 +276,9 @@ def _open_groups(groups: DataFrame, roots: DataFrame | None) -> DataFrame:
     return rows.join(mixed.select("bucket"), "bucket", "left_semi")
 
 
-def similar_sets(docs: DataFrame, config: JaccardConfig) -> DataFrame:
+def similar_sets(docs: DataFrame, n_docs: int, config: JaccardConfig) -> DataFrame:
     """node, root: connected sets (by set id) that are similar to another set."""
-    groups = saved(_candidate_groups(docs, config), "buckets")
+    groups = saved(_candidate_groups(docs, common_shingles(docs, n_docs, config), config), "buckets")
     grams = saved(_gram_table(docs, groups.select("key").distinct(), config), "shingles")
     links, roots, stars = None, None, config.star_rounds
     while True:
@@ -285,7 +326,7 @@ def similarity_groups(docs: DataFrame, config: JaccardConfig = JaccardConfig())
     Repeated rows link like any other copies.
     """
     base = saved(set_table(docs, config.words), "sets")
-    roots = similar_sets(docs, config)
+    roots = similar_sets(docs, base.count(), config)
     rows = base.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     names = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return rows.join(names, "root", "left").select(
