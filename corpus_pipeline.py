@@ -16,7 +16,7 @@ from gustline.llm.store import saved, table
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that the trained scorer finds toxic."""
     model = toxicity.fitted(docs, table(spark, tables_dir, "labels"))
-    return toxicity.scored(docs, model).where("toxicity < 0.5").select(docs.columns)
+    return toxicity.scored(docs, model, column="_toxicity").where("_toxicity < 0.5").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

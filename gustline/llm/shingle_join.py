@@ -32,10 +32,10 @@ from gustline.session import ship_by_value
 class JaccardConfig:
     """``percent``: least similarity in hundredths; ``words``: shingle length.
 
-    ``small_set`` is the largest band that enumerates subsets of several
-    partitions; larger sets have enough shingles in every single partition.
-    ``star_rounds`` bounds the rounds that compare each set with one other
-    set only; pairs they leave open are then compared one by one.
+    Sets in bands up to ``small_set`` always enumerate subsets of several
+    partitions; larger ones mostly have enough shingles in single partitions.
+    ``star_rounds`` bounds the rounds that compare each set with a few others
+    only; pairs they leave open are then compared one by one.
     ``broadcast_sets`` is the most candidate ids shipped to every task.
     ``sample_texts`` texts tell which shingles are common; which ones are
     sampled affects the speed, not the result.
@@ -44,7 +44,7 @@ class JaccardConfig:
     words: int = 5
     percent: int = 80
     small_set: int = 64
-    star_rounds: int = 4
+    star_rounds: int = 3
     broadcast_sets: int = 1_000_000
     sample_texts: int = 4000
 
@@ -106,30 +106,23 @@ def signatures(grams: np.ndarray, common: np.ndarray, config: JaccardConfig) ->
         return np.empty(0, np.uint64)  # only an equal set is similar
     for band, top in bands_of(size, percent):
         k = most_different(2 * top, percent)
-        if top <= config.small_set:
-            # Groups of partitions: one group has at most ``spoilt`` differing partitions.
+        # Partitions of the rarer shingles, half as many again as needed.  Those
+        # with at least two shingles are signatures: unrelated sets hardly ever
+        # agree there, while a similar set must, unless too many fall short.
+        parts = (k + 1) * 3 // 2 + 1
+        sure = parts - most_different(size + min(partner, top * 3 // 2), percent)
+        content, count = _contents(grams[~common[_slot(grams)]], _edges(parts))
+        found = content[count >= 2]
+        if top <= config.small_set or parts - len(found) >= sure:
+            # Two such sets meet in subsets of partitions of all shingles: of
+            # the groups of partitions, one has at most ``k // groups`` that differ.
             groups = -(-(k + 1) // 3)
             parts = k // groups + 3
             content = mix(_contents(grams, _edges(groups * parts))[0])
             subsets = _subsets(parts, 3)
-            found = (content.reshape(groups, 1, parts) * subsets[None]).sum(axis=2, dtype=np.uint64)
-            found = (found + np.arange(len(subsets), dtype=np.uint64)[None]).ravel()
-        else:
-            # Single partitions, half as many again as needed.  Those of the
-            # rarer shingles with at least two of them come first, as unrelated
-            # sets hardly ever agree there.  If so many fall short that a
-            # similar set might agree in no other, partitions of all shingles
-            # follow, with fewer and fewer in them.  Of two similar sets, both
-            # have come as far as the one that stops first.
-            parts = (k + 1) * 3 // 2 + 1
-            sure = parts - most_different(size + min(partner, top * 3 // 2), percent)
-            found = []
-            for level, least in enumerate((2, 2, 1, 0)):
-                content, count = _contents(grams if level else grams[~common[_slot(grams)]], _edges(parts))
-                found.append(mix(content[count >= least] + np.uint64(level)))
-                if (count < least).sum() < sure:
-                    break
-            found = np.concatenate(found)
+            chosen = (content.reshape(groups, 1, parts) * subsets[None]).sum(axis=2, dtype=np.uint64)
+            chosen = (chosen + np.arange(len(subsets), dtype=np.uint64)[None]).ravel()
+            found = np.concatenate((found, mix(chosen)))
         out.append(mix(found + np.uint64((band + 1) * 0xA24BAED4963EE407 % 2**64)))
     return np.concatenate(out)
 
@@ -148,12 +141,12 @@ def set_key(grams: np.ndarray) -> int:
     return int(h.view(np.int64)[0])
 
 
-def _texts(docs: DataFrame, *columns: str) -> DataFrame:
+def _texts(docs: DataFrame, *columns) -> DataFrame:
     return docs.select(*columns, F.col("text").cast("string").cast("binary").alias("text"))
 
 
 def set_table(docs: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles and set id (null without words) of every row."""
+    """doc_id, text_hash, n_shingles and set id (null without words) of every row."""
 
     def run(batches):
         for batch in batches:
@@ -162,11 +155,13 @@ def set_table(docs: DataFrame, words: int) -> DataFrame:
                 sizes.append(len(grams))
                 keys.append(set_key(grams) if len(grams) else None)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())],
-                ["doc_id", "n_shingles", "key"],
+                [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64())],
+                ["doc_id", "text_hash", "n_shingles", "key"],
             )
 
-    return _texts(docs, "doc_id").mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, n_shingles long, key long")
+    id_type = dict(docs.dtypes)["doc_id"]
+    rows = _texts(docs, "doc_id", F.xxhash64("text").alias("text_hash"))
+    return rows.mapInArrow(run, f"doc_id {id_type}, text_hash long, n_shingles long, key long")
 
 
 def common_shingles(docs: DataFrame, n_docs: int, config: JaccardConfig) -> np.ndarray:
@@ -224,7 +219,7 @@ def _candidate_groups(docs: DataFrame, common: np.ndarray, config: JaccardConfig
 
 
 def _gram_table(docs: DataFrame, wanted: DataFrame, config: JaccardConfig) -> DataFrame:
-    """The shingle hashes of the wanted sets, as bytes."""
+    """The shingle hashes of the wanted sets, as bytes, and their outline."""
 
     def run(batches):
         seen = set()
@@ -235,34 +230,51 @@ def _gram_table(docs: DataFrame, wanted: DataFrame, config: JaccardConfig) -> Da
                     seen.add(key)
                     keys.append(key)
                     found.append(grams.tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(found, pa.binary())], ["key", "grams"])
+            outlines = [outline(np.frombuffer(g, np.uint64)).tobytes() for g in found]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys, pa.int64()), pa.array(found, pa.binary()), pa.array(outlines, pa.binary())], ["key", "grams", "outline"]
+            )
 
     few = wanted.count() <= config.broadcast_sets
-    rows = _texts(docs).mapInArrow(run, "key long, grams binary")
+    rows = _texts(docs).mapInArrow(run, "key long, grams binary, outline binary")
     rows = rows.join(F.broadcast(wanted) if few else wanted, "key", "left_semi")
-    return rows.groupBy("key").agg(F.first("grams").alias("grams"))
+    return rows.groupBy("key").agg(F.first("grams").alias("grams"), F.first("outline").alias("outline"))
+
+
+def outline(grams: np.ndarray) -> np.ndarray:
+    """Size of a set and its shingles per 256th of the hash domain.  Two sets
+    differ in at least as many shingles as their outlines' counts do."""
+    counts = np.bincount((grams >> np.uint64(56)).astype(np.int64), minlength=256)
+    return np.concatenate(([len(grams)], counts)).astype(np.uint32)
+
+
+def _both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    first = pairs.join(values.select(F.col("key").alias("a"), F.col(column).alias("x")), "a")
+    return first.join(values.select(F.col("key").alias("b"), F.col(column).alias("y")), "b").select("a", "b", "x", "y")
 
 
 def _links(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that are similar enough, counted exactly."""
 
-    def run(batches):
+    def possible(batches):
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(-1, 257).astype(np.int64) for c in "xy")
+            fits = np.abs(x[:, 1:] - y[:, 1:]).sum(axis=1) <= (100 - percent) * (x[:, 0] + y[:, 0]) // (100 + percent)
+            yield batch.select(["a", "b"]).filter(pa.array(fits))
+
+    def certain(batches):
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("x"), batch.column("y")):
                 x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
                 x, y = (x, y) if len(x) <= len(y) else (y, x)
-                if 100 * len(x) < percent * len(y):
-                    keep.append(False)
-                    continue
                 at = np.searchsorted(y, x)
                 shared = int((y[np.minimum(at, len(y) - 1)] == x).sum())
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    first = pairs.join(grams.select(F.col("key").alias("a"), F.col("grams").alias("x")), "a")
-    both = first.join(grams.select(F.col("key").alias("b"), F.col("grams").alias("y")), "b")
-    return both.select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
+    some = _both(pairs, grams, "outline").mapInArrow(possible, "a long, b long")
+    return _both(some, grams, "grams").mapInArrow(certain, "a long, b long")
 
 
 def _open_groups(groups: DataFrame, roots: DataFrame | None) -> DataFrame:
@@ -280,6 +292,8 @@ def similar_sets(docs: DataFrame, n_docs: int, config: JaccardConfig) -> DataFra
     """node, root: connected sets (by set id) that are similar to another set."""
     groups = saved(_candidate_groups(docs, common_shingles(docs, n_docs, config), config), "buckets")
     grams = saved(_gram_table(docs, groups.select("key").distinct(), config), "shingles")
+    sizes = groups.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+    central = saved(groups.join(sizes, "bucket").groupBy("key").agg(F.sum("n").alias("central")), "central")
     links, roots, stars = None, None, config.star_rounds
     while True:
         rows = saved(_open_groups(groups, roots), "open")
@@ -295,13 +309,19 @@ def similar_sets(docs: DataFrame, n_docs: int, config: JaccardConfig) -> DataFra
                 .select(F.col("key").alias("a"), "b").distinct()
             )
         else:
-            # Each set meets one set of another component of one of its buckets.
-            order = F.xxhash64("key", F.lit(stars))
-            heads = rows.groupBy("bucket").agg(F.min(F.struct(order.alias("o"), F.col("key").alias("b"), F.col("root").alias("r"))).alias("head"))
-            pairs = (
-                rows.join(heads, "bucket").where("root <> head.r")
-                .groupBy(F.col("key").alias("a")).agg(F.min("head").alias("head")).select("a", "head.b")
+            # Each set meets up to three heads of its buckets that belong to
+            # other components: the most central one, often the original of
+            # many copies, and two random ones.
+            head = lambda order: F.max(F.struct(order.alias("o"), F.col("key").alias("b"), F.col("root").alias("r")))
+            heads = rows.join(central, "key").groupBy("bucket").agg(
+                head(F.col("central")).alias("h"), head(F.xxhash64("key", F.lit(stars))).alias("g")
+            )
+            met = rows.join(heads, "bucket")
+            other = lambda c: F.when(F.col("root") != F.col(f"{c}.r"), F.col(c))
+            best = met.groupBy(F.col("key").alias("a")).agg(
+                F.array(F.max(other("h")), F.max(other("g")), F.min(other("g"))).alias("met")
             )
+            pairs = best.select("a", F.explode("met.b").alias("b")).where("b is not null").distinct()
         found = saved(_links(pairs, grams, config.percent), "found")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
@@ -317,7 +337,7 @@ def similar_sets(docs: DataFrame, n_docs: int, config: JaccardConfig) -> DataFra
 
 
 def similarity_groups(docs: DataFrame, config: JaccardConfig = JaccardConfig()) -> DataFrame:
-    """doc_id, n_shingles and component_id of every row of ``docs``.
+    """doc_id, n_shingles, component_id and text_hash of every row of ``docs``.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
     component_id is the smallest doc_id reachable by links.  Texts without
@@ -330,26 +350,25 @@ def similarity_groups(docs: DataFrame, config: JaccardConfig = JaccardConfig())
     rows = base.join(roots.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     names = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     return rows.join(names, "root", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "text_hash"
     )
 
 
 def keep_first(docs: DataFrame, config: JaccardConfig = JaccardConfig()) -> DataFrame:
-    """``docs`` with one row of each group of near copies: the smallest doc_id
-    (of rows that repeat this id, the row with the smallest text hash).  Texts
-    without words are not near copies of anything and all stay.
+    """``docs`` with one row of each group of near copies, that with the smallest
+    doc_id.  Identical rows count as one; rows that share this id but not their
+    text all stay, as do texts without words, which are copies of nothing.
     """
-    chosen = saved(similarity_groups(docs, config), "groups").where(
-        "n_shingles > 0 and not (doc_id <=> component_id)"
-    )
-    kept = docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_anti")
-    repeated = kept.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    repeated = saved(repeated, "repeated")
-    if repeated.isEmpty():
+    groups = saved(similarity_groups(docs, config), "groups").where("n_shingles > 0")
+    mark = lambda rows: rows.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    copies = saved(mark(groups.where("not (doc_id <=> component_id)")), "copies")
+    again = groups.where("doc_id <=> component_id").groupBy("doc_id", "text_hash").count().where("count > 1")
+    again = saved(mark(again), "repeated")
+    kept = docs.join(copies, same, "left_anti")
+    if again.isEmpty():
         return kept
-    again = kept.join(repeated, "doc_id", "left_semi")
-    first = again.dropDuplicates(["doc_id"])
-    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(first.select(docs.columns))
+    return kept.join(again, same, "left_anti").union(kept.join(again, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -264,8 +264,10 @@ def held_out(doc_id):
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
-def scored(docs: DataFrame, model: dict[str, np.ndarray], config: ToxicityConfig = ToxicityConfig()) -> DataFrame:
-    """``docs`` with a column ``toxicity`` from 0 to 1; 0 for null or empty texts."""
+def scored(
+    docs: DataFrame, model: dict[str, np.ndarray], config: ToxicityConfig = ToxicityConfig(), column: str = "toxicity"
+) -> DataFrame:
+    """``docs`` with another column, ``toxicity``, from 0 to 1; 0 for null or empty texts."""
     shipped = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(texts: pa.Array) -> pa.Array:
@@ -275,7 +277,7 @@ def scored(docs: DataFrame, model: dict[str, np.ndarray], config: ToxicityConfig
             found.append(text_scores(window_logits(shipped.value, batch), batch))
         return pa.array(np.concatenate(found) if found else np.empty(0))
 
-    return docs.withColumn("toxicity", F.arrow_udf(score, "double")(F.col("text").cast("string").cast("binary")))
+    return docs.withColumn(column, F.arrow_udf(score, "double")(F.col("text").cast("string").cast("binary")))
 
 
 def fitted(docs: DataFrame, labels: DataFrame, config: ToxicityConfig = ToxicityConfig()) -> dict[str, np.ndarray]:
