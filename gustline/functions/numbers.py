@@ -14,7 +14,7 @@ DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # Spellings of infinity accepted in sensor exports (compared in lower case).
 POSITIVE_INFINITY_TOKENS = ("inf", "+inf", "infinity", "+infinity")
 NEGATIVE_INFINITY_TOKENS = ("-inf", "-infinity")
-NAN_TOKENS = ("nan", "+nan", "-nan")
+NAN_TOKENS = ("nan",)
 
 
 def _col(c: Column | str) -> Column:

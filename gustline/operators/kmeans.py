@@ -163,18 +163,32 @@ def _head(pending: DataFrame, by: list[str], id_col: str, depth: int) -> DataFra
     )
 
 
+def _not_found(pending: DataFrame, found: DataFrame, by: list[str], dims: list[str]) -> DataFrame:
+    """Rows of the groups in ``found`` whose vector is not among theirs.
+
+    ``found`` holds at most ``k`` vectors for each group (columns by, dims).
+    """
+    vectors = found.select(*by, *dims).withColumn("_model_key", F.lit(0))
+    pending = pending.withColumn("_model_key", F.lit(0))
+    if by:
+        pending = pending.join(vectors.select(*by).distinct(), by, "left_semi")
+    return pending.join(vectors, ["_model_key", *by, *dims], "left_anti").drop("_model_key")
+
+
 def _local_initial(
     rows: DataFrame, by: list[str], dims: list[str], id_col: str, k: int, seed: int, sizes: dict
 ) -> dict:
     """Hash start when the model fits on the driver: {group: [vector…]}.
 
-    Groups whose first rows repeat a vector so often that fewer than ``k``
-    distinct vectors appear, while more rows remain, are examined again
-    with a deeper window, so the result is exact.
+    The first ``k`` distinct vectors of each group in hash order.  Groups
+    whose first rows repeat a vector so often that fewer appear are examined
+    again without the vectors already found, which takes at most ``k`` passes
+    and never ships more than a few rows per group and partition.
     """
     pending = rows.select(*by, id_col, *dims).withColumn("_h", hash_key("init", seed, id_col))
     depth = max(4 * k, 16)
     result: dict = {}
+    schema = T.StructType([*(rows.schema[b] for b in by), *(T.StructField(d, T.DoubleType()) for d in dims)])
     while True:
         heads: dict = {}
         for r in _head(pending, by, id_col, depth).select(*by, "_h", id_col, *dims).collect():
@@ -182,22 +196,17 @@ def _local_initial(
         short = []
         for g, rs in heads.items():
             rs.sort(key=lambda r: (r["_h"], r[id_col]))
-            picked: list = []
+            picked = result.setdefault(g, [])
             for r in rs:
-                v = tuple(float(r[d]) for d in dims)
-                if v not in picked:
+                v = [float(r[d]) for d in dims]
+                if len(picked) < k and v not in picked:
                     picked.append(v)
-                if len(picked) == k:
-                    break
-            result[g] = [list(v) for v in picked]
-            if len(picked) < k and sizes.get(g, 0) > depth:
+            if len(picked) < k and len(rs) == depth and sizes.get(g, 0) > depth:
                 short.append(g)
         if not short:
             return result
-        depth *= 8
-        if by:
-            wanted = local_table(rows.sparkSession, short, T.StructType([rows.schema[b] for b in by]))
-            pending = pending.join(F.broadcast(wanted), by, "left_semi")
+        found = local_table(rows.sparkSession, [(*g, *v) for g in short for v in result[g]], schema)
+        pending = _not_found(pending, found, by, dims)
 
 
 def _fit_local(
@@ -258,6 +267,29 @@ def _fit_local(
     return state, rounds
 
 
+def _distributed_initial(rows: DataFrame, by: list[str], dims: list[str], id_col: str, k: int, seed: int) -> DataFrame:
+    """The same start as :func:`_local_initial`, as a table."""
+    pending = rows.select(*by, id_col, *dims).withColumn("_h", hash_key("init", seed, id_col))
+    centres = [F.col(d).alias(f"c_{i}") for i, d in enumerate(dims)]
+    found: DataFrame | None = None
+    while True:
+        firsts = _head(pending, by, id_col, max(4 * k, 16)).groupBy(*by, *dims).agg(F.min("_rn").alias("_first"))
+        place = F.row_number().over(Window.partitionBy(*by).orderBy("_first")) - 1
+        if found is None:
+            picked = firsts.withColumn("_before", F.lit(0))
+        else:
+            picked = firsts.join(found.groupBy(*by).agg(F.count(F.lit(1)).alias("_before")), by)
+        picked = picked.withColumn("cluster", (place + F.col("_before")).cast("int")).where(F.col("cluster") < k)
+        picked = picked.select(*by, "cluster", *centres).checkpoint()
+        found = picked if found is None else found.unionByName(picked)
+        # Groups that gave something new but still lack vectors go on.
+        short = found.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") < k).join(picked, by, "left_semi")
+        if short.isEmpty():
+            return found
+        vectors = found.join(short, by, "left_semi").select(*by, *[F.col(f"c_{i}").alias(d) for i, d in enumerate(dims)])
+        pending = _not_found(pending, vectors, by, dims)
+
+
 def _fit_distributed(
     rows: DataFrame,
     by: list[str],
@@ -268,43 +300,19 @@ def _fit_distributed(
     tol: float,
     seed: int,
     broadcast_rows: int,
+    initial: dict | None = None,
 ) -> tuple[DataFrame, int]:
     """Lloyd rounds with the centroid table kept as a checkpointed DataFrame."""
     n = len(dims)
     keys = [*by, "cluster"]
-    sizes = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("rows")).persist()
-    held = [sizes]
-    pending = rows.select(*by, id_col, *dims).withColumn("_h", hash_key("init", seed, id_col))
-    depth = max(4 * k, 16)
-    found: DataFrame | None = None
-    while True:
-        head = _head(pending, by, id_col, depth)
-        firsts = head.groupBy(*by, *dims).agg(F.min("_rn").alias("_first"))
-        picked = (
-            firsts.withColumn(
-                "cluster", (F.row_number().over(Window.partitionBy(*by).orderBy("_first")) - 1).cast("int")
-            )
-            .where(F.col("cluster") < k)
-            .select(*by, "cluster", *[F.col(d).alias(f"c_{i}") for i, d in enumerate(dims)])
-        ).persist()
-        held.append(picked)
-        per_group = picked.groupBy(*by).agg(F.count(F.lit(1)).alias("_found"))
-        short = (
-            sizes.join(per_group, by, "left")
-            .where((F.coalesce(F.col("_found"), F.lit(0)) < k) & (F.col("rows") > depth))
-            .select(*by)
-            .persist()
-        )
-        held.append(short)
-        part = picked.join(short, by, "left_anti")
-        found = part if found is None else found.unionByName(part)
-        if short.isEmpty():
-            break
-        pending = pending.join(short, by, "left_semi")
-        depth *= 8
-    state = found.withColumn("_done", F.lit(False)).persist().checkpoint()
-    for table in held:
-        table.unpersist()
+    if initial:
+        start = [(*g, j, *v) for g, vectors in initial.items() for j, v in enumerate(vectors)]
+        found = local_table(rows.sparkSession, start, _long_schema(rows, by, n))
+    else:
+        found = _distributed_initial(rows, by, dims, id_col, k, seed)
+    state = found.withColumn("_done", F.lit(False)).persist()
+    held, state = state, state.checkpoint()
+    held.unpersist()
     cluster_sql, _ = nearest_sql(k)
     rounds = 0
     tol2 = tol * tol
@@ -333,9 +341,9 @@ def _fit_distributed(
             ],
             (F.col("_done") | (moved_any == 0)).alias("_done"),
         )
-        previous = state
-        state = updated.persist().checkpoint()
-        previous.unpersist()
+        updated = updated.persist()
+        state = updated.checkpoint()
+        updated.unpersist()
         rounds += 1
     return state.drop("_done"), rounds
 
@@ -369,6 +377,8 @@ def fit_kmeans(
         counted = (rows.groupBy(*by) if by else rows.groupBy()).agg(F.count(F.lit(1)).alias("rows"))
         group_sizes = {_key(r, by): r["rows"] for r in counted.limit(driver_model_rows + 1).collect()}
     groups = len(group_sizes)
+    if groups > driver_model_rows:
+        groups = rows.select(*by).distinct().count()
     if groups * k <= driver_model_rows or not by:
         start = initial or _local_initial(rows, by, dims, id_col, k, seed, group_sizes)
         state, rounds = _fit_local(rows, by, dims, k, max_iter, tol, start)
@@ -380,7 +390,7 @@ def fit_kmeans(
         ]
         wide_table = local_table(spark, wide_rows, _wide_schema(rows, by, k, n))
     else:
-        centroids, rounds = _fit_distributed(rows, by, dims, id_col, k, max_iter, tol, seed, broadcast_rows)
+        centroids, rounds = _fit_distributed(rows, by, dims, id_col, k, max_iter, tol, seed, broadcast_rows, initial)
         wide_table = None
     return KMeansModel(
         centroids=centroids,

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.plans.ingestion import TEXT_COLS, ingest, parsed_files
-from gustline.session import dataset_key, fresh_path, work_path
+from gustline.session import dataset_key, fresh_path, saved_path, work_path
 from gustline.sources import csv_tables
 from gustline.sources.saved import load_or_compute, new_attempt
 from gustline.sources import sensor_files as raw
 from gustline.sources.tables import read_farms, read_readings, read_sensor_files
 
 DEFAULT_FARM = "Wind Farm A"
+RAW_TABLES = ("sensor_files", "farms")
 
 
 def _slug(text: str) -> str:
@@ -51,15 +52,12 @@ def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw.coerce_numeric(rows, ["file_path", "time_stamp"])
 
 
-def _saved_ingest(spark: SparkSession, tables_dir: str, farm_names, name: str, refresh: bool = False):
-    """Ingest, save the combined table and the rejected-file report, reuse
-    both on a rerun."""
-    files = read_sensor_files(spark, tables_dir)
-    farms = read_farms(spark, tables_dir)
-    base = work_path(spark, name, dataset_key(tables_dir))
+def _saved_ingest(spark: SparkSession, tables_dir: str, farm_names, base: str, refresh: bool = False):
+    """Ingest, save the combined table and the rejected-file report below
+    ``base``, and reuse both on a rerun; only building opens the inputs."""
 
     def build() -> DataFrame:
-        result = ingest(files, farms, farm_names)
+        result = ingest(read_sensor_files(spark, tables_dir), read_farms(spark, tables_dir), farm_names)
         rejected = result.report.where(F.col("rejected"))
         csv_tables.write_csv(rejected, new_attempt(base + "/rejected_files"), single_file=True)
         return result.rows
@@ -77,19 +75,23 @@ def _saved_ingest(spark: SparkSession, tables_dir: str, farm_names, name: str, r
 
 def ingest_farm(spark: SparkSession, tables_dir: str, farm: str = DEFAULT_FARM, refresh: bool = False) -> DataFrame:
     """One farm's raw files combined into one saved readings table."""
-    rows, _ = _saved_ingest(spark, tables_dir, [farm], "ingest_farm/" + _slug(farm), refresh)
+    base = saved_path(spark, "ingest_farm/" + _slug(farm), tables_dir, RAW_TABLES)
+    rows, _ = _saved_ingest(spark, tables_dir, [farm], base, refresh)
     return rows
 
 
 def ingest_all_farms(spark: SparkSession, tables_dir: str, refresh: bool = False) -> DataFrame:
     """Every farm of the settings table combined into one saved readings table."""
-    rows, _ = _saved_ingest(spark, tables_dir, None, "ingest_all_farms", refresh)
+    base = saved_path(spark, "ingest_all_farms", tables_dir, RAW_TABLES)
+    rows, _ = _saved_ingest(spark, tables_dir, None, base, refresh)
     return rows
 
 
-def load_or_compute_farm(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A farm's combined table: the saved copy when complete, else built now."""
-    rows, _ = _saved_ingest(spark, tables_dir, [DEFAULT_FARM], "load_or_compute/" + _slug(DEFAULT_FARM))
+def load_or_compute_farm(spark: SparkSession, tables_dir: str, refresh: bool = False) -> DataFrame:
+    """A farm's combined table: the saved copy when complete, whatever has
+    become of its inputs, else (or with ``refresh``) built now."""
+    base = work_path(spark, "load_or_compute", _slug(DEFAULT_FARM), dataset_key(tables_dir))
+    rows, _ = _saved_ingest(spark, tables_dir, [DEFAULT_FARM], base, refresh)
     return rows
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from gustline.config import DetectionConfig
 from gustline.operators.anomalies import label_anomalies, rank_predictions
-from gustline.operators.classifier import LogisticModel, auc_exact, fit_logistic
+from gustline.operators.classifier import LogisticModel, auc_binned, auc_exact, fit_logistic
 from gustline.operators.features import fit_scaler, model_rows, scaled_names
 from gustline.operators.sampling import hash_split
 from gustline.plans.detection import FittedModels, fit_global
@@ -41,8 +41,21 @@ class Validation:
         if self.fitted is not None:
             self.fitted.release()
 
-    def auc(self) -> float | None:
-        return auc_exact(self.predictions, "p_anomaly", "label")
+    def auc(self, exact: bool = True) -> float | None:
+        """Area under the ROC curve; None without a fitted model."""
+        if self.model.coefficients is None:
+            return None
+        return (auc_exact if exact else auc_binned)(self.predictions, "p_anomaly", "label")
+
+    def save(self, base: str) -> None:
+        """Write the predictions of the held-out rows, the model's
+        coefficients and the ranked anomalies below ``base``."""
+        c = self.config
+        self.predictions.select(
+            c.id_col, c.entity_col, c.time_col, "distance_from_centroid", "label", "margin", "p_anomaly", "prediction"
+        ).write.parquet(base + "/predictions")
+        self.model.table(self.predictions.sparkSession).write.parquet(base + "/coefficients")
+        self.ranking().write.parquet(base + "/ranking")
 
     def ranking(self, most_likely: bool = True) -> DataFrame:
         c = self.config

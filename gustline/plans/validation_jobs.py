@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.config import DetectionConfig
-from gustline.operators.classifier import auc_binned, confusion
+from gustline.operators.classifier import confusion
 from gustline.operators.features import model_rows
 from gustline.operators.sampling import hash_split
 from gustline.plans.validation import validate
+from gustline.session import fresh_path
 from gustline.sources.tables import read_readings
 
 CONFIG = DetectionConfig()
@@ -48,7 +49,7 @@ def auc_roc(spark: SparkSession, tables_dir: str) -> DataFrame:
 def auc_roc_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area under the ROC curve from binned scores, for very large test sets."""
     v = validate(read_readings(spark, tables_dir), CONFIG)
-    return _one_value(spark, "auc", auc_binned(v.predictions, "p_anomaly", "label"))
+    return _one_value(spark, "auc", v.auc(exact=False))
 
 
 def confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -67,9 +68,14 @@ def least_likely_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate(read_readings(spark, tables_dir), CONFIG).ranking(most_likely=False)
 
 
-def validate_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """AUC and the sizes of both sides of the split (rows and positives)."""
+def validate_anomalies(spark: SparkSession, tables_dir: str, base: str | None = None) -> DataFrame:
+    """AUC and the sizes of both sides of the split (rows and positives).
+
+    The predictions, coefficients and ranked anomalies of the same fit are
+    saved below ``base``, by default a new folder below the work folder.
+    """
     v = validate(read_readings(spark, tables_dir), CONFIG)
+    v.save(base or fresh_path(spark, "validate_anomalies"))
     sizes = v.labelled.agg(
         F.count(F.when(F.col("split") == "train", 1)).alias("train_rows"),
         F.count(F.when(F.col("split") == "test", 1)).alias("test_rows"),

@@ -42,9 +42,20 @@ def dataset_key(tables_dir: str) -> str:
     return hashlib.md5(tables_dir.rstrip("/").encode("utf-8")).hexdigest()[:16]
 
 
-def saved_path(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """Where a resumable job keeps its saved outputs for one input folder."""
-    return work_path(spark, job, dataset_key(tables_dir))
+def input_version(spark: SparkSession, tables_dir: str, tables: tuple[str, ...]) -> str:
+    """A short name for the present files of some tables: it changes when a
+    file is added, removed or rewritten.  Only the file listing is read."""
+    files = spark.read.format("binaryFile").load([f"{tables_dir.rstrip('/')}/{t}.parquet" for t in tables])
+    row = files.agg(
+        F.count(F.lit(1)), F.bit_xor(F.xxhash64(F.regexp_extract("path", "([^/]*/[^/]*)$", 1), "length", "modificationTime"))
+    ).first()
+    return hashlib.md5(repr(tuple(row)).encode("utf-8")).hexdigest()[:16]
+
+
+def saved_path(spark: SparkSession, job: str, tables_dir: str, tables: tuple[str, ...] = ("turbine_readings",)) -> str:
+    """Where a resumable job keeps its saved outputs for the present state of
+    its input tables."""
+    return work_path(spark, job, dataset_key(tables_dir), input_version(spark, tables_dir, tables))
 
 
 def fresh_path(spark: SparkSession, *parts: str) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 READINGS = "turbine_readings"
 SENSOR_FILES = "sensor_files"
@@ -31,3 +32,19 @@ def read_sensor_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_farms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest settings per farm: name, folder, file prefix and suffix."""
     return read_table(spark, tables_dir, FARMS)
+
+
+def read_file_folder(spark: SparkSession, root: str) -> DataFrame:
+    """The files below ``root`` (``<farm folder>/<name>``) as a files table.
+
+    Gives the same columns as the stored table of raw exports, so a folder
+    of CSV files can be ingested as it is.  Files directly inside the farm
+    folders are listed; deeper ones are not.
+    """
+    files = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/*/*")
+    return files.select(
+        F.regexp_extract("path", r"([^/]*/[^/]*)$", 1).alias("file_path"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        F.col("content").cast("string").alias("content"),
+    )

@@ -32,7 +32,7 @@ BINARY_FILE_SCHEMA = T.StructType(
 )
 
 
-def raw_files_stream(spark: SparkSession, root: str, farms: list[dict], files_per_batch: int = 1) -> DataFrame:
+def raw_files_stream(spark: SparkSession, root: str, farms: list[dict], files_per_batch: int = 1000) -> DataFrame:
     """Arriving files of every farm folder below ``root``, one row per file
     with ``file_path`` relative to ``root``, ``size_bytes`` and ``content``."""
     streams = []

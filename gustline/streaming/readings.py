@@ -9,6 +9,7 @@ event time.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,20 +24,23 @@ from gustline.operators.kmeans import KMeansModel
 from gustline.plans.detection import FittedModels
 
 
-def readings_stream(
-    spark: SparkSession, source_dir: str, schema: T.StructType, files_per_batch: int = 1
-) -> DataFrame:
-    """Readings arriving as Parquet files in ``source_dir``, oldest first."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
-    )
+def readings_stream(spark: SparkSession, source_dir: str, schema: T.StructType) -> DataFrame:
+    """Readings arriving as Parquet files in ``source_dir``.
+
+    All files that have arrived form one batch: the files of one delivery
+    carry no order among themselves, so splitting them over batches could
+    move a watermark past rows that are still to be read.
+    """
+    return spark.readStream.schema(schema).parquet(source_dir)
 
 
-def run_available(df: DataFrame, sink_dir: str, checkpoint_dir: str, mode: str = "append") -> None:
+def run_available(df: DataFrame, sink_dir: str, checkpoint_dir: str, mode: str = "append") -> int:
     """Process everything that has arrived, commit it to a Parquet sink and
-    stop.  Rerunning with the same checkpoint picks up only new files."""
+    stop.  Rerunning with the same checkpoint picks up only new files.
+
+    Returns the number of rows that came later than the watermark allows and
+    were left out, and logs a warning if there are any.
+    """
     query = (
         df.writeStream.format("parquet")
         .option("path", sink_dir)
@@ -46,6 +50,10 @@ def run_available(df: DataFrame, sink_dir: str, checkpoint_dir: str, mode: str =
         .start()
     )
     query.awaitTermination()
+    late = sum(int(s["numRowsDroppedByWatermark"]) for p in query.recentProgress for s in p["stateOperators"])
+    if late:
+        logging.getLogger(__name__).warning("%d rows arrived too late for %s", late, sink_dir)
+    return late
 
 
 def dedupe_stream(stream: DataFrame, id_col: str, arrival_col: str, lateness: str = "1 hour") -> DataFrame:
@@ -118,7 +126,7 @@ def windowed_anomaly_counts(
     kmeans: KMeansModel,
     config: DetectionConfig,
     window: str = "1 hour",
-    lateness: str = "2 days",
+    lateness: str = "32 days",
 ) -> DataFrame:
     """Readings and anomalies per turbine and reading-time window.
 

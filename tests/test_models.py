@@ -192,3 +192,39 @@ def test_kmeans_degenerate_groups(spark, driver_model_rows):
         assert sorted(k[1] for k in got if k[0] == g) == list(range(len(c)))
         for j, cent in enumerate(c):
             assert np.allclose(got[(g, j)], cent, atol=1e-12)
+
+
+def test_start_of_a_stuck_turbine_ships_few_rows(spark, monkeypatch):
+    """20,000 equal rows and two other vectors: three starts, small collects."""
+    from gustline.operators import kmeans
+
+    rows = spark.range(20_002).selectExpr(
+        "'t' AS g", "id", "CASE WHEN id < 20000 THEN 1.0D WHEN id = 20000 THEN 2.0D ELSE 3.0D END AS x"
+    ).repartition(4)
+    shipped = []
+    head = kmeans._head
+
+    def counted(*args):
+        found = head(*args)
+        shipped.append(found.count())
+        return found
+
+    monkeypatch.setattr(kmeans, "_head", counted)
+    start = kmeans._local_initial(rows, ["g"], ["x"], "id", 3, 1, {("t",): 20_002})
+    assert sorted(start[("t",)]) == [[1.0], [2.0], [3.0]]
+    assert len(shipped) <= 3 and max(shipped) <= 16
+    table = kmeans._distributed_initial(rows, ["g"], ["x"], "id", 3, 1).orderBy("cluster").collect()
+    assert [[r["c_0"]] for r in table] == start[("t",)]
+
+
+def test_given_start_holds_in_both_kmeans_paths(spark):
+    from gustline.operators.kmeans import fit_kmeans
+
+    rows = spark.range(60).selectExpr("CAST(id % 3 AS STRING) AS g", "id", "CAST(id * id % 17 AS DOUBLE) AS x")
+    initial = {(str(g),): [[0.0], [5.0], [30.0]] for g in range(3)}
+    fits = [
+        fit_kmeans(rows, ["g"], ["x"], "id", initial=initial, driver_model_rows=n, broadcast_rows=m) for n, m in ((1000, 10), (1, 1))
+    ]
+    assert [f.groups for f in fits] == [3, 3]
+    near, far = (sorted((r["g"], r["cluster"], round(r["c_0"], 9)) for r in f.centroids.collect()) for f in fits)
+    assert near == far

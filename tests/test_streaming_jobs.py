@@ -52,23 +52,23 @@ def _models(spark):
 def test_windowed_counts_drop_late_readings_and_emit_closed_windows(spark):
     base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     arrive = dt.datetime(2024, 3, 10)
-    _land(
-        spark,
-        f"{base}/landing",
-        [
-            [_reading(1, 0.1, 0, arrive), _reading(2, 0.2, 9, arrive), _reading(3, 1.5, 7, arrive)],
-            [_reading(4, 50.0, 0, arrive)],
-            [_reading(6, 49.5, 6, arrive)],
-            # Later than the watermark (50 h - 2 days = 2 h), which Spark
-            # applies to input from the batch after the one that set it:
-            # dropped, and the window it belongs to was already emitted.
-            [_reading(5, 0.3, 8, arrive)],
-        ],
-    )
     scaler, kmeans = _models(spark)
-    stream = rs.readings_stream(spark, f"{base}/landing/*", spark.createDataFrame([], SCHEMA).schema)
-    counts = rs.windowed_anomaly_counts(stream, scaler, kmeans, C)
-    rs.run_available(counts, f"{base}/out", f"{base}/checkpoint")
+    schema, late = spark.createDataFrame([], SCHEMA).schema, []
+    deliveries = [
+        [_reading(1, 0.1, 0, arrive), _reading(2, 0.2, 9, arrive), _reading(3, 1.5, 7, arrive)],
+        [_reading(4, 50.0, 0, arrive)],
+        [_reading(6, 49.5, 6, arrive)],
+        # Later than the watermark (50 h - 2 days = 2 h), which Spark
+        # applies to input from the batch after the one that set it:
+        # dropped, and the window it belongs to was already emitted.
+        [_reading(5, 0.3, 8, arrive)],
+    ]
+    for i, delivery in enumerate(deliveries):
+        _land(spark, f"{base}/landing/{i}", [delivery])
+        stream = rs.readings_stream(spark, f"{base}/landing/*/*", schema)
+        counts = rs.windowed_anomaly_counts(stream, scaler, kmeans, C, lateness="2 days")
+        late.append(rs.run_available(counts, f"{base}/out", f"{base}/checkpoint"))
+    assert late == [0, 0, 0, 1]
     got = sorted(
         (r["window_start"].replace(tzinfo=None), r["readings"], r["anomalies"])
         for r in spark.read.parquet(f"{base}/out").collect()
