@@ -31,7 +31,8 @@ class VectorConfig:
 
     ``reach``: how far behind a cell's border a close vector is looked for,
     in standard deviations of a randomly directed difference of the largest
-    allowed length.
+    allowed length.  ``task_pairs`` pairs of blocks of ``block_rows`` vectors
+    are about what a task compares, which bounds its memory.
     """
 
     cosine: float = 0.95
@@ -41,8 +42,9 @@ class VectorConfig:
     subspaces: int = 8
     codes: int = 64
     rounds: int = 8
-    reach: float = 5.0
-    block_rows: int = 2048
+    reach: float = 3.0
+    block_rows: int = 1024
+    task_pairs: int = 32
     seed: int = 5
 
 
@@ -266,7 +268,10 @@ def _search(nodes: DataFrame, index: VectorIndex, width: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(left.astype(np.int64)), right, count], ["a", "b", "n"])
 
     # Each row is a pair of blocks: deal them out evenly, whatever their cell.
-    return pairs.repartition(F.xxhash64("asked", "keys")).mapInArrow(match, "a long, b long, n long")
+    per_cell = blocks.groupBy("cell").agg(F.count(F.when(F.col("query"), 1)).alias("q"), F.count(F.when(~F.col("query"), 1)).alias("m"))
+    n = per_cell.agg(F.sum(F.col("q") * F.col("m"))).first()[0] or 0
+    dealt = pairs.repartition(1 + n // config.task_pairs, F.xxhash64("asked", "keys"))
+    return dealt.mapInArrow(match, "a long, b long, n long")
 
 
 def near_copy_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
