@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm.store import table
-from gustline.llm.words import hash_words, mix, text_bytes, word_spans
+from gustline.llm.store import table, thinned
+from gustline.llm.words import hash_words, mix, smaller, text_bytes, word_spans
 from gustline.session import ship_by_value
 
 # Each heuristic: name, bounds within which it calls a text good, and bounds
@@ -38,8 +38,8 @@ class QualityConfig:
     """``sample_texts`` texts train the scorer; vote counts, and so the
     accuracies of the heuristics, cover all texts."""
 
-    sample_texts: int = 6000
-    sample_bytes: int = 8000
+    sample_texts: int = 4000
+    sample_bytes: int = 4000
     buckets: int = 1 << 16
     steps: int = 60
     seed: int = 9
@@ -155,7 +155,7 @@ def quality_scores(docs: DataFrame, config: QualityConfig = QualityConfig()) ->
     id_type = dict(docs.dtypes)["doc_id"]
 
     def vote(batches):
-        for batch in batches:
+        for batch in smaller(batches):
             votes = Texts(batch.column("text"), config.buckets).votes()
             code = ((votes + 1) * 3 ** np.arange(votes.shape[1])).sum(1)
             yield pa.RecordBatch.from_arrays([pa.array(code)], ["votes"])
@@ -168,8 +168,9 @@ def quality_scores(docs: DataFrame, config: QualityConfig = QualityConfig()) ->
     by_code = np.zeros(3 ** len(HEURISTICS))
     by_code[codes] = p_good
 
-    short = texts.where(F.octet_length("text").between(1, config.sample_bytes)).select("text", F.xxhash64("text").alias("draw"))
-    sample = [r["text"] for r in short.orderBy("draw").limit(config.sample_texts).collect()]
+    short = texts.where(F.octet_length("text").between(1, config.sample_bytes)).select("text", F.xxhash64("doc_id", "text").alias("draw"))
+    few = thinned(short, "draw", 2 * config.sample_texts, sum(r["count"] for r in seen))
+    sample = [r["text"] for r in few.orderBy("draw").limit(config.sample_texts).collect()]
     weights, bias = np.zeros(2 * config.buckets), 0.0
     if sample:
         chosen = Texts(pa.array([bytes(x) for x in sample], pa.binary()), config.buckets)
@@ -179,7 +180,7 @@ def quality_scores(docs: DataFrame, config: QualityConfig = QualityConfig()) ->
 
     def score(batches):
         weights, bias, by_code = shipped.value
-        for batch in batches:
+        for batch in smaller(batches):
             own = Texts(batch.column("text"), config.buckets)
             p = np.where(own.n > 0, 1 / (1 + np.exp(-np.clip(own.linear(weights) + bias, -30, 30))), 0.0)
             weak = np.where(own.n > 0, by_code[((own.votes() + 1) * 3 ** np.arange(len(HEURISTICS))).sum(1)], 0.0)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from gustline.llm.links import components
 from gustline.llm.store import saved, table
-from gustline.llm.words import hash_grams, hash_words, mix, text_bytes
+from gustline.llm.words import hash_grams, hash_words, mix, smaller, text_bytes
 from gustline.session import ship_by_value
 
 
@@ -149,7 +149,7 @@ def set_table(docs: DataFrame, words: int) -> DataFrame:
     """doc_id, text_hash, n_shingles and set id (null without words) of every row."""
 
     def run(batches):
-        for batch in batches:
+        for batch in smaller(batches):
             sizes, keys = [], []
             for _, grams in _sets(batch, words):
                 sizes.append(len(grams))
@@ -187,7 +187,7 @@ def _signature_table(docs: DataFrame, common: np.ndarray, config: JaccardConfig)
     def run(batches):
         common = np.unpackbits(shipped.value).astype(bool)
         seen = set()  # a task sends each set once, however many copies it reads
-        for batch in batches:
+        for batch in smaller(batches):
             keys, found = [], []
             for _, grams in _sets(batch, config.words):
                 if len(grams) and (key := set_key(grams)) not in seen:
@@ -223,7 +223,7 @@ def _gram_table(docs: DataFrame, wanted: DataFrame, config: JaccardConfig) -> Da
 
     def run(batches):
         seen = set()
-        for batch in batches:
+        for batch in smaller(batches):
             keys, found = [], []
             for _, grams in _sets(batch, config.words):
                 if len(grams) and (key := set_key(grams)) not in seen:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gustline.session import fresh_path
 
@@ -20,5 +21,11 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def thinned(rows: DataFrame, draw: str, wanted: int, total: int) -> DataFrame:
+    """About ``wanted`` of ``total`` rows, chosen by the hash column ``draw``,
+    so that picking a bounded sample moves few rows however many there are."""
+    return rows.where(F.pmod(F.col(draw), F.lit(1 << 40)) < int((1 << 40) * min(1.0, wanted / max(total, 1))))
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

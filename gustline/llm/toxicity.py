@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm.store import table
+from gustline.llm.store import table, thinned
 from gustline.llm.words import CODES, hash_words, mix, text_bytes, word_spans
 from gustline.session import ship_by_value
 
@@ -253,9 +253,10 @@ def sample_labelled(docs: DataFrame, labels: DataFrame, config: ToxicityConfig)
         F.length("text").between(1, config.sample_words * 8)
     )
     rows = short.join(known, "doc_id").withColumn("draw", F.xxhash64("doc_id", "text"))
-    chosen = [
-        r for toxic in (0, 1) for r in rows.where(F.col("toxic") == toxic).orderBy("draw").limit(config.sample_texts).collect()
-    ]
+    chosen = []
+    for toxic, total in sorted((r["toxic"], r["count"]) for r in known.groupBy("toxic").count().collect()):
+        few = thinned(rows.where(F.col("toxic") == toxic), "draw", 3 * config.sample_texts, total)
+        chosen += few.orderBy("draw").limit(config.sample_texts).collect()
     return [r["text"].encode() for r in chosen], np.array([r["toxic"] for r in chosen], int)
 
 

@@ -47,6 +47,15 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
+def smaller(batches, most_bytes: int = 1 << 22):
+    """The same rows in batches of about ``most_bytes``, which bounds the
+    memory of work on single bytes; a longer text is a batch of its own."""
+    for batch in batches:
+        rows = max(1, int(len(batch) * most_bytes / max(batch.nbytes, 1)))
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A binary Arrow column as one byte array and n + 1 row offsets (null: empty)."""
     column = column.cast(pa.large_binary()).fill_null(b"")
