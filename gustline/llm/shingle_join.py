@@ -5,7 +5,9 @@ Two shingle sets with Jaccard similarity of at least ``t`` differ in at most
 bands; within a band the hash domain of the shingles is cut into partitions
 and subsets of partitions are enumerated, so many that two similar sets must
 agree in at least one subset.  Each subset's content is one signature, and
-only sets that share a signature are compared.  Shingles of passages that
+only sets that share a signature are compared.  Within a large group of
+copies this is done through their central member: two copies that differ too
+much from it can only be similar if they differ from it in the same shingles.  Shingles of passages that
 very many texts share are left out of signatures where enough others remain;
 two sets differ no more without them.  Every comparison counts the shared
 shingles exactly, and no pair that could link is left out.
@@ -34,8 +36,8 @@ class JaccardConfig:
 
     Sets in bands up to ``small_set`` always enumerate subsets of several
     partitions; larger ones mostly have enough shingles in single partitions.
-    ``star_rounds`` bounds the rounds that compare each set with a few others
-    only; pairs they leave open are then compared one by one.
+    ``narrow_rounds`` bounds the rounds that split groups by the differences
+    from a central member; pairs they leave open are then compared one by one.
     ``broadcast_sets`` is the most candidate ids shipped to every task.
     ``sample_texts`` texts tell which shingles are common; which ones are
     sampled affects the speed, not the result.
@@ -44,7 +46,7 @@ class JaccardConfig:
     words: int = 5
     percent: int = 80
     small_set: int = 64
-    star_rounds: int = 3
+    narrow_rounds: int = 1
     broadcast_sets: int = 1_000_000
     sample_texts: int = 4000
 
@@ -208,8 +210,13 @@ def _candidate_groups(docs: DataFrame, common: np.ndarray, config: JaccardConfig
 
     Buckets with the same members are one bucket.
     """
+    return _buckets(_signature_table(docs, common, config))
+
+
+def _buckets(signs: DataFrame) -> DataFrame:
+    """(bucket, key) of the signatures (sign, key) that several sets have."""
     same = Window.partitionBy("sign")
-    rows = _signature_table(docs, common, config).select(
+    rows = signs.select(
         "key",
         F.min("key").over(same).alias("low"),
         F.max("key").over(same).alias("high"),
@@ -253,6 +260,13 @@ def _both(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
     return first.join(values.select(F.col("key").alias("b"), F.col(column).alias("y")), "b").select("a", "b", "x", "y")
 
 
+def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    x, y = (x, y) if len(x) <= len(y) else (y, x)
+    at = np.searchsorted(y, x)
+    shared = int((y[np.minimum(at, len(y) - 1)] == x).sum())
+    return 100 * shared >= percent * (len(x) + len(y) - shared)
+
+
 def _links(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) that are similar enough, counted exactly."""
 
@@ -266,17 +280,48 @@ def _links(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                x, y = (x, y) if len(x) <= len(y) else (y, x)
-                at = np.searchsorted(y, x)
-                shared = int((y[np.minimum(at, len(y) - 1)] == x).sum())
-                keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
+                keep.append(_similar(*(np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y)), percent))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     some = _both(pairs, grams, "outline").mapInArrow(possible, "a long, b long")
     return _both(some, grams, "grams").mapInArrow(certain, "a long, b long")
 
 
+def differences(own: np.ndarray, centre: np.ndarray, percent: int) -> np.ndarray:
+    """Shingles in which a set differs from a central one, as many as needed.
+
+    Let two sets be similar, but not both to the centre.  What tells them apart
+    is what only one of their differences from the centre holds, so these
+    differences must overlap; as the sets differ in at most ``k`` shingles, the
+    first ``k + 1`` of each, in one order for all, have a shingle in common.
+    Shingles that the centre lacks come first, since few copies share them.
+    """
+    new = np.setdiff1d(own, centre, assume_unique=True)
+    gone = np.setdiff1d(centre, own, assume_unique=True)
+    return np.concatenate((new, gone))[: most_different(len(own) + len(own) * 100 // percent, percent) + 1]
+
+
+def _narrowed(rows: DataFrame, central: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
+    """a, b, linked and signs: each set compared with the central one (b) of its
+    buckets, and the signatures it shares with every other possible partner."""
+
+    def run(batches):
+        for batch in batches:
+            linked, signs = [], []
+            for centre, x, y in zip(batch.column("b").to_pylist(), batch.column("x"), batch.column("y")):
+                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+                linked.append(_similar(x, y, percent))
+                signs.append(mix(differences(x, y, percent) + np.uint64(centre % 2**64)).view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_()), pa.array(signs, pa.list_(pa.int64()))],
+                ["a", "b", "linked", "signs"],
+            )
+
+    heads = rows.join(central, "key").groupBy("bucket").agg(F.max(F.struct("central", "key")).alias("head"))
+    pairs = rows.join(heads, "bucket").select(F.col("key").alias("a"), F.col("head.key").alias("b")).where("a <> b")
+    return _both(pairs.distinct(), grams, "grams").mapInArrow(run, "a long, b long, linked boolean, signs array<long>")
+
+
 def _open_groups(groups: DataFrame, roots: DataFrame | None) -> DataFrame:
     """Rows of buckets whose members are not all connected yet."""
     if roots is None:
@@ -288,49 +333,52 @@ def _open_groups(groups: DataFrame, roots: DataFrame | None) -> DataFrame:
     return rows.join(mixed.select("bucket"), "bucket", "left_semi")
 
 
+def _with_heads(rows: DataFrame, central: DataFrame) -> DataFrame:
+    """Pairs of each set with up to three heads of its buckets: the most central
+    one, often the original of many copies, and two random ones."""
+    head = lambda order: F.max(F.struct(order.alias("o"), F.col("key").alias("b")))
+    heads = rows.join(central, "key").groupBy("bucket").agg(
+        head(F.col("central")).alias("h"), head(F.xxhash64("key")).alias("g")
+    )
+    other = lambda c: F.when(F.col("key") != F.col(f"{c}.b"), F.col(c))
+    best = rows.join(heads, "bucket").groupBy(F.col("key").alias("a")).agg(
+        F.array(F.max(other("h")), F.max(other("g")), F.min(other("g"))).alias("met")
+    )
+    return best.select("a", F.explode("met.b").alias("b")).where("b is not null").distinct()
+
+
+def _open_pairs(rows: DataFrame) -> DataFrame:
+    """Every pair of members of one bucket that belong to different components."""
+    sides = rows.select("bucket", "root").distinct()
+    return (
+        rows.join(sides.withColumnRenamed("root", "other"), "bucket").where("root < other")
+        .join(rows.select("bucket", F.col("root").alias("other"), F.col("key").alias("b")), ["bucket", "other"])
+        .select(F.col("key").alias("a"), "b").distinct()
+    )
+
+
 def similar_sets(docs: DataFrame, n_docs: int, config: JaccardConfig) -> DataFrame:
     """node, root: connected sets (by set id) that are similar to another set."""
     groups = saved(_candidate_groups(docs, common_shingles(docs, n_docs, config), config), "buckets")
     grams = saved(_gram_table(docs, groups.select("key").distinct(), config), "shingles")
     sizes = groups.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
     central = saved(groups.join(sizes, "bucket").groupBy("key").agg(F.sum("n").alias("central")), "central")
-    links, roots, stars = None, None, config.star_rounds
-    while True:
+    links, roots = None, None
+    for step in range(config.narrow_rounds + 2):
         rows = saved(_open_groups(groups, roots), "open")
         if rows.isEmpty():
             break
-        last = stars <= 0
-        if last:
-            # What is left open: every pair of members of different components.
-            sides = rows.select("bucket", "root").distinct()
-            pairs = (
-                rows.join(sides.withColumnRenamed("root", "other"), "bucket").where("root < other")
-                .join(rows.select("bucket", F.col("root").alias("other"), F.col("key").alias("b")), ["bucket", "other"])
-                .select(F.col("key").alias("a"), "b").distinct()
-            )
+        if step == 0:
+            found = saved(_links(_with_heads(rows, central), grams, config.percent), "found")
+        elif step <= config.narrow_rounds:
+            compared = saved(_narrowed(rows, central, grams, config.percent), "differences")
+            found = compared.where("linked").select("a", "b")
+            groups = saved(_buckets(compared.select(F.explode("signs").alias("sign"), F.col("a").alias("key"))), "buckets")
         else:
-            # Each set meets up to three heads of its buckets that belong to
-            # other components: the most central one, often the original of
-            # many copies, and two random ones.
-            head = lambda order: F.max(F.struct(order.alias("o"), F.col("key").alias("b"), F.col("root").alias("r")))
-            heads = rows.join(central, "key").groupBy("bucket").agg(
-                head(F.col("central")).alias("h"), head(F.xxhash64("key", F.lit(stars))).alias("g")
-            )
-            met = rows.join(heads, "bucket")
-            other = lambda c: F.when(F.col("root") != F.col(f"{c}.r"), F.col(c))
-            best = met.groupBy(F.col("key").alias("a")).agg(
-                F.array(F.max(other("h")), F.max(other("g")), F.min(other("g"))).alias("met")
-            )
-            pairs = best.select("a", F.explode("met.b").alias("b")).where("b is not null").distinct()
-        found = saved(_links(pairs, grams, config.percent), "found")
+            found = saved(_links(_open_pairs(rows), grams, config.percent), "found")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             roots = saved(components(links), "roots")
-            stars -= 1
-        else:
-            stars = 0
-        if last:
-            break
     if roots is None:
         return docs.sparkSession.createDataFrame([], "node long, root long")
     return roots

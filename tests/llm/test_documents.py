@@ -134,3 +134,22 @@ def test_quality_agrees_with_held_back_labels(spark, small_dir):
     scores = quality.document_quality(spark, small_dir)
     rows = scores.join(spark.read.parquet(f"{small_dir}/labels.parquet"), "doc_id").collect()
     assert np.mean([r["keep"] == (r["quality"] == 1) for r in rows]) > 0.95
+
+
+def test_differences_from_a_centre_overlap_for_similar_sets():
+    rng = np.random.default_rng(5)
+    centre = np.sort(rng.choice(10_000, 60, replace=False)).astype(np.uint64)
+
+    def changed(own, edits):
+        kept = rng.permutation(own)[edits:]
+        return np.unique(np.concatenate((kept, rng.integers(10_000, 10_040, edits).astype(np.uint64))))
+
+    met = 0
+    for _ in range(400):
+        x = changed(centre, int(rng.integers(0, 15)))
+        y = changed(x, int(rng.integers(0, 6)))
+        near = [shingle_join._similar(a, b, 80) for a, b in ((x, y), (x, centre), (y, centre))]
+        if near[0] and not (near[1] and near[2]):
+            met += 1
+            assert np.isin(shingle_join.differences(x, centre, 80), shingle_join.differences(y, centre, 80)).any()
+    assert met > 20
