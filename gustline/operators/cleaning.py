@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.functions.numbers import is_missing
+from gustline.functions.numbers import all_finite, is_missing
 from gustline.functions.time import epoch_seconds, parse_reading_time
 
 
@@ -89,3 +89,21 @@ def upsert_latest(
     """
     stacked = batch if current is None else current.unionByName(batch.select(*current.columns))
     return latest_per_key(stacked, keys, order, stacked.columns)
+
+
+def with_reason(df: DataFrame, id_col: str, entity_col: str, time_col: str, arrival_col: str, features: Sequence[str]) -> DataFrame:
+    """Each record once, with its time ``ts`` and why it is not clean (else null).
+
+    The first that applies: ``invalid_time``; ``superseded`` by a later arrival
+    for the same entity and time; ``invalid_feature`` (null, NaN or infinite).
+    Records without a time are kept apart, so they never gather in one task.
+    """
+    rows = with_reading_time(df.distinct(), time_col)
+    same = Window.partitionBy(entity_col, "ts", F.when(F.col("ts").isNull(), F.col(id_col)))
+    arrival = F.struct(arrival_col, id_col)
+    return rows.withColumn("_last", F.max(arrival).over(same)).withColumn(
+        "reason",
+        F.when(F.col("ts").isNull(), "invalid_time")
+        .when(arrival < F.col("_last"), "superseded")
+        .when(~all_finite(features), "invalid_feature"),
+    ).drop("_last")

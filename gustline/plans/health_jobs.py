@@ -27,7 +27,7 @@ WIND = "wind_speed_3_avg"
 REACTIVE = "reactive_power_27_avg"
 # A valid reading time in DuckDB: trimmed text of the exact shape, parsed
 # strictly (try_strptime gives null for impossible dates).
-_TS_SQL = (
+READING_TIME_SQL = (
     "CASE WHEN regexp_full_match(trim(time_stamp), '\\d{4}-\\d{2}-\\d{2}[ T]\\d{2}:\\d{2}:\\d{2}') "
     "THEN try_strptime(replace(trim(time_stamp), 'T', ' '), '%Y-%m-%d %H:%M:%S') END"
 )
@@ -96,7 +96,7 @@ def curtailed_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 CURTAILED_DAYS_SQL = f"""WITH r AS (
   SELECT DISTINCT windmill_id, reading_id, ts, {WIND} AS w, {REACTIVE} AS q FROM (
-    SELECT *, {_TS_SQL} AS ts FROM turbine_readings) WHERE ts IS NOT NULL),
+    SELECT *, {READING_TIME_SQL} AS ts FROM turbine_readings) WHERE ts IS NOT NULL),
 d AS (
   SELECT windmill_id, CAST(ts AS DATE) AS day, count(*) AS high_wind_readings,
          count(*) FILTER (WHERE q < 0.2) AS low_reactive_readings

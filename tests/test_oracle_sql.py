@@ -5,6 +5,7 @@ import os
 import pytest
 
 from gustline.plans import cleaning_jobs as cj
+from gustline.plans import condition_jobs as dj
 from gustline.plans import health_jobs as hj
 from gustline.plans import profile_jobs as pj
 from helpers import duck, duck_rows, spark_rows
@@ -28,6 +29,8 @@ CASES = [
     (pj.box_outliers, pj.BOX_OUTLIERS_SQL),
     (hj.sensor_drift, hj.SENSOR_DRIFT_SQL),
     (hj.curtailed_days, hj.CURTAILED_DAYS_SQL),
+    (dj.clean_readings, dj.CLEAN_READINGS_SQL),
+    (dj.power_curve_deviation, dj.POWER_CURVE_DEVIATION_SQL),
 ]
 
 
