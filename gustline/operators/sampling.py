@@ -56,3 +56,21 @@ def sample_n(
 def positions(df: DataFrame, order: Sequence, out: str = "position") -> DataFrame:
     """Number a small result 1.. in the given order (single-partition window)."""
     return df.withColumn(out, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def time_at_share(df: DataFrame, by: str, ts: str, part: int, whole: int) -> DataFrame:
+    """Per group, ``cut_time``: the time at position ``part * n // whole`` of its
+    n rows in time order.  The day that holds it is found from daily counts, so
+    only one day of a group is ever sorted in one task."""
+    days = df.groupBy(by, F.to_date(ts).alias("_day")).agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(by)
+    days = days.select(
+        by,
+        "_day",
+        "_n",
+        (F.sum("_n").over(group.orderBy("_day")) - F.col("_n")).alias("_before"),
+        F.floor(F.sum("_n").over(group) * part / whole).alias("_at"),
+    ).where("_before <= _at and _at < _before + _n")
+    inside = df.select(by, ts, F.to_date(ts).alias("_day")).join(days, [by, "_day"])
+    place = F.row_number().over(Window.partitionBy(by).orderBy(ts)) - 1 + F.col("_before")
+    return inside.withColumn("_place", place).where("_place = _at").select(by, F.col(ts).alias("cut_time"))

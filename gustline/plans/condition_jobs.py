@@ -7,6 +7,8 @@ Each function takes ``(spark, tables_dir)`` and returns a DataFrame:
   usually gives at that wind speed.
 * ``gearbox_overheating``: records with a gearbox far hotter than wind, power
   and outside temperature explain.
+* ``backtest_detection``: how many later readings the models of the earlier
+  ones flag, to see whether detection holds on unseen data.
 """
 
 from __future__ import annotations
@@ -15,8 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.config import DetectionConfig
+from gustline.functions.time import parse_reading_time
 from gustline.operators.cleaning import with_reason
 from gustline.operators.expected import above_expected, below_curve
+from gustline.operators.features import model_rows
+from gustline.operators.sampling import time_at_share
+from gustline.plans.detection import fit_per_entity
 from gustline.plans.health_jobs import READING_TIME_SQL
 from gustline.session import fresh_path
 from gustline.sources.tables import read_readings
@@ -72,3 +78,19 @@ def gearbox_overheating(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select(
         c.id_col, c.entity_col, c.time_col, GEARBOX, F.col("expected").alias("expected_temperature"), "excess", "score"
     )
+
+
+def backtest_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit each turbine on the first 70% of its readings and flag all of them."""
+    c = CONFIG
+    readings = read_readings(spark, tables_dir).withColumn("ts", parse_reading_time(c.time_col)).where("ts is not null")
+    rows = model_rows(readings, c.features, keep=[c.id_col, c.entity_col, "ts"])
+    rows = rows.join(time_at_share(rows, c.entity_col, "ts", 7, 10), c.entity_col).persist()
+    old = F.col("ts") < F.col("cut_time")
+    count = lambda cond, name: F.count_if(cond).alias(name)
+    sizes = rows.groupBy(c.entity_col, "cut_time").agg(count(old, "history_rows"), count(~old, "new_rows"))
+    models = fit_per_entity(rows.where(old), c)
+    scored = models.kmeans.assign(models.scaler.transform(rows, c.broadcast_rows))
+    far = F.col("distance_from_centroid") > c.threshold
+    flagged = scored.groupBy(c.entity_col).agg(count(far & old, "history_anomalies"), count(far & ~old, "new_anomalies"))
+    return sizes.join(flagged, c.entity_col, "left")

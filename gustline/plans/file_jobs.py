@@ -15,7 +15,7 @@ from gustline.session import dataset_key, fresh_path, saved_path, work_path
 from gustline.sources import csv_tables
 from gustline.sources.saved import load_or_compute, new_attempt
 from gustline.sources import sensor_files as raw
-from gustline.sources.tables import read_farms, read_readings, read_sensor_files
+from gustline.sources.tables import read_farms, read_file_folder, read_readings, read_sensor_files
 
 DEFAULT_FARM = "Wind Farm A"
 RAW_TABLES = ("sensor_files", "farms")
@@ -87,6 +87,17 @@ def ingest_all_farms(spark: SparkSession, tables_dir: str, refresh: bool = False
     return rows
 
 
+def ingest_folders(spark: SparkSession, root: str, farms: DataFrame) -> DataFrame:
+    """The CSV exports in the farm folders below ``root``, combined and saved,
+    with the list of rejected files beside them.  Fails when no file matches."""
+    path = fresh_path(spark, "ingest_folders")
+    result = ingest(read_file_folder(spark, root), farms)
+    csv_tables.write_csv(result.report.where("rejected"), path + "/rejected_files", single_file=True)
+    csv_tables.write_csv(result.rows, path + "/combined")
+    result.release()
+    return csv_tables.read_text_table(spark, path + "/combined", TEXT_COLS)
+
+
 def load_or_compute_farm(spark: SparkSession, tables_dir: str, refresh: bool = False) -> DataFrame:
     """A farm's combined table: the saved copy when complete, whatever has
     become of its inputs, else (or with ``refresh``) built now."""

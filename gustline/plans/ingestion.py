@@ -31,6 +31,12 @@ class Ingested:
     rows: DataFrame
     report: DataFrame
     columns: list[str]
+    parsed: DataFrame
+
+    def release(self) -> None:
+        """Drop the cached files once all results are written, so that a later
+        ingest of the same folder sees the files it then holds."""
+        self.parsed.unpersist()
 
 
 def parsed_files(files: DataFrame, farms: DataFrame, farm_names: Sequence[str] | None = None) -> DataFrame:
@@ -51,6 +57,7 @@ def ingest(
     """
     parsed = parsed_files(files, farms, farm_names).persist()
     if parsed.isEmpty():
+        parsed.unpersist()
         names = "all farms" if farm_names is None else ", ".join(farm_names)
         raise NoInputFiles(f"no raw file matches the settings of {names}")
     names = header_columns(parsed)
@@ -59,4 +66,4 @@ def ingest(
     typed = coerce_numeric(text, ["farm", "windmill_id", time_col])
     rows = typed.select("farm", "windmill_id", time_col, *sensors)
     report = parsed.select("farm", "file_path", "rejected", "data_rows")
-    return Ingested(rows=rows, report=report, columns=["farm", "windmill_id", time_col, *sensors])
+    return Ingested(rows=rows, report=report, columns=["farm", "windmill_id", time_col, *sensors], parsed=parsed)

@@ -21,14 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 ATTEMPT_PREFIX = "attempt-"
 
 
-def _fs_path(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
@@ -39,7 +39,7 @@ def has_success_mark(spark: SparkSession, path: str) -> bool:
 
 def latest_complete(spark: SparkSession, path: str) -> str | None:
     """The newest complete attempt below ``path``, or None."""
-    p, fs = _fs_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     if not fs.exists(p):
         return None
     names = sorted(
@@ -60,7 +60,7 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 def complete_parts(spark: SparkSession, path: str) -> list[str]:
     """For each subfolder of ``path`` (one per part, such as a micro-batch),
     its newest complete attempt; parts without one are left out."""
-    p, fs = _fs_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     if not fs.exists(p):
         return []
     parts = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustline.sources.saved import hadoop_path
+
 READINGS = "turbine_readings"
 SENSOR_FILES = "sensor_files"
 FARMS = "farms"
@@ -35,15 +37,16 @@ def read_farms(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_file_folder(spark: SparkSession, root: str) -> DataFrame:
-    """The files below ``root`` (``<farm folder>/<name>``) as a files table.
+    """All files below ``root`` as a files table, with paths relative to it.
 
     Gives the same columns as the stored table of raw exports, so a folder
-    of CSV files can be ingested as it is.  Files directly inside the farm
-    folders are listed; deeper ones are not.
+    of CSV files can be ingested as it is.
     """
-    files = spark.read.format("binaryFile").load(f"{root.rstrip('/')}/*/*")
+    folder, fs = hadoop_path(spark, root.rstrip("/"))
+    start = len(fs.makeQualified(folder).toString()) + 2
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     return files.select(
-        F.regexp_extract("path", r"([^/]*/[^/]*)$", 1).alias("file_path"),
+        F.expr(f"substring(path, {start})").alias("file_path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
         F.col("content").cast("string").alias("content"),

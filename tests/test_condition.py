@@ -8,6 +8,8 @@ import pytest
 
 from gustline.operators.expected import with_expected
 from gustline.plans import condition_jobs as dj
+from gustline.plans.file_jobs import ingest_folders
+from gustline.plans.ingestion import NoInputFiles
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -35,3 +37,31 @@ def test_expected_value_with_constant_and_collinear_inputs(spark):
     got = with_expected(df, "g", ["a", "b", "c"], "y").collect()
     assert len(got) == 21
     assert [r["expected"] for r in got] == pytest.approx([r["y"] for r in got])
+
+
+def test_backtest_cuts_each_turbine_at_seven_tenths(spark, small_dir):
+    got = {r["windmill_id"]: r for r in dj.backtest_detection(spark, small_dir).collect()}
+    finite = " AND ".join(f"isfinite({f})" for f in dj.CONFIG.features)
+    times = duckdb.sql(
+        f"SELECT windmill_id, list(ts ORDER BY ts) FROM (SELECT *, {dj.READING_TIME_SQL} AS ts "
+        f"FROM read_parquet('{small_dir}/turbine_readings.parquet')) WHERE ts IS NOT NULL AND {finite} GROUP BY 1"
+    ).fetchall()
+    assert len(got) == len(times)
+    for turbine, ts in times:
+        r, cut = got[turbine], ts[7 * len(ts) // 10]
+        old = sum(t < cut for t in ts)
+        assert (r["cut_time"], r["history_rows"], r["new_rows"]) == (cut, old, len(ts) - old)
+        assert (r["history_anomalies"] is None) == (old == 0)
+
+
+def test_folder_ingest_reads_files_in_nested_farm_folders(spark, tmp_path):
+    # Made-up exports: one good file, one in a subfolder and one with another name.
+    folder = tmp_path / "north" / "data sets"
+    (folder / "sub").mkdir(parents=True)
+    farms = spark.createDataFrame([("N", "north/data sets", "comma_", ".csv")], "farm_name string, folder string, file_prefix string, file_suffix string")
+    with pytest.raises(NoInputFiles):
+        ingest_folders(spark, str(tmp_path), farms)
+    for name in ("comma_1.csv", "sub/comma_2.csv", "Comma_3.csv"):
+        (folder / name).write_text("time_stamp,sensor_0_avg\n2022-01-01 00:00:00,1.5\n")
+    rows = ingest_folders(spark, str(tmp_path), farms).collect()
+    assert [tuple(r) for r in rows] == [("N", "comma_1", "2022-01-01 00:00:00", 1.5)]
