@@ -3,11 +3,12 @@
 Unit vectors are dealt to the cells of coarse centroids; what is left of a
 vector after its centroid is coded in a few subspaces, one code each.  Every
 vector is looked up in its own cell and in all cells whose border is near
-enough for a close vector to lie behind it.  Table lookups on the codes rule
-out far vectors without error (each code's own rounding error is known), and
-the cosine of the rest is computed in double precision.  Cells of any size
-are worked on in pairs of blocks, which return counts and a spanning set of
-links instead of all pairs.
+enough for a close vector to lie behind it, so no link is missed.  Table
+lookups on the codes rule out far vectors without error (each code's own
+rounding error is known), and the cosine of the rest is computed in double
+precision.  Cells of any size are stored once, in blocks, and compared in
+pairs of blocks, which return counts and a spanning set of links instead of
+all pairs.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gustline.llm.links import components
 from gustline.llm.store import saved, table
@@ -29,22 +31,21 @@ from gustline.session import ship_by_value
 class VectorConfig:
     """``sample_rows`` vectors fit the index; all are indexed and looked up.
 
-    ``reach``: how far behind a cell's border a close vector is looked for,
-    in standard deviations of a randomly directed difference of the largest
-    allowed length.  ``task_pairs`` pairs of blocks of ``block_rows`` vectors
-    are about what a task compares, which bounds its memory.
+    ``task_pairs`` pairs of blocks are about what a task compares, which
+    bounds its memory; a block has up to about ``block_rows`` vectors and
+    ``block_values`` numbers.  No setting but ``cosine`` changes the links.
     """
 
     cosine: float = 0.95
     sample_rows: int = 20_000
-    cell_rows: int = 400
+    cell_rows: int = 4096
     most_cells: int = 1024
     subspaces: int = 8
     codes: int = 64
     rounds: int = 8
-    reach: float = 3.0
-    block_rows: int = 1024
-    task_pairs: int = 32
+    block_rows: int = 4096
+    block_values: int = 1 << 18
+    task_pairs: int = 8
     seed: int = 5
 
 
@@ -92,15 +93,14 @@ class VectorIndex:
         back = np.concatenate([b[codes[:, i]] for i, b in enumerate(self.books)], 1)
         return cell, codes.astype(np.uint8), np.linalg.norm(rest - back, axis=1)
 
-    def probes(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(row, cell) pairs to search: cells whose border is within reach."""
-        own, away = nearest(units, self.cells)
-        apart = np.sqrt(np.maximum(nearest(self.cells, self.cells)[1], 1e-12))
-        border = (away - away[np.arange(len(units)), own][:, None]) / (2 * apart[own])
-        reach = self.radius * min(1.0, self.config.reach / np.sqrt(units.shape[1]))
-        near = border <= reach
-        near[np.arange(len(units)), own] = True
-        return np.nonzero(near)
+    def probes(self, units: np.ndarray, cell: int) -> np.ndarray:
+        """Which cells (columns) each unit vector of ``cell`` is looked up in:
+        all whose border is no farther away than a linked vector can be."""
+        away = nearest(units, self.cells)[1]
+        apart = np.sqrt(np.maximum(((self.cells - self.cells[cell]) ** 2).sum(1), 1e-12))
+        near = (away - away[:, [cell]]) / (2 * apart) <= self.radius + 1e-6
+        near[:, cell] = True
+        return near
 
     def table_distances(self, cell: int, queries: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """Distances of queries to coded vectors of one cell, by table lookup."""
@@ -129,6 +129,11 @@ def spanning_links(linked: np.ndarray) -> list[tuple[int, int]]:
     return found
 
 
+def _linked_weights(linked: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``linked @ weights``, a few rows at a time to keep the copies small."""
+    return np.concatenate([linked[i : i + 256] @ weights for i in range(0, len(linked), 256)])
+
+
 def _matrix(column, width: int, kind=np.float64) -> np.ndarray:
     return np.frombuffer(column, kind).reshape(-1, width)
 
@@ -143,6 +148,7 @@ def link_counts(vectors: DataFrame, config: VectorConfig = VectorConfig()) -> Da
     """
     spark = vectors.sparkSession
     value = F.col("embedding").cast("array<double>")
+    kind = np.float32 if vectors.schema["embedding"].dataType.elementType == T.FloatType() else np.float64
     usable = (
         F.col("embedding").isNotNull()
         & ~F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
@@ -161,7 +167,7 @@ def link_counts(vectors: DataFrame, config: VectorConfig = VectorConfig()) -> Da
         width = int(widths[counts.argmax()])
         points = np.array([r["v"] for r in sample if len(r["v"]) == width])
         index = VectorIndex.fit(_units(points), nodes.count(), config)
-        found = saved(_search(nodes.where(F.size("v") == width), index, width), "matches")
+        found = saved(_search(nodes.where(F.size("v") == width), index, width, kind), "matches")
         roots = components(found.where("b is not null").select("a", "b"))
         sums = found.where("b is null").groupBy(F.col("a").alias("key")).agg(F.sum("n").alias("n"))
     else:
@@ -184,13 +190,15 @@ def link_counts(vectors: DataFrame, config: VectorConfig = VectorConfig()) -> Da
 
 
 def _units(points: np.ndarray) -> np.ndarray:
+    points = points.astype(np.float64)
     points = points / np.abs(points).max(axis=1, keepdims=True)  # keeps squares finite
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
-def _search(nodes: DataFrame, index: VectorIndex, width: int) -> DataFrame:
+def _search(nodes: DataFrame, index: VectorIndex, width: int, kind: type) -> DataFrame:
     """Rows (a, null, n): linked weight of node a found in one pair of
-    blocks; rows (a, b, null): links that connect all that is linked."""
+    blocks; rows (a, b, null): links that connect all that is linked.
+    ``kind`` is the number type that holds the vectors' values exactly."""
     config = index.config
     shipped = nodes.sparkSession.sparkContext.broadcast((index.cells, index.books))
 
@@ -199,79 +207,89 @@ def _search(nodes: DataFrame, index: VectorIndex, width: int) -> DataFrame:
         for batch in batches:
             if not len(batch):
                 continue
-            units = _units(batch.column("v").flatten().to_numpy(zero_copy_only=False).reshape(-1, width))
-            cell, codes, error = own.encode(units)
-            row, near = own.probes(units)
-            row, near = np.concatenate((np.arange(len(units)), row)), np.concatenate((cell, near))
-            is_query = np.arange(len(row)) >= len(units)
+            values = batch.column("v").flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            cell, codes, error = own.encode(_units(values))
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(near.astype(np.int32)), pa.array(is_query),
-                    *(batch.column(c).take(pa.array(row)) for c in ("key", "weight")),
-                    pa.array([u.tobytes() for u in units], pa.binary()).take(pa.array(row)),
-                    pa.array([c.tobytes() for c in codes], pa.binary()).take(pa.array(row)),
-                    pa.array(error[row]),
+                    pa.array(cell.astype(np.int32)), batch.column("key"), batch.column("weight"),
+                    pa.array([v.tobytes() for v in values.astype(kind)], pa.binary()),
+                    pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(error),
                 ],
-                ["cell", "query", "key", "weight", "unit", "codes", "error"],
+                ["cell", "key", "weight", "vector", "codes", "error"],
             )
 
     placed = saved(
-        nodes.select("key", "weight", "v").mapInArrow(
-            place, "cell int, query boolean, key long, weight long, unit binary, codes binary, error double"
-        ),
+        nodes.select("key", "weight", "v").mapInArrow(place, "cell int, key long, weight long, vector binary, codes binary, error double"),
         "cells",
     )
-    # Blocks of about block_rows rows, however large a cell is.
-    sizes = placed.groupBy("cell", "query").agg(F.ceil(F.count(F.lit(1)) / config.block_rows).alias("blocks"))
-    rows = placed.join(sizes, ["cell", "query"]).withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
+    # Blocks of a bounded size, however large a cell is.
+    block_rows = max(1, min(config.block_rows, config.block_values // width))
+    sizes = placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias("blocks"))
+    rows = placed.join(sizes, "cell").withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
 
     def pack(batch: pa.Table) -> pa.Table:
+        own = VectorIndex(*shipped.value, config)
         join = lambda c: b"".join(batch.column(c).to_pylist())
         number = lambda c, kind: batch.column(c).to_numpy().astype(kind).tobytes()
-        values = [batch.column("cell")[0], batch.column("query")[0], number("key", np.int64), number("weight", np.int64), join("unit"), join("codes"), number("error", np.float64)]
-        names = ["cell", "query", "keys", "weights", "units", "codes", "errors"]
-        kinds = [pa.int32(), pa.bool_()] + [pa.binary()] * 5
-        return pa.table([pa.array([v.as_py() if isinstance(v, pa.Scalar) else v], k) for v, k in zip(values, kinds)], names=names)
+        cell, vectors = batch.column("cell")[0].as_py(), join("vector")
+        near = np.flatnonzero(own.probes(_units(_matrix(vectors, width, kind)), cell).any(0))
+        values = {
+            "cell": cell, "block": batch.column("block")[0].as_py(), "near": near[near >= cell].tolist(), "keys": number("key", np.int64),
+            "weights": number("weight", np.int64), "vectors": vectors, "codes": join("codes"), "errors": number("error", np.float64),
+        }
+        kinds = [pa.int32(), pa.int64(), pa.list_(pa.int32())] + [pa.binary()] * 5
+        return pa.table([pa.array([v], k) for v, k in zip(values.values(), kinds)], names=list(values))
 
     blocks = saved(
-        rows.groupBy("cell", "query", "block").applyInArrow(
-            pack, "cell int, query boolean, keys binary, weights binary, units binary, codes binary, errors binary"
+        rows.groupBy("cell", "block").applyInArrow(
+            pack, "cell int, block long, near array<int>, keys binary, weights binary, vectors binary, codes binary, errors binary"
         ),
         "blocks",
     )
-    asked = blocks.where("query").select("cell", F.col("keys").alias("asked"), F.col("units").alias("points"))
-    pairs = asked.join(blocks.where("not query").drop("query"), "cell")
+    # Every two blocks meet once: the one of the lower cell is looked up in the other.
+    asking = blocks.select(F.col("cell").alias("from_cell"), F.col("block").alias("from_block"), F.explode("near").alias("cell"))
+    meetings = saved(asking.join(blocks.select("cell", "block"), "cell").where("from_cell < cell or from_block <= block"), "meetings")
+    parts = 1 + meetings.count() // config.task_pairs
+    both = ["from_cell", "from_block", "cell", "block"]
+    asked = blocks.select(
+        F.col("cell").alias("from_cell"), F.col("block").alias("from_block"),
+        F.col("keys").alias("asked"), F.col("weights").alias("asked_weights"), F.col("vectors").alias("points"),
+    )
+    asked = meetings.join(asked, ["from_cell", "from_block"]).repartition(parts, *both)
+    pairs = asked.join(meetings.join(blocks.drop("near"), ["cell", "block"]).repartition(parts, *both), both)
 
     def match(batches):
         own = VectorIndex(*shipped.value, config)
         for batch in batches:
-            for r in batch.to_pylist():
+            for i in range(len(batch)):
+                r = batch.slice(i, 1).to_pylist()[0]
                 asked, keys = np.frombuffer(r["asked"], np.int64), np.frombuffer(r["keys"], np.int64)
-                points, units = _matrix(r["points"], width), _matrix(r["units"], width)
-                weights, errors = np.frombuffer(r["weights"], np.int64), np.frombuffer(r["errors"])
-                codes = _matrix(r["codes"], len(own.parts), np.uint8)
+                points, units = _units(_matrix(r["points"], width, kind)), _units(_matrix(r["vectors"], width, kind))
+                asked_weights, weights = np.frombuffer(r["asked_weights"], np.int64), np.frombuffer(r["weights"], np.int64)
+                errors, codes = np.frombuffer(r["errors"]), _matrix(r["codes"], len(own.parts), np.uint8)
                 linked = np.zeros((len(asked), len(keys)), bool)
-                for a in range(0, len(asked), 256):
-                    some = points[a : a + 256]
-                    maybe = own.table_distances(r["cell"], some, codes) <= own.radius + errors + 1e-4
+                looked_up = np.flatnonzero(own.probes(points, r["from_cell"])[:, r["cell"]])
+                for a in range(0, len(looked_up), 256):
+                    some = looked_up[a : a + 256]
+                    maybe = own.table_distances(r["cell"], points[some], codes) <= own.radius + errors + 1e-4
                     row, column = np.flatnonzero(maybe.any(1)), np.flatnonzero(maybe.any(0))
                     if len(row):
-                        exact = some[row] @ units[column].T >= own.config.cosine
-                        linked[a + row[:, None], column] = exact
-                linked &= asked[:, None] != keys
-                n = linked @ weights
-                some = np.flatnonzero(n)
+                        linked[some[row][:, None], column] = points[some[row]] @ units[column].T >= own.config.cosine
+                same = (r["from_cell"], r["from_block"]) == (r["cell"], r["block"])
+                if same:
+                    np.fill_diagonal(linked, False)
+                counts = [(asked, _linked_weights(linked, weights))]
+                if not same:
+                    counts.append((keys, _linked_weights(linked.T, asked_weights)))
                 links = spanning_links(linked)
-                left = np.concatenate((asked[some], asked[[i for i, _ in links]]))
-                right = pa.array([None] * len(some) + keys[[j for _, j in links]].tolist(), pa.int64())
-                count = pa.array(n[some].tolist() + [None] * len(links), pa.int64())
-                yield pa.RecordBatch.from_arrays([pa.array(left.astype(np.int64)), right, count], ["a", "b", "n"])
-
-    # Each row is a pair of blocks: deal them out evenly, whatever their cell.
-    per_cell = blocks.groupBy("cell").agg(F.count(F.when(F.col("query"), 1)).alias("q"), F.count(F.when(~F.col("query"), 1)).alias("m"))
-    n = per_cell.agg(F.sum(F.col("q") * F.col("m"))).first()[0] or 0
-    dealt = pairs.repartition(1 + n // config.task_pairs, F.xxhash64("asked", "keys"))
-    return dealt.mapInArrow(match, "a long, b long, n long")
+                left = np.concatenate([k[n > 0] for k, n in counts] + [asked[[i for i, _ in links]]] * bool(links))
+                count = np.concatenate([n[n > 0] for _, n in counts]).tolist()
+                right = pa.array([None] * len(count) + [int(keys[j]) for _, j in links], pa.int64())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(left.astype(np.int64)), right, pa.array(count + [None] * len(links), pa.int64())], ["a", "b", "n"]
+                )
+
+    return pairs.mapInArrow(match, "a long, b long, n long")
 
 
 def near_copy_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

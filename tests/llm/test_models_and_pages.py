@@ -46,7 +46,7 @@ def test_vector_links_match_brute_force(spark):
         root[root == max(root[a], root[b])] = min(root[a], root[b])
     odd = [(900, None), (901, []), (902, [0.0] * 16), (903, [float("nan")] * 16), (904, [1.0, None] * 8), (905, [1.0, 2.0])]
     table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)] + odd, "vec_id long, embedding array<double>")
-    config = vector_dedup.VectorConfig(cell_rows=30, block_rows=20, reach=100)
+    config = vector_dedup.VectorConfig(cell_rows=30, block_rows=20)
     got = {r["vec_id"]: r for r in vector_dedup.link_counts(table, config).collect()}
     assert len(got) == len(rows) + len(odd)
     assert [got[i]["n_links"] for i in range(len(rows))] == (linked.sum(1) - 1).tolist()
@@ -54,6 +54,21 @@ def test_vector_links_match_brute_force(spark):
     assert all(got[i]["n_links"] == 0 and got[i]["kept"] for i, _ in odd)
 
 
+def test_links_across_cell_borders_are_found_by_default(spark):
+    random = np.random.default_rng(4)
+    base = random.normal(size=(10_000, 32))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    # Each vector gets one partner just above the threshold, in any direction.
+    side = random.normal(size=base.shape)
+    side -= (side * base).sum(1)[:, None] * base
+    side /= np.linalg.norm(side, axis=1, keepdims=True)
+    rows = np.concatenate((base, 0.951 * base + np.sqrt(1 - 0.951**2) * side))
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(len(rows)), "embedding": list(rows)}))
+    got = sorted(vector_dedup.link_counts(table).collect())
+    assert {r["n_links"] for r in got} == {1}
+    assert [r["component_id"] for r in got] == list(range(len(base))) * 2
+
+
 def test_archives_round_trip_and_merge_in_order(spark):
     html = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 100
     pages = [(1, "http://b.org/x", html), (2, "http://A.org/", html), (7, "http://a.org/", html), (3, None, None), (4, "no url", "short"), (5, "x", "short"), (None, "http://c.org/\r\n", "z"), (7, "http://a.org/", html)]
