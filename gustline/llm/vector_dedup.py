@@ -142,9 +142,9 @@ def link_counts(vectors: DataFrame, config: VectorConfig = VectorConfig()) -> Da
     """vec_id, n_links, component_id and kept for every row of ``vectors``.
 
     ``vectors`` has ``vec_id`` and an array column ``embedding``; others are
-    ignored.  Null, empty, zero and non-finite vectors, and vectors of another
-    length than most of the sample, link with nothing.  Equal vectors count
-    as links of each other; rows that repeat a vec_id are separate vectors.
+    ignored.  Null, empty, zero and non-finite vectors link with nothing, and
+    others only with vectors of their own length.  Equal vectors count as
+    links of each other; rows that repeat a vec_id are separate vectors.
     """
     spark = vectors.sparkSession
     value = F.col("embedding").cast("array<double>")
@@ -160,19 +160,16 @@ def link_counts(vectors: DataFrame, config: VectorConfig = VectorConfig()) -> Da
     nodes = saved(
         base.where("key is not null").groupBy("key").agg(F.first("v").alias("v"), F.count(F.lit(1)).alias("weight")), "vectors"
     )
-    sample = nodes.orderBy("key").limit(config.sample_rows).select("v").collect()
     names = saved(base.select("vec_id", "key"), "vector_ids")
-    if sample:
-        widths, counts = np.unique([len(r["v"]) for r in sample], return_counts=True)
-        width = int(widths[counts.argmax()])
-        points = np.array([r["v"] for r in sample if len(r["v"]) == width])
-        index = VectorIndex.fit(_units(points), nodes.count(), config)
-        found = saved(_search(nodes.where(F.size("v") == width), index, width, kind), "matches")
-        roots = components(found.where("b is not null").select("a", "b"))
-        sums = found.where("b is null").groupBy(F.col("a").alias("key")).agg(F.sum("n").alias("n"))
-    else:
-        roots = spark.createDataFrame([], "node long, root long")
-        sums = spark.createDataFrame([], "key long, n long")
+    # Vectors of different lengths never link: each length has its own index.
+    found = spark.createDataFrame([], "a long, b long, n long")
+    for width, count in nodes.groupBy(F.size("v")).count().where("count > 1").collect():
+        alike = nodes.where(F.size("v") == width)
+        sample = alike.orderBy("key").limit(config.sample_rows).select("v").collect()
+        index = VectorIndex.fit(_units(np.array([r["v"] for r in sample])), count, config)
+        found = found.union(saved(_search(alike, index, width, kind), "matches"))
+    roots = components(found.where("b is not null").select("a", "b"))
+    sums = found.where("b is null").groupBy(F.col("a").alias("key")).agg(F.sum("n").alias("n"))
     rows = (
         names.join(nodes.select("key", "weight"), "key", "left").join(sums, "key", "left")
         .join(roots.withColumnRenamed("node", "key"), "key", "left")

@@ -69,6 +69,13 @@ def test_links_across_cell_borders_are_found_by_default(spark):
     assert [r["component_id"] for r in got] == list(range(len(base))) * 2
 
 
+def test_vectors_of_every_length_link_with_their_own(spark):
+    rows = [[1.0, 0.0, 0.0]] * 2 + [[0.0, 1.0, 0.0], [0.0, 1.0, 0.1], [1.0, 0.0], [1.0, 0.1], [0.0, 1.0], [2.0], [3.0], [-1.0], [1.0] * 5]
+    got = sorted(vector_dedup.link_counts(spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")).collect())
+    assert [r["n_links"] for r in got] == [1, 1, 1, 1, 1, 1, 0, 1, 1, 0, 0]
+    assert [r["component_id"] for r in got] == [0, 0, 2, 2, 4, 4, 6, 7, 7, 9, 10]
+
+
 def test_archives_round_trip_and_merge_in_order(spark):
     html = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 100
     pages = [(1, "http://b.org/x", html), (2, "http://A.org/", html), (7, "http://a.org/", html), (3, None, None), (4, "no url", "short"), (5, "x", "short"), (None, "http://c.org/\r\n", "z"), (7, "http://a.org/", html)]
