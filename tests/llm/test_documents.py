@@ -130,6 +130,31 @@ def test_licences_are_stated_or_inherited(spark):
     }
 
 
+def test_standard_headers_tags_and_full_texts_are_found(spark, prose):
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is"""
+    gpl = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version."""
+    bsd = """Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission."""
+    files = [
+        ("a/LICENSE", f"Copyright (c) 2020 A. Body\n\n{mit}"), ("a/x.py", "x = 1"), ("b.py", f"{gpl}\n{prose(50, 1)}"), ("c.py", gpl.replace("version 3", "version 2")),
+        ("d.c", "// SPDX-License-Identifier: MIT\nint x;"), ("e.c", "/* SPDX-License-Identifier: GPL-2.0-or-later */"), ("f", f"{prose(90, 2)}\n{bsd}"),
+        ("g/COPYING", "        GNU GENERAL PUBLIC LICENSE\n          Version 3, 29 June 2007\n"), ("h", "MIT License\n\nCopyright (c) 2020"),
+        ("i", f"{prose(30, 3)}. Released under the MIT License. {prose(30, 4)}"), ("j", "SPDX-License-Identifier: ISC"), ("k", "A free copy of the software, version 3."),
+    ] + [(f"z/{i}", prose(60, 10 + i) + " the software is of a version to use or copy") for i in range(40)]
+    got = {r["path"]: r["licence"] for r in licenses.with_licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert {k: v for k, v in got.items() if v} == {
+        "a/LICENSE": "MIT", "a/x.py": "MIT", "b.py": "GPL-3.0", "c.py": "GPL-2.0", "d.c": "MIT", "e.c": "GPL-2.0", "f": "BSD-3-Clause", "g/COPYING": "GPL-3.0", "h": "MIT", "i": "MIT",
+    }
+
+
 def test_quality_agrees_with_held_back_labels(spark, small_dir):
     scores = quality.document_quality(spark, small_dir)
     rows = scores.join(spark.read.parquet(f"{small_dir}/labels.parquet"), "doc_id").collect()
