@@ -23,7 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gustline.llm.encoders import worker_encoder
 from gustline.llm.store import table
+from gustline.llm.words import smaller, text_bytes
 from gustline.session import fresh_path, local_table, ship_by_value
 
 BLOCK = 128
@@ -94,57 +96,6 @@ def unpack_ids(data: bytes, start: int = 0, stop: int | None = None) -> np.ndarr
     return values.ravel()[start - first * BLOCK : stop - first * BLOCK]
 
 
-class WordEncoder(dict):
-    """Token ids of whole texts for a tokenizer that never joins words.
-
-    Each distinct word between spaces or line breaks is tokenized once and
-    then looked up; ``most_words`` bounds the memory of the lookup.
-    """
-
-    def __init__(self, tokenizer_json: str, most_words: int = 2_000_000):
-        from tokenizers import Tokenizer
-
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.most_words = Tokenizer.from_str(tokenizer_json), most_words
-        self.new: list[str] = []
-        self.ids, self.size = [], np.empty(0, np.int64)
-
-    def __missing__(self, word: str) -> int:
-        self[word] = place = len(self)
-        self.new.append(word)
-        return place
-
-    def _tokenize_new(self) -> None:
-        # A full stop or comma after a letter or digit is always a token run of its own.
-        stems = [w[:-1] if len(w) > 1 and w[-1] in ".," and w[-2].isalnum() else w for w in self.new]
-        distinct = list(dict.fromkeys([*stems, ".", ","]))
-        found = dict(zip(distinct, (e.ids for e in self.tokenizer.encode_batch_fast(distinct, add_special_tokens=False))))
-        self.ids += [found[s] if s is w else found[s] + found[w[-1]] for s, w in zip(stems, self.new)]
-        self.new = []
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self) > self.most_words:
-            self.clear()
-            self.ids = []
-        places = []
-        for text in texts:
-            words = (text.lower() if text.isascii() else text).replace("\n", " ").split(" ")
-            places.append(np.fromiter(map(self.__getitem__, words), np.int64, len(words)))
-        self._tokenize_new()
-        used, where = np.unique(np.concatenate(places), return_inverse=True) if places else (np.empty(0, int),) * 2
-        lists = [self.ids[i] for i in used.tolist()]
-        flat = np.fromiter((x for own in lists for x in own), np.uint32)
-        size = np.fromiter(map(len, lists), np.int64, len(lists))
-        first = np.cumsum(size) - size
-        out, at = [], 0
-        for own in places:
-            rows = where[at : at + len(own)]
-            at += len(own)
-            n = size[rows]
-            out.append(flat[np.repeat(first[rows] - (np.cumsum(n) - n), n) + np.arange(n.sum())])
-        return out
-
-
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, config: TokenFileConfig = TokenFileConfig()) -> None:
     """Tokenize the whole text of every row and write it below ``path``.
 
@@ -156,7 +107,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, config: T
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches):
-        encoder, shard, before = WordEncoder(tokenizer.value), TaskContext.get().partitionId(), 0
+        encoder, shard, before = worker_encoder(tokenizer.value), TaskContext.get().partitionId(), 0
         ids, rows, size, number = [], [], 0, 0
 
         def segment():
@@ -170,22 +121,20 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, config: T
             before, number, ids, rows, size = before + size, number + 1, [], [], 0
             return batch
 
-        for batch in batches:
-            id_arrow = batch.column("doc_id").type
-            for start in range(0, len(batch), 256):  # some texts at a time bound the memory
-                part = batch.slice(start, 256)
-                texts = [t or "" for t in part.column("text").to_pylist()]
-                for doc_id, found in zip(part.column("doc_id").to_pylist(), encoder.encode(texts)):
-                    ids.append(doc_id)
-                    rows.append(np.append(found, np.uint32(config.end_id)))
-                    size += len(rows[-1])
-                    if size >= config.segment_tokens:
-                        yield segment()
+        for part in smaller(batches):
+            id_arrow = part.column("doc_id").type
+            found, at = encoder.encode(*text_bytes(part.column("text")))
+            for doc_id, a, b in zip(part.column("doc_id").to_pylist(), at[:-1].tolist(), at[1:].tolist()):
+                ids.append(doc_id)
+                rows.append(np.append(found[a:b], np.uint32(config.end_id)))
+                size += len(rows[-1])
+                if size >= config.segment_tokens:
+                    yield segment()
         if rows:
             yield segment()
 
     ordered = (
-        docs.select("doc_id", F.col("text").cast("string").alias("text"), F.xxhash64("text").alias("h"))
+        docs.select("doc_id", F.col("text").cast("string").cast("binary").alias("text"), F.xxhash64("text").alias("h"))
         .repartitionByRange("doc_id", "h").sortWithinPartitions("doc_id", "h")
     )
     ordered.select("doc_id", "text").mapInArrow(

@@ -77,7 +77,10 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def hash_words(
-    data: np.ndarray, offsets: np.ndarray, spans: tuple[np.ndarray, np.ndarray] | None = None
+    data: np.ndarray,
+    offsets: np.ndarray,
+    spans: tuple[np.ndarray, np.ndarray] | None = None,
+    codes: np.ndarray = CODES,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of all rows, and n + 1 offsets of each row's words."""
     if not len(data):
@@ -91,7 +94,7 @@ def hash_words(
         j = max(i + 1, int(np.searchsorted(ends, starts[i] + _BLOCK, side="right")))
         a, b = starts[i], ends[j - 1]
         total = np.zeros(b - a + 1, np.uint64)
-        np.cumsum(CODES[data[a:b]] * up[: b - a], out=total[1:])
+        np.cumsum(codes[data[a:b]] * up[: b - a], out=total[1:])
         s, e = starts[i:j] - a, ends[i:j] - a
         hashes[i:j] = (total[e] - total[s]) * down[s]
         i = j
