@@ -147,14 +147,15 @@ class TextEncoder:
         return self.ids[spread(self.first[at], size)], np.append(0, np.cumsum(size))[rows]
 
 
-def worker_encoder(tokenizer_json: str, special_as_text: bool = False) -> TextEncoder:
-    """The encoder of this Python worker, which keeps what it has learned for
-    the worker's next tasks; only the last one asked for is kept."""
+def kept_by_worker(build, *arguments):
+    """``build(*arguments)``, kept in this Python worker for its next tasks so
+    that they start with what it has learned; only the last one is kept."""
     kept = vars(sys.modules.setdefault("_gustline_worker", types.ModuleType("_gustline_worker")))
-    key = (special_as_text, tokenizer_json)
+    key = (build.__qualname__, arguments)
     if kept.get("key") != key:
-        kept.update(key=key, encoder=TextEncoder(*reversed(key)))
-    return kept["encoder"]
+        kept.clear()
+        kept.update(key=key, made=build(*arguments))
+    return kept["made"]
 
 
 ship_by_value(sys.modules[__name__])

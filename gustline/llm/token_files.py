@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gustline.llm.encoders import worker_encoder
+from gustline.llm.encoders import TextEncoder, kept_by_worker
 from gustline.llm.store import table
 from gustline.llm.words import smaller, text_bytes
 from gustline.session import fresh_path, local_table, ship_by_value
@@ -107,7 +107,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, config: T
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def run(batches):
-        encoder, shard, before = worker_encoder(tokenizer.value), TaskContext.get().partitionId(), 0
+        encoder, shard, before = kept_by_worker(TextEncoder, tokenizer.value), TaskContext.get().partitionId(), 0
         ids, rows, size, number = [], [], 0, 0
 
         def segment():
