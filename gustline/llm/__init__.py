@@ -13,4 +13,7 @@ thin job ``name(spark, tables_dir)`` that applies it to a folder of tables:
 * ``shingle_join``    exact n-gram Jaccard join by partition signatures
 * ``decontaminate``   benchmark passages found by spaced seeds
 * ``quality``         weak-label quality classifier
+* ``packing``         sequences of a fixed size, planned by column generation
+* ``filter_audit``    what text filters remove in every order of them
+* ``token_alignment`` which tokens of two tokenizers cover the same text
 """
