@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.plans.ingestion import TEXT_COLS, ingest, parsed_files
-from gustline.session import dataset_key, fresh_path, saved_path, work_path
+from gustline.session import dataset_key, fresh_path, saved_path, work_path, written
 from gustline.sources import csv_tables
 from gustline.sources.saved import load_or_compute, new_attempt
 from gustline.sources import sensor_files as raw
-from gustline.sources.tables import read_farms, read_file_folder, read_readings, read_sensor_files
+from gustline.sources.folders import scan_folders
+from gustline.sources.tables import read_farms, read_readings, read_sensor_files
 
 DEFAULT_FARM = "Wind Farm A"
 RAW_TABLES = ("sensor_files", "farms")
@@ -31,7 +32,7 @@ def _parsed(spark: SparkSession, tables_dir: str):
 
 def scan_csv_glob(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data lines of every accepted picked file, columns aligned by header name."""
-    parsed = _parsed(spark, tables_dir).persist()
+    parsed = written(_parsed(spark, tables_dir), "parsed_files")
     return raw.text_rows(parsed, raw.header_columns(parsed), keep=["file_path"])
 
 
@@ -47,7 +48,7 @@ def tag_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scanned text rows with every sensor column converted to double."""
-    parsed = _parsed(spark, tables_dir).persist()
+    parsed = written(_parsed(spark, tables_dir), "parsed_files")
     rows = raw.text_rows(parsed, raw.header_columns(parsed), keep=["file_path"])
     return raw.coerce_numeric(rows, ["file_path", "time_stamp"])
 
@@ -91,10 +92,11 @@ def ingest_folders(spark: SparkSession, root: str, farms: DataFrame) -> DataFram
     """The CSV exports in the farm folders below ``root``, combined and saved,
     with the list of rejected files beside them.  Fails when no file matches."""
     path = fresh_path(spark, "ingest_folders")
-    result = ingest(read_file_folder(spark, root), farms)
-    csv_tables.write_csv(result.report.where("rejected"), path + "/rejected_files", single_file=True)
-    csv_tables.write_csv(result.rows, path + "/combined")
-    result.release()
+    scan = scan_folders(spark, root, farms)
+    csv_tables.write_csv(scan.report.where("rejected"), path + "/rejected_files", single_file=True)
+    sensors = [n for n in scan.columns if n not in TEXT_COLS]
+    typed = raw.coerce_numeric(scan.rows.select(*TEXT_COLS, *sensors), TEXT_COLS)
+    csv_tables.write_csv(typed, path + "/combined")
     return csv_tables.read_text_table(spark, path + "/combined", TEXT_COLS)
 
 

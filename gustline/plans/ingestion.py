@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gustline.session import written
+from gustline.sources.folders import NoInputFiles
 from gustline.sources.sensor_files import (
     coerce_numeric,
     header_columns,
@@ -20,10 +22,6 @@ from gustline.sources.sensor_files import (
 TEXT_COLS = ("farm", "windmill_id", "time_stamp")
 
 
-class NoInputFiles(FileNotFoundError):
-    """Raised when a farm folder holds no file to ingest."""
-
-
 @dataclass
 class Ingested:
     """Combined rows and the per-file report (accepted or rejected)."""
@@ -31,19 +29,13 @@ class Ingested:
     rows: DataFrame
     report: DataFrame
     columns: list[str]
-    parsed: DataFrame
-
-    def release(self) -> None:
-        """Drop the cached files once all results are written, so that a later
-        ingest of the same folder sees the files it then holds."""
-        self.parsed.unpersist()
 
 
 def parsed_files(files: DataFrame, farms: DataFrame, farm_names: Sequence[str] | None = None) -> DataFrame:
     """Picked files of the given farms (all when None), parsed and tagged."""
     if farm_names is not None:
         farms = farms.where(F.col("farm_name").isin(*farm_names))
-    return tag_source(parse_files(pick_files(files, farms)))
+    return tag_source(parse_files(pick_files(files, farms))).drop("content")
 
 
 def ingest(
@@ -55,9 +47,9 @@ def ingest(
     accepted headers (as doubles), null where a file lacks it.  Repeated
     lines and several files of one turbine are all kept.
     """
-    parsed = parsed_files(files, farms, farm_names).persist()
+    # Not cached: a later ingest must see the files there are then.
+    parsed = written(parsed_files(files, farms, farm_names), "parsed_files")
     if parsed.isEmpty():
-        parsed.unpersist()
         names = "all farms" if farm_names is None else ", ".join(farm_names)
         raise NoInputFiles(f"no raw file matches the settings of {names}")
     names = header_columns(parsed)
@@ -66,4 +58,4 @@ def ingest(
     typed = coerce_numeric(text, ["farm", "windmill_id", time_col])
     rows = typed.select("farm", "windmill_id", time_col, *sensors)
     report = parsed.select("farm", "file_path", "rejected", "data_rows")
-    return Ingested(rows=rows, report=report, columns=["farm", "windmill_id", time_col, *sensors], parsed=parsed)
+    return Ingested(rows=rows, report=report, columns=["farm", "windmill_id", time_col, *sensors])

@@ -63,6 +63,14 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts, uuid.uuid4().hex)
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written into a new shared folder and read back: computed once,
+    like a cached table, but no later job can meet it by accident."""
+    path = fresh_path(df.sparkSession, "tables", label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_table(spark: SparkSession, rows: list, schema: T.StructType) -> DataFrame:
     """A small table built on the driver (model state, search ranges).
 

@@ -32,7 +32,8 @@ from gustline.session import join_model
 MISSING_TOKENS = ("", "NA")
 
 
-def _unquote(c: Column) -> Column:
+def unquote(c: Column) -> Column:
+    """A field without the double quotes around it."""
     return F.regexp_replace(c, r'^"(.*)"$', "$1")
 
 
@@ -61,7 +62,7 @@ def parse_files(picked: DataFrame) -> DataFrame:
     ``data_rows`` to each picked file, all computed within the file's row."""
     lines = F.transform(F.split(F.col("content"), "\n"), lambda l: F.regexp_replace(l, "\r$", ""))
     parsed = picked.withColumn("_lines", lines)
-    header = F.transform(F.split(F.element_at("_lines", 1), ","), _unquote)
+    header = F.transform(F.split(F.element_at("_lines", 1), ","), unquote)
     data = F.filter(
         F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0))), lambda l: F.trim(l) != ""
     )
@@ -112,7 +113,7 @@ def text_rows(parsed: DataFrame, columns: Sequence[str], keep: Sequence[str] = (
         .select(*keep, "_header", F.explode("_data").alias("_line"))
         .hint("rebalance")
     )
-    fields = accepted.withColumn("_fields", F.transform(F.split("_line", ","), _unquote))
+    fields = accepted.withColumn("_fields", F.transform(F.split("_line", ","), unquote))
     out = []
     for name in columns:
         idx = F.array_position(F.col("_header"), F.lit(name)).cast("int")

@@ -3,9 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from gustline.sources.saved import hadoop_path
 
 READINGS = "turbine_readings"
 SENSOR_FILES = "sensor_files"
@@ -34,20 +31,3 @@ def read_sensor_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_farms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest settings per farm: name, folder, file prefix and suffix."""
     return read_table(spark, tables_dir, FARMS)
-
-
-def read_file_folder(spark: SparkSession, root: str) -> DataFrame:
-    """All files below ``root`` as a files table, with paths relative to it.
-
-    Gives the same columns as the stored table of raw exports, so a folder
-    of CSV files can be ingested as it is.
-    """
-    folder, fs = hadoop_path(spark, root.rstrip("/"))
-    start = len(fs.makeQualified(folder).toString()) + 2
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return files.select(
-        F.expr(f"substring(path, {start})").alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").cast("string").alias("content"),
-    )
