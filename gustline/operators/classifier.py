@@ -88,6 +88,22 @@ def _step_aggregates(dims: Sequence[str]):
     return aggs
 
 
+def independent_terms(hessian: np.ndarray, tolerance: float = 1e-9) -> list[int]:
+    """Places of the terms that are no mixture of the terms before them.
+
+    Each term is reduced by those already taken; one that keeps next to
+    nothing, such as a constant feature beside the intercept, is left out.
+    """
+    scale = np.sqrt(np.maximum(np.diag(hessian), 0))
+    rest = hessian / np.outer(np.where(scale > 0, scale, 1), np.where(scale > 0, scale, 1))
+    taken = []
+    for k in range(len(rest)):
+        if rest[k, k] > tolerance:
+            taken.append(k)
+            rest = rest - np.outer(rest[:, k], rest[k]) / rest[k, k]
+    return taken
+
+
 def fit_logistic(
     train: DataFrame,
     dims: Sequence[str],
@@ -95,8 +111,16 @@ def fit_logistic(
     terms: Sequence[str] | None = None,
     max_iter: int = 100,
     tol: float = 1e-10,
+    reg_param: float = 0.0,
 ) -> LogisticModel:
-    """Maximum-likelihood logistic regression with an intercept."""
+    """Maximum-likelihood logistic regression with an intercept.
+
+    A feature that is constant or a mixture of the features before it adds
+    nothing; its weight is 0 and the others are fitted without it.  With
+    ``reg_param``, half of it times the squared weights (not the intercept)
+    is taken off the mean log-likelihood, which also bounds the weights of
+    classes that a plane separates.
+    """
     dims = list(dims)
     terms = list(terms or dims)
     d = len(dims) + 1
@@ -111,19 +135,25 @@ def fit_logistic(
     prev_ll = -np.inf
     rows = train.select(label_col, *dims)
     aggs = _step_aggregates(dims)
+    penalty = n * reg_param * np.append(0.0, np.ones(d - 1))
+    taken = None
     for it in range(1, max_iter + 1):
         r = _step_rows(rows, dims, beta, label_col).agg(*aggs).first()
-        ll = r["ll"]
+        ll = r["ll"] - (penalty * beta * beta).sum() / 2
         if prev_beta is not None and ll < prev_ll - 1e-12 * abs(prev_ll):
             beta = (beta + prev_beta) / 2.0
             continue
-        g = np.array([r[f"g{i}"] for i in range(d)])
+        g = np.array([r[f"g{i}"] for i in range(d)]) - penalty * beta
         h = np.zeros((d, d))
         for i in range(d):
             for j in range(i, d):
                 h[i, j] = h[j, i] = r[f"h{i}_{j}"]
+        if taken is None:  # the first step weighs all rows alike
+            taken = independent_terms(h)
+        h += np.diag(penalty)
+        delta = np.zeros(d)
         try:
-            delta = np.linalg.solve(h, g)
+            delta[taken] = np.linalg.solve(h[np.ix_(taken, taken)], g[taken])
         except np.linalg.LinAlgError:
             return LogisticModel(dims, terms, None, it, False)
         if not np.all(np.isfinite(delta)):

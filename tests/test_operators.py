@@ -82,6 +82,33 @@ def test_logistic_separable_gives_null(spark):
     assert fit_logistic(one, ["x"]).coefficients is None
 
 
+def _made_up_labels(spark):
+    draw = np.random.default_rng(2)
+    x = draw.normal(size=(400, 2))
+    y = (draw.random(400) < 1 / (1 + np.exp(0.5 - x @ [1.0, -2.0]))).astype(int)
+    rows = [(int(k), *map(float, v), 7.0, 0.0, float(v[0] - 3 * v[1])) for k, v in zip(y, x)]
+    return x, y, spark.createDataFrame(rows, "label int, x double, z double, constant double, zero double, mixture double")
+
+
+def test_dependent_features_get_no_weight(spark):
+    _, _, df = _made_up_labels(spark)
+    plain = fit_logistic(df, ["x", "z"])
+    found = fit_logistic(df, ["constant", "x", "zero", "z", "mixture"])
+    b0, b1, b2 = plain.coefficients
+    assert found.coefficients == pytest.approx([b0, 0, b1, 0, b2, 0], abs=1e-8)
+
+
+def test_penalised_fit_meets_its_conditions(spark):
+    x, y, df = _made_up_labels(spark)
+    beta = np.array(fit_logistic(df, ["x", "z"], reg_param=0.1).coefficients)
+    rest = y - 1 / (1 + np.exp(-beta[0] - x @ beta[1:]))
+    assert rest.sum() == pytest.approx(0, abs=1e-6)
+    assert rest @ x / len(y) == pytest.approx(0.1 * beta[1:], abs=1e-8)
+    apart = spark.createDataFrame([(int(i > 5), float(i)) for i in range(12)], "label int, x double")
+    assert fit_logistic(apart, ["x"]).coefficients is None
+    assert fit_logistic(apart, ["x"], reg_param=0.01).coefficients[1] > 0
+
+
 def test_rankings(spark):
     df = spark.createDataFrame([("g", 1, 0.5, 1), ("g", 2, 0.9, 1), ("g", 3, 0.1, 1), ("g", 4, 0.99, 0)],
                                "e string, id bigint, p_anomaly double, label int")
