@@ -97,8 +97,9 @@ class TextEncoder:
             return self._each([data[a:b].tobytes().decode() for a, b in zip(begin, end)])
         return ids, np.diff(last, prepend=-1)
 
-    def _learn(self, data, white, begin, end, keys, checks) -> None:
-        """Tokenize new stretches and remember their ids."""
+    def _tokenize(self, data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Stretches in some order, their ids in that order, and how many each has."""
+        white = white_space(data)
         apart = ~SPACE[data[begin]] | white[np.minimum(begin + 1, end - 1)] | white[end - 1]
         wide = np.append(0, np.cumsum(data > 127))
         wide = wide[end] > wide[begin]
@@ -111,6 +112,20 @@ class TextEncoder:
         if alone:
             more, sizes = self._joined(data, begin[:alone], end[:alone])
             ids, size = np.concatenate((more, ids)), np.concatenate((sizes, size))
+        return order, ids, size
+
+    def _cuts(self, data: np.ndarray, filled: np.ndarray) -> np.ndarray:
+        """Bytes at which a text may be cut; ``filled`` has the first byte of each text."""
+        white = white_space(data)
+        before, after = np.append(True, white[:-1]), np.append(white[1:], True)
+        before[filled], after[filled[1:] - 1] = True, True
+        cut = SPACE[data] & ~before & ~after
+        cut[1:] |= _MARK[data[1:]] & _LETTER[data[:-1]]
+        return cut
+
+    def _learn(self, data, begin, end, keys, checks) -> None:
+        """Tokenize new stretches and remember their ids."""
+        order, ids, size = self._tokenize(data, begin, end)
         first = len(self.ids) + np.cumsum(size) - size
         self.ids = np.concatenate((self.ids, ids))
         known = zip((self.keys, self.checks, self.first, self.size), (keys[order], checks[order], first, size))
@@ -122,23 +137,20 @@ class TextEncoder:
         """Ids of all texts, held as bytes with n + 1 row offsets, and n + 1 offsets of each text's ids."""
         if not len(data):
             return np.empty(0, np.uint32), np.zeros(len(offsets), np.int64)
-        white = white_space(data)
         filled = np.unique(offsets[:-1][np.diff(offsets) > 0])
-        before, after = np.append(True, white[:-1]), np.append(white[1:], True)
-        before[filled], after[filled[1:] - 1] = True, True
-        cut = SPACE[data] & ~before & ~after
-        cut[1:] |= _MARK[data[1:]] & _LETTER[data[:-1]]
+        cut = self._cuts(data, filled)
         cut[filled] = True
         begin = np.flatnonzero(cut)
-        end = np.append(begin[1:], len(data))
-        keys, rows = hash_words(data, offsets, (begin, end), _CODES[0])
+        keys, rows = hash_words(data, offsets, (begin, np.append(begin[1:], len(data))), _CODES[0])
         checks = np.add.reduceat(_CODES[1][data], begin)
         if len(self.keys) > self.most_known:
             self._forget()
         distinct, sample, which = np.unique(keys, return_index=True, return_inverse=True)
         new = sample[~np.isin(distinct, self.keys, assume_unique=True)]
         if len(new):
-            self._learn(data, white, begin[new], end[new], keys[new], checks[new])
+            size = np.append(begin[1:], len(data))[new] - begin[new]
+            end = np.cumsum(size)
+            self._learn(data[spread(begin[new], size)], end - size, end, keys[new], checks[new])
         at = np.searchsorted(self.keys, distinct)[which]
         if (self.checks[at] != checks).any():  # two stretches share a hash
             ids, size = self._each([data[a:b].tobytes().decode() for a, b in zip(offsets[:-1], offsets[1:])])
@@ -147,6 +159,50 @@ class TextEncoder:
         return self.ids[spread(self.first[at], size)], np.append(0, np.cumsum(size))[rows]
 
 
+class PieceEncoder(TextEncoder):
+    """The same for a SentencePiece BPE model that joins no space to a character
+    before it, so texts can be cut before their spaces.
+
+    Texts are given with the space that the model puts before them.  The id
+    ``missing`` stands for a stretch that its pieces do not spell out.
+    """
+
+    def __init__(self, model: bytes, most_known: int = 1 << 20):
+        from sentencepiece import SentencePieceProcessor
+
+        self.pieces, self.most_known = SentencePieceProcessor(model_proto=model), most_known
+        self.missing = self.pieces.get_piece_size()
+        written = [self.pieces.id_to_piece(i) for i in range(self.missing)]
+        if any("▁" in piece.lstrip("▁") for piece in written):
+            raise ValueError("the model has pieces that reach over a space")
+        self.spelled = [
+            bytes([int(piece[3:-1], 16)]) if self.pieces.is_byte(i) else piece.replace("▁", " ").encode()
+            for i, piece in enumerate(written)
+        ]
+        self.token_bytes = np.fromiter(map(len, self.spelled), np.int64, self.missing)
+        self._forget()
+
+    def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = self.pieces.encode([t[1:] for t in texts], num_threads=1)
+        found = [
+            ids if b"".join(map(self.spelled.__getitem__, ids)) == text.encode() else [self.missing]
+            for text, ids in zip(texts, found)
+        ]
+        size = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter((i for ids in found for i in ids), np.uint32, int(size.sum())), size
+
+    def _tokenize(self, data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        text = data.tobytes()
+        return np.arange(len(begin)), *self._each([text[a:b].decode() for a, b in zip(begin.tolist(), end.tolist())])
+
+    def _cuts(self, data: np.ndarray, filled: np.ndarray) -> np.ndarray:
+        space = data == 32
+        last = np.append(filled[1:], len(data)) - 1  # a space that ends a text stays with what is before it
+        cut = space & ~np.append(False, space[:-1])
+        cut[last] = False
+        return cut
+
+
 def kept_by_worker(build, *arguments):
     """``build(*arguments)``, kept in this Python worker for its next tasks so
     that they start with what it has learned; only the last one is kept."""

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gustline.llm.encoders import TextEncoder, kept_by_worker, spread
+from gustline.llm.encoders import PieceEncoder, TextEncoder, kept_by_worker, spread
 from gustline.llm.store import saved, table
 from gustline.llm.words import smaller, text_bytes
 from gustline.session import ship_by_value
@@ -33,6 +33,8 @@ from gustline.session import ship_by_value
 BLOCK_BYTES = 1 << 23
 #: Groups with more links than this are linked by their distinct ids.
 _WIDE_GROUP = 64
+#: After so many equal ends in a row, further ones are compared in parts.
+_SHORT_RUN = 8
 
 
 def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,31 +45,34 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """
     # The last number of each differs, so no comparison runs past the ends.
     left, right = (np.append(x, last).astype("<u4").tobytes() for x, last in ((a, 2**32 - 1), (b, 2**32 - 2)))
-    a, b = a.tolist(), b.tolist()
-    i = j = 0
-    ends_a, ends_b = [], []
-    while i < len(a):
-        start, shift, step = i, j - i, 1
-        while left[4 * i : 4 * (i + step)] == right[4 * (i + shift) : 4 * (i + shift + step)]:
-            i, step = i + step, 2 * step
-        while step > 1:
-            step //= 2
-            if left[4 * i : 4 * (i + step)] == right[4 * (i + shift) : 4 * (i + shift + step)]:
-                i += step
-        ends_a += range(start + 1, i + 1)
-        ends_b += range(start + shift + 1, i + shift + 1)
-        if i == len(a):
-            break
-        j = i + shift
-        while a[i] != b[j]:
-            if a[i] < b[j]:
+    tokens_a, tokens_b = a.tolist(), b.tolist()
+    i = j = run = 0
+    ends, total = [], len(tokens_a)
+    while i < total:
+        x, y = tokens_a[i], tokens_b[j]
+        if x == y:
+            i += 1
+            j += 1
+            run += 1
+            ends.append(i)
+            if run == _SHORT_RUN:  # a long stretch: compare ever longer parts, then ever shorter ones
+                start, shift, step, grows = i, 4 * (j - i), run, True
+                while step:
+                    if left[4 * i : 4 * (i + step)] == right[4 * i + shift : 4 * (i + step) + shift]:
+                        i += step
+                        step = 2 * step if grows else step // 2
+                    else:
+                        step, grows = step // 2, False
+                ends += range(start + 1, i + 1)
+                j, run = i + shift // 4, 0
+        else:  # walk to the next common end, which sets a new shift
+            run = 0
+            if x < y:
                 i += 1
             else:
                 j += 1
-        i, j = i + 1, j + 1
-        ends_a.append(i)
-        ends_b.append(j)
-    return np.array(ends_a), np.array(ends_b)
+    ends_a = np.array(ends)
+    return ends_a, np.searchsorted(b, a[ends_a - 1]) + 1
 
 
 def linked_pairs(a: np.ndarray, b: np.ndarray, ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,36 +123,21 @@ class Aligner:
     """Token ids of whole texts by a byte-level tokenizer and by a SentencePiece model, aligned."""
 
     def __init__(self, byte_json: str, piece_model: bytes):
-        from sentencepiece import SentencePieceProcessor
-
-        self.encoder = TextEncoder(byte_json, special_as_text=True)
-        self.pieces = SentencePieceProcessor(model_proto=piece_model)
-        # Byte-level tokens write each byte as one letter: printable Latin-1
-        # letters stand for themselves, the others for the remaining bytes in order.
-        plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        letters = {chr(x): x for x in plain} | {chr(256 + k): x for k, x in enumerate(sorted({*range(256)} - {*plain}))}
-        self.bytes_a = [b""] * len(self.encoder.token_bytes)
-        for token, i in self.encoder.tokenizer.get_vocab().items():
-            self.bytes_a[i] = bytes(map(letters.__getitem__, token))
-        size = self.pieces.get_piece_size()
-        self.bytes_b = [
-            bytes([int(p[3:-1], 16)]) if self.pieces.is_byte(i) else p.replace("▁", " ").encode()
-            for i, p in enumerate(map(self.pieces.id_to_piece, range(size)))
-        ]
-        self.size_a, self.size_b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (self.bytes_a, self.bytes_b))
-        self.text = GroupText(len(self.bytes_a), size)
+        self.a, self.b = TextEncoder(byte_json, special_as_text=True), PieceEncoder(piece_model)
+        self.text = GroupText(len(self.a.token_bytes), self.b.missing)
 
     def align(self, texts: list[bytes]):
-        """For each text, None if it is empty or a tokenization does not spell
-        out a space and the text; else ids of both and where their groups end."""
-        spaced = [b" " + t if t else b"" for t in texts]
-        ids, at = self.encoder.encode(*text_bytes(pa.array(spaced, pa.binary())))
-        for text, start, stop, own in zip(spaced, at[:-1], at[1:], self.pieces.encode([t.decode() for t in texts], num_threads=1)):
-            a, b = ids[start:stop], np.array(own, np.int64)
-            if not text or b"".join(map(self.bytes_b.__getitem__, own)) != text or b"".join(map(self.bytes_a.__getitem__, a.tolist())) != text:
+        """For each text, None if it is empty or its pieces do not spell out a
+        space and the text; else ids of both and where their groups end.
+        Byte-level tokens always spell out the text, for each byte has one."""
+        data = text_bytes(pa.array([b" " + t if t else b"" for t in texts], pa.binary()))
+        (ids_a, at_a), (ids_b, at_b) = self.a.encode(*data), self.b.encode(*data)
+        for k in range(len(texts)):
+            a, b = ids_a[at_a[k] : at_a[k + 1]], ids_b[at_b[k] : at_b[k + 1]]
+            if not len(a) or (b == self.b.missing).any():
                 yield None
-                continue
-            yield a, b, *common_ends(np.cumsum(self.size_a[a]), np.cumsum(self.size_b[b]))
+            else:
+                yield a, b, *common_ends(np.cumsum(self.a.token_bytes[a]), np.cumsum(self.b.token_bytes[b]))
 
 
 def aligned_blocks(docs: DataFrame, byte_json: str, piece_model: bytes, block_bytes: int = BLOCK_BYTES) -> DataFrame:
