@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.llm.store import table, thinned
-from gustline.llm.words import CODES, hash_words, mix, text_bytes, word_spans
+from gustline.llm.words import CODES, hash_words, mix, smaller, text_bytes, word_spans
 from gustline.session import ship_by_value
 
 
@@ -273,8 +273,8 @@ def scored(
 
     def score(texts: pa.Array) -> pa.Array:
         found = []
-        for a in range(0, len(texts), 1000):
-            batch = Batch(texts.slice(a, 1000), config)
+        for part in smaller([texts], 1 << 19):  # a network's inner values take a hundred times a text's bytes
+            batch = Batch(part, config)
             found.append(text_scores(window_logits(shipped.value, batch), batch))
         return pa.array(np.concatenate(found) if found else np.empty(0))
 
