@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gustline.llm.store import table
-from gustline.llm.words import hash_words, mix, powers, text_bytes
+from gustline.llm.words import hash_words, mix, powers, smaller, text_bytes
 from gustline.session import ship_by_value
 
 
@@ -60,8 +60,14 @@ class Passages:
         self.ids, self.config = ids, config
         self.words, self.offsets = hash_words(data, offsets)
         self.seeds = []
-        for mask in config.masks:
+        # Items shorter than every mask are looked up by all their words.
+        sizes, shortest = np.diff(self.offsets), min(map(len, config.masks))
+        whole = ["1" * int(n) for n in np.unique(sizes) if 0 < n < shortest]
+        for mask in (*config.masks, *whole):
             at, hashes = seed_hashes(self.words, self.offsets, mask)
+            if len(mask) < shortest:
+                own = sizes[np.searchsorted(self.offsets, at, "right") - 1] == len(mask)
+                at, hashes = at[own], hashes[own]
             order = np.argsort(hashes, kind="stable")
             filled = np.zeros(1 << 22, bool)
             filled[(hashes >> np.uint64(42)).astype(np.int64)] = True
@@ -134,7 +140,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, config: SeedConfig
     longest overlap.
 
     Null and empty texts overlap with nothing; items of fewer words than the
-    shortest mask are not searched.  Repeated rows are reported each.
+    shortest mask are found where all their words stand in a row.  Repeated
+    rows are reported each.
     """
     types = f"doc_id {dict(docs.dtypes)['doc_id']}, item_id {dict(benchmark.dtypes)['item_id']}, first_word long, n_words long, equal_words long"
     found = docs.sparkSession.createDataFrame([], types)
@@ -142,7 +149,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, config: SeedConfig
     for passages in _blocks(benchmark, config):
 
         def run(batches, passages=passages):
-            for batch in batches:
+            for batch in smaller(batches):
                 rows = passages().overlaps(*hash_words(*text_bytes(batch.column("text"))))
                 keys = sorted(rows)
                 columns = [pa.array([rows[k][i] for k in keys], pa.int64()) for i in range(3)]
@@ -160,15 +167,18 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, config: SeedConfig
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, config: SeedConfig = SeedConfig()) -> DataFrame:
-    """``docs`` without the rows whose text overlaps with a benchmark item."""
+    """``docs`` without the rows whose text overlaps with a benchmark item.
+    Null and empty texts stay, and so do repeated rows that overlap with none."""
 
     def cleaner(passages):
-        def clean(texts: pa.Array) -> pa.Array:
-            hit = np.zeros(len(texts), bool)
-            hit[[row for row, _ in passages().overlaps(*hash_words(*text_bytes(texts)))]] = True
-            return pa.array(~hit)
-
-        return F.arrow_udf(clean, "boolean")
+        def without(texts: pa.Array) -> pa.Array:
+            clean = [np.empty(0, bool)]
+            for part in smaller([texts], 1 << 20):
+                clean.append(np.ones(len(part), bool))
+                clean[-1][[row for row, _ in passages().overlaps(*hash_words(*text_bytes(part)))]] = False
+            return pa.array(np.concatenate(clean))
+
+        return F.arrow_udf(without, "boolean")
 
     for passages in _blocks(benchmark, config):
         docs = docs.where(cleaner(passages)(F.col("text").cast("string").cast("binary")))

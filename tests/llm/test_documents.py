@@ -178,3 +178,15 @@ def test_differences_from_a_centre_overlap_for_similar_sets():
             met += 1
             assert np.isin(shingle_join.differences(x, centre, 80), shingle_join.differences(y, centre, 80)).any()
     assert met > 20
+
+
+def test_short_benchmark_items_are_found_word_for_word(spark, documents, prose):
+    items = spark.createDataFrame([(1, "what is five plus six"), (2, "odd word"), (3, ""), (4, None), (5, prose(30, 9))], "item_id long, text string")
+    rows = [
+        (1, "they asked: What is five plus six exactly", "s"), (2, "what is five or six plus", "s"), (3, "an odd word", "s"),
+        (4, "odd\n\tword", "s"), (5, "odd", "s"), (6, None, "s"), (7, "", "s"), (8, f"so {prose(30, 9)} it goes", "s"), (9, "word odd", "s"),
+    ]
+    found = decontaminate.benchmark_overlaps(documents(rows), items)
+    assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(1, 1), (3, 2), (4, 2), (8, 5)]
+    kept = decontaminate.without_benchmark(documents(rows), items)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [2, 5, 6, 7, 9]
