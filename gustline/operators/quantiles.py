@@ -17,115 +17,74 @@ range:
    value) the values of that range are ranked directly; such a partition
    is bounded by ``local_rows``.
 
+The ranges of all groups are a table in the shared folder, written anew by
+each pass; the driver only learns how many are still open.
+
 Quantiles interpolate linearly between the order statistics at zero-based
 positions ``p * (n - 1)``, like Spark's ``percentile`` and NumPy's default.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from gustline.session import join_model, local_table
 
-
-def _key(row, by: Sequence[str]) -> tuple:
-    return tuple(row[b] for b in by)
+from gustline.session import join_model, written
 
 
 def order_statistics(
     values: DataFrame,
     by: Sequence[str],
     value_col: str,
-    wanted: dict,
+    wanted: DataFrame,
     buckets: int = 1024,
     local_rows: int = 200_000,
     broadcast_rows: int = 2_000_000,
-) -> dict:
-    """Exact values at zero-based ranks: ``{(group, rank): value}``.
+) -> DataFrame:
+    """Exact values at zero-based ranks: ``by…``, ``_n``, ``_r`` and ``_v``.
 
-    ``wanted`` maps each group tuple to ``(n, min, max, [ranks…])``.  The
-    table of open ranges is broadcast while it has at most
-    ``broadcast_rows`` rows, else joined with a shuffle.
+    ``wanted`` has one row per group and rank ``_r``, with the group's count
+    ``_n``, minimum ``_lo`` and maximum ``_hi``.  Open ranges are broadcast
+    while there are at most ``broadcast_rows``, else joined with a shuffle.
     """
-    spark = values.sparkSession
     by = list(by)
-    key_fields = [values.schema[b] for b in by]
-    # open[(g, r)] = [lo, hi, below, count_in_range]
-    open_: dict = {}
-    result: dict = {}
-    for g, (n, lo, hi, ranks) in wanted.items():
-        for r in ranks:
-            if lo == hi:
-                result[(g, r)] = lo
-            else:
-                open_[(g, r)] = [lo, hi, 0, n]
-    schema = T.StructType(
-        [
-            *key_fields,
-            T.StructField("_r", T.LongType(), False),
-            T.StructField("_lo", T.DoubleType(), False),
-            T.StructField("_hi", T.DoubleType(), False),
-            T.StructField("_below", T.LongType(), False),
-        ]
-    )
+    keys = [*by, "_n", "_r"]
     v = F.col(value_col)
-    while open_:
-        wide = [
-            (*g, r, lo, hi, below)
-            for (g, r), (lo, hi, below, cnt) in open_.items()
-            if cnt > local_rows
-        ]
-        narrow = [
-            (*g, r, lo, hi, below)
-            for (g, r), (lo, hi, below, cnt) in open_.items()
-            if cnt <= local_rows
-        ]
-        if narrow:
-            t = local_table(spark, narrow, schema)
-            inside = join_model(values, t, by, len(narrow), broadcast_rows)
-            inside = inside.where((v >= F.col("_lo")) & (v <= F.col("_hi")))
-            w = Window.partitionBy(*by, "_r").orderBy(v)
-            picked = (
-                inside.withColumn("_pos", F.row_number().over(w) - 1 + F.col("_below"))
-                .where(F.col("_pos") == F.col("_r"))
-                .select(*by, "_r", v.alias("_v"))
-                .collect()
-            )
-            for row in picked:
-                result[(_key(row, by), row["_r"])] = row["_v"]
-                open_.pop((_key(row, by), row["_r"]), None)
-        if wide:
-            t = local_table(spark, wide, schema)
-            width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
-            bucket = F.least(
-                F.floor((v - F.col("_lo")) / width).cast("long"), F.lit(buckets - 1).cast("long")
-            )
-            counts = (
-                join_model(values, t, by, len(wide), broadcast_rows)
-                .where((v >= F.col("_lo")) & (v <= F.col("_hi")))
-                .withColumn("_b", bucket)
-                .groupBy(*by, "_r", "_below", "_b")
-                .agg(F.count(F.lit(1)).alias("_c"), F.min(v).alias("_bmin"), F.max(v).alias("_bmax"))
-            )
-            w = Window.partitionBy(*by, "_r").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-            located = (
-                counts.withColumn("_before", F.coalesce(F.sum("_c").over(w), F.lit(0)) + F.col("_below"))
-                .where((F.col("_before") <= F.col("_r")) & (F.col("_r") < F.col("_before") + F.col("_c")))
-                .collect()
-            )
-            for row in located:
-                key = (_key(row, by), row["_r"])
-                if row["_bmin"] == row["_bmax"]:
-                    result[key] = row["_bmin"]
-                    open_.pop(key, None)
-                else:
-                    open_[key] = [row["_bmin"], row["_bmax"], row["_before"], row["_c"]]
-    return result
+    inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
+    is_wide = (F.col("_count") > local_rows) & (F.col("_lo") < F.col("_hi"))
+    width = (F.col("_hi") - F.col("_lo")) / F.lit(float(buckets))
+    # A range too narrow to divide is split into its minimum and the rest.
+    bucket = F.when(width > 0, F.least(F.floor((v - F.col("_lo")) / F.nullif(width, F.lit(0.0))), F.lit(buckets - 1))).otherwise(
+        (v > F.col("_lo")).cast("long")
+    )
+    ranges = written(wanted.select(*keys, "_lo", "_hi", F.lit(0).cast("long").alias("_below"), F.col("_n").alias("_count")), "ranges")
+    settled = []
+    while True:
+        settled.append(ranges.where(~is_wide))
+        wide = ranges.where(is_wide)
+        n_wide = wide.count()
+        if not n_wide:
+            break
+        counts = (
+            join_model(values, wide, by, n_wide, broadcast_rows)
+            .where(inside)
+            .groupBy(*keys, "_below", bucket.alias("_b"))
+            .agg(F.count(F.lit(1)).alias("_count"), F.min(v).alias("_lo"), F.max(v).alias("_hi"))
+        )
+        earlier = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+        located = counts.withColumn("_below", F.coalesce(F.sum("_count").over(earlier), F.lit(0)) + F.col("_below")).where(
+            (F.col("_below") <= F.col("_r")) & (F.col("_r") < F.col("_below") + F.col("_count"))
+        )
+        ranges = written(located.select(ranges.columns), "ranges")
+    found = written(reduce(DataFrame.unionByName, settled), "ranges")
+    single = found.where(F.col("_lo") == F.col("_hi")).select(*keys, F.col("_lo").alias("_v"))
+    narrow = found.where(F.col("_lo") < F.col("_hi"))
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(v)) - 1 + F.col("_below")
+    ranked = join_model(values, narrow, by, narrow.count(), broadcast_rows).where(inside).withColumn("_place", place)
+    return single.unionByName(ranked.where(F.col("_place") == F.col("_r")).select(*keys, v.alias("_v")))
 
 
 def exact_quantiles(
@@ -140,43 +99,42 @@ def exact_quantiles(
     """``by…``, ``n`` and one column per probability (linear interpolation).
 
     Groups of at most ``local_rows`` values are ranked with a window, each
-    in one task, fully distributed.  Only larger groups, of which there are
-    at most (rows / ``local_rows``), reach the driver, where their order
-    statistics are found by narrowing value ranges.
+    in one task; in larger ones value ranges are narrowed (see
+    :func:`order_statistics`).  Both are fully distributed.
     """
-    spark = values.sparkSession
     by = list(by)
-    schema = T.StructType(
-        [values.schema[b] for b in by]
-        + [T.StructField("n", T.LongType(), False)]
-        + [T.StructField(nm, T.DoubleType(), True) for nm in names]
-    )
+    values = values.select(*by, F.col(value_col).cast("double").alias("_value"))
     stats = (values.groupBy(*by) if by else values.groupBy()).agg(
-        F.count(F.lit(1)).alias("n"), F.min(value_col).alias("_min"), F.max(value_col).alias("_max")
+        F.count(F.lit(1)).alias("_n"), F.min("_value").alias("_lo"), F.max("_value").alias("_hi")
+    )
+    large = written(stats.where(F.col("_n") > local_rows), "large_groups")
+    n_large = large.count()
+    if not n_large:
+        return _interpolated(_ranked(values, by), by, probs, names)
+    spots = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
+    ranks = F.array_distinct(F.array(*[f(s).cast("long") for s in spots for f in (F.floor, F.ceil)]))
+    wanted = large.withColumn("_r", F.explode(ranks))
+    found = order_statistics(values, by, "_value", wanted, local_rows=local_rows, broadcast_rows=broadcast_rows)
+    result = _interpolated(written(found, "order_statistics"), by, probs, names)
+    if not by:
+        return result
+    small = join_model(values, large.select(*by), by, n_large, broadcast_rows, how="left_anti")
+    return result.unionByName(_interpolated(_ranked(small, by), by, probs, names))
+
+
+def _ranked(values: DataFrame, by: list[str]) -> DataFrame:
+    """Every value of groups small enough to sort in one task, with its rank."""
+    group = Window.partitionBy(*by)
+    return values.select(
+        *by,
+        F.count(F.lit(1)).over(group).alias("_n"),
+        (F.row_number().over(group.orderBy("_value")) - 1).alias("_r"),
+        F.col("_value").alias("_v"),
     )
-    large = stats.where(F.col("n") > F.lit(local_rows)).collect()
-    parts = []
-    if large:
-        parts.append(local_table(spark, _narrowed(values, by, value_col, probs, large, local_rows, broadcast_rows), schema))
-    if by or not large:
-        small_values = values
-        if large:
-            keys = local_table(spark, [_key(r, by) for r in large], T.StructType([values.schema[b] for b in by]))
-            small_values = join_model(values, keys, by, len(large), broadcast_rows, how="left_anti")
-        parts.append(_ranked(small_values, by, value_col, probs, names).select(*schema.fieldNames()))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
-
-
-def _ranked(values: DataFrame, by: list[str], value_col: str, probs: Sequence[float], names: Sequence[str]) -> DataFrame:
-    """Quantiles of groups small enough to sort in one task."""
-    order = Window.partitionBy(*by).orderBy("_v") if by else Window.orderBy("_v")
-    whole = Window.partitionBy(*by) if by else Window.partitionBy()
-    ranked = values.select(*by, F.col(value_col).cast("double").alias("_v")).withColumn(
-        "_r", F.row_number().over(order) - 1
-    ).withColumn("_n", F.count(F.lit(1)).over(whole))
+
+
+def _interpolated(ranked: DataFrame, by: list[str], probs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """Quantiles from rows (by…, ``_n``, ``_r``, ``_v``) that include each rank needed."""
     aggs = [F.max("_n").cast("long").alias("n")]
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("_n") - 1)
@@ -190,40 +148,3 @@ def _ranked(values: DataFrame, by: list[str], value_col: str, probs: Sequence[fl
         a, b = F.col(f"_a{i}"), F.col(f"_b{i}")
         cols.append(F.when(F.ceil(pos) == lo, a).otherwise(a + (pos - lo) * (b - a)).alias(nm))
     return picked.select(*by, "n", *cols)
-
-
-def _narrowed(
-    values: DataFrame,
-    by: list[str],
-    value_col: str,
-    probs: Sequence[float],
-    stats_rows: list,
-    local_rows: int,
-    broadcast_rows: int,
-) -> list[tuple]:
-    """Quantile rows of large groups by narrowing value ranges (see
-    :func:`order_statistics`)."""
-    wanted = {}
-    plans = {}
-    for row in stats_rows:
-        n = row["n"]
-        g = _key(row, by)
-        ranks = set()
-        spots = []
-        for p in probs:
-            pos = p * (n - 1)
-            lo_r, hi_r = math.floor(pos), math.ceil(pos)
-            ranks.update([lo_r, hi_r])
-            spots.append((pos, lo_r, hi_r))
-        wanted[g] = (n, row["_min"], row["_max"], sorted(ranks))
-        plans[g] = (n, spots)
-    found = order_statistics(values, by, value_col, wanted, local_rows=local_rows, broadcast_rows=broadcast_rows)
-    out_rows = []
-    for g, (n, spots) in plans.items():
-        qs = []
-        for pos, lo_r, hi_r in spots:
-            a = found[(g, lo_r)]
-            b = found[(g, hi_r)]
-            qs.append(a + (pos - lo_r) * (b - a) if hi_r != lo_r else a)
-        out_rows.append((*g, n, *qs))
-    return out_rows

@@ -6,12 +6,16 @@ partitioning or task order, and copies of a record always fall together.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.functions.hashing import hash_key, hash_uniform
+from gustline.session import ship_by_value
 
 
 def hash_split(
@@ -22,35 +26,43 @@ def hash_split(
     return df.withColumn(out, F.when(u < F.lit(train_fraction), F.lit("train")).otherwise(F.lit("test")))
 
 
+def smallest_draws(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[pa.RecordBatch]:
+    """One row for each of the ``n`` smallest distinct draws (column ``_h``)
+    of a partition, holding little more than ``n`` rows at a time."""
+    kept = None
+    for batch in batches:
+        rows = pa.Table.from_batches([batch])
+        if kept is not None:
+            if len(kept) == n:
+                rows = rows.filter(pc.less(rows["_h"], kept["_h"][-1]))
+            if not len(rows):
+                continue
+            rows = pa.concat_tables([kept, rows])
+        rows = rows.take(pc.sort_indices(rows["_h"])).combine_chunks()
+        draws = rows["_h"]
+        if len(rows) > 1:
+            first = pc.not_equal(draws[1:].combine_chunks(), draws[:-1].combine_chunks())
+            rows = rows.filter(pa.concat_arrays([pa.array([True]), first]))
+        kept = rows.slice(0, n).combine_chunks()
+    if kept is not None:
+        yield from kept.to_batches()
+
+
 def sample_n(
     df: DataFrame, id_col: str, n: int = 500, seed: int = 42, distinct_ids: bool = True
 ) -> DataFrame:
     """Exactly ``n`` rows (all when fewer), drawn without replacement.
 
-    Rows are ranked by the MD5 of ``sample:<seed>:<id>``; a global top-n
-    keeps at most ``n`` rows per partition before the final merge.  With
+    Rows are ranked by the MD5 of ``sample:<seed>:<id>``.  With
     ``distinct_ids`` copies of a record count once: copies share the draw,
-    so they sit next to each other in that order, and the top is widened
-    until it holds ``n`` distinct ids (or every row).
+    and each partition passes on one row for each of its ``n`` smallest
+    draws, so a single scan suffices however often a record repeats.
     """
     keyed = df.withColumn("_h", hash_key("sample", seed, id_col))
-    if not distinct_ids:
-        return keyed.orderBy("_h", id_col).limit(n).drop("_h")
-    depth = n
-    total = None
-    while True:
-        head = keyed.orderBy("_h", id_col).limit(depth)
-        ids = head.select(id_col).distinct().count()
-        if ids >= n:
-            break
-        if total is None:
-            total = keyed.count()
-        if depth >= total:
-            break
-        depth *= 2
-    w = Window.partitionBy(id_col).orderBy("_h")
-    once = head.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
-    return once.orderBy("_h", id_col).limit(n).drop("_h")
+    if distinct_ids:
+        heads = keyed.mapInArrow(lambda batches: smallest_draws(batches, n), keyed.schema)
+        keyed = heads.dropDuplicates(["_h"])
+    return keyed.orderBy("_h", id_col).limit(n).drop("_h")
 
 
 def positions(df: DataFrame, order: Sequence, out: str = "position") -> DataFrame:
@@ -74,3 +86,6 @@ def time_at_share(df: DataFrame, by: str, ts: str, part: int, whole: int) -> Dat
     inside = df.select(by, ts, F.to_date(ts).alias("_day")).join(days, [by, "_day"])
     place = F.row_number().over(Window.partitionBy(by).orderBy(ts)) - 1 + F.col("_before")
     return inside.withColumn("_place", place).where("_place = _at").select(by, F.col(ts).alias("cut_time"))
+
+
+ship_by_value(sys.modules[__name__])

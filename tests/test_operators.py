@@ -160,9 +160,23 @@ def test_exact_quantiles_without_groups_and_without_broadcast(spark):
     want = list(np.quantile(vals, [0.1, 0.5, 0.9]))
     got = exact_quantiles(df, [], "v", [0.1, 0.5, 0.9], ["a", "b", "c"], local_rows=40).first()
     assert [got[k] for k in "abc"] == pytest.approx(want, abs=1e-12)
-    found = order_statistics(df, [], "v", {(): (len(vals), float(vals.min()), float(vals.max()), [0, 1000])},
-                             local_rows=40, broadcast_rows=0)
-    assert [found[((), 0)], found[((), 1000)]] == pytest.approx(list(np.sort(vals)[[0, 1000]]), abs=1e-12)
+    wanted = spark.createDataFrame(
+        [(len(vals), r, float(vals.min()), float(vals.max())) for r in (0, 1000)], "_n long, _r long, _lo double, _hi double"
+    )
+    found = order_statistics(df, [], "v", wanted, local_rows=40, broadcast_rows=0).collect()
+    assert {r["_r"]: r["_v"] for r in found} == pytest.approx({r: float(np.sort(vals)[r]) for r in (0, 1000)}, abs=1e-12)
+
+
+def test_exact_quantiles_of_many_large_groups_and_tiny_ranges(spark):
+    rng = np.random.default_rng(8)
+    groups = {f"g{i}": rng.normal(i, 1 + i, 300) for i in range(12)}
+    groups["tiny"] = np.repeat([0.0, 5e-324, 1e-323], 40)
+    df = spark.createDataFrame([(g, float(v)) for g, vs in groups.items() for v in vs], "e string, v double")
+    got = {r["e"]: r for r in exact_quantiles(df, ["e"], "v", [0.0, 0.3, 1.0], ["a", "b", "c"], local_rows=20).collect()}
+    assert len(got) == len(groups)
+    for g, vs in groups.items():
+        assert got[g]["n"] == len(vs)
+        assert [got[g][k] for k in "abc"] == pytest.approx(list(np.quantile(vs, [0.0, 0.3, 1.0])), abs=1e-12)
 
 
 def test_reporting_gaps_across_buckets(spark):
@@ -184,6 +198,10 @@ def test_split_and_sample(spark):
     picked = sample_n(copies, "rid", 500)
     assert picked.count() == 500 and picked.select("rid").distinct().count() == 500
     assert sample_n(df.limit(10), "rid", 500).count() == 10
+    # One record holds most rows: it still counts once.
+    hot = copies.unionAll(df.where("rid < 3").crossJoin(spark.range(3000).select()))
+    assert sorted(r["rid"] for r in sample_n(hot, "rid", 500).collect()) == sorted(r["rid"] for r in picked.collect())
+    assert sample_n(df.limit(0), "rid", 5).count() == 0
 
 
 def test_upsert_latest_is_idempotent(spark):
