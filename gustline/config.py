@@ -28,7 +28,8 @@ class DetectionConfig:
 
     ``broadcast_rows`` bounds the size of model tables (one row per group)
     that are shipped to every task; larger model tables are joined with a
-    shuffle join instead, which AQE splits when one group is hot.
+    shuffle join instead, which AQE splits when one group is hot.  ``start``
+    chooses the starting centroids: ``hash`` order or ``parallel`` k-means++.
     """
 
     features: tuple[str, ...] = FEATURES
@@ -39,6 +40,7 @@ class DetectionConfig:
     max_iter: int = 20
     tol: float = 1e-4
     seed: int = 42
+    start: str = "hash"
     threshold: float = ANOMALY_THRESHOLD
     top_k: int = 5
     train_fraction: float = 0.7

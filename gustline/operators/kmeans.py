@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gustline.functions.hashing import hash_key
+from gustline.operators.kmeans_start import parallel_start
 from gustline.session import join_model, local_table
 
 
@@ -267,7 +268,7 @@ def _fit_local(
     return state, rounds
 
 
-def _distributed_initial(rows: DataFrame, by: list[str], dims: list[str], id_col: str, k: int, seed: int) -> DataFrame:
+def hash_start(rows: DataFrame, by: list[str], dims: list[str], id_col: str, k: int, seed: int) -> DataFrame:
     """The same start as :func:`_local_initial`, as a table."""
     pending = rows.select(*by, id_col, *dims).withColumn("_h", hash_key("init", seed, id_col))
     centres = [F.col(d).alias(f"c_{i}") for i, d in enumerate(dims)]
@@ -300,16 +301,18 @@ def _fit_distributed(
     tol: float,
     seed: int,
     broadcast_rows: int,
-    initial: dict | None = None,
+    initial: dict | DataFrame | None = None,
 ) -> tuple[DataFrame, int]:
     """Lloyd rounds with the centroid table kept as a checkpointed DataFrame."""
     n = len(dims)
     keys = [*by, "cluster"]
-    if initial:
+    if isinstance(initial, DataFrame):
+        found = initial
+    elif initial:
         start = [(*g, j, *v) for g, vectors in initial.items() for j, v in enumerate(vectors)]
         found = local_table(rows.sparkSession, start, _long_schema(rows, by, n))
     else:
-        found = _distributed_initial(rows, by, dims, id_col, k, seed)
+        found = hash_start(rows, by, dims, id_col, k, seed)
     state = found.withColumn("_done", F.lit(False)).persist()
     held, state = state, state.checkpoint()
     held.unpersist()
@@ -360,14 +363,18 @@ def fit_kmeans(
     broadcast_rows: int = 2_000_000,
     driver_model_rows: int = 100_000,
     group_sizes: dict | None = None,
-    initial: dict | None = None,
+    initial: dict | DataFrame | None = None,
+    start: str = "hash",
 ) -> KMeansModel:
     """Fit ``k`` centroids per group of ``rows`` on the ``dims`` columns.
 
     ``group_sizes`` ({group tuple: rows}) saves a pass when the caller
     already counted the groups (the scaler does).  ``initial`` supplies
-    starting centroids ({group tuple: [vector…]}) instead of the hash start.
+    starting centroids ({group tuple: [vector…]}, or a table by…, cluster,
+    c_0…); otherwise ``start`` chooses them: ``hash`` or ``parallel``.
     """
+    if start not in ("hash", "parallel"):
+        raise ValueError(f"unknown start {start!r}: use 'hash' or 'parallel'")
     spark = rows.sparkSession
     by = list(by)
     dims = list(dims)
@@ -379,9 +386,15 @@ def fit_kmeans(
     groups = len(group_sizes)
     if groups > driver_model_rows:
         groups = rows.select(*by).distinct().count()
+    if initial is None and start == "parallel":
+        initial = parallel_start(rows, by, dims, id_col, k, seed, broadcast_rows=broadcast_rows)
     if groups * k <= driver_model_rows or not by:
-        start = initial or _local_initial(rows, by, dims, id_col, k, seed, group_sizes)
-        state, rounds = _fit_local(rows, by, dims, k, max_iter, tol, start)
+        if isinstance(initial, DataFrame):
+            given, initial = initial.orderBy("cluster").collect(), {}
+            for r in given:
+                initial.setdefault(_key(r, by), []).append([r[f"c_{i}"] for i in range(n)])
+        first = initial or _local_initial(rows, by, dims, id_col, k, seed, group_sizes)
+        state, rounds = _fit_local(rows, by, dims, k, max_iter, tol, first)
         long_rows = [(*g, j, *vec) for g, vecs in state.items() for j, vec in enumerate(vecs)]
         centroids = local_table(spark, long_rows, _long_schema(rows, by, n))
         wide_rows = [

@@ -74,6 +74,7 @@ def fit_models(
         seed=config.seed,
         broadcast_rows=config.broadcast_rows,
         group_sizes=scaler.sizes,
+        start=config.start,
     )
     scored = kmeans.assign(scaled)
     return FittedModels(by=by, scaler=scaler, kmeans=kmeans, scaled=scaled, scored=scored, config=config)

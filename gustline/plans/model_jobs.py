@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from gustline.config import DetectionConfig
 from gustline.operators import anomalies as anom
-from gustline.operators.features import assemble, fit_scaler, model_rows, scaled_vector
+from gustline.operators.features import assemble, fit_scaler, model_rows, scaled_names, scaled_vector
+from gustline.operators.kmeans import fit_kmeans, hash_start
 from gustline.operators.silhouette import silhouette
 from gustline.plans.detection import FittedModels, fit_global, fit_per_entity
+from gustline.session import written
 from gustline.sources.tables import read_readings
 
 CONFIG = DetectionConfig()
@@ -90,6 +92,25 @@ def silhouette_per_entity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return silhouette(m.scored, m.by, m.dims)
 
 
+def cluster_count_sweep(spark: SparkSession, tables_dir: str, most: int = 8) -> DataFrame:
+    """Cost and silhouette of each turbine's clustering into 2 to ``most``
+    clusters, to check the number in use.  One fit covers all turbines and
+    cluster counts: each pair is a group of its own."""
+    c = CONFIG
+    rows = model_rows(read_readings(spark, tables_dir), c.features, keep=[c.id_col, c.entity_col])
+    dims = scaled_names(c.features)
+    scaled = fit_scaler(rows, c.features, [c.entity_col]).transform(rows, c.broadcast_rows)
+    scaled = written(scaled.select(c.id_col, c.entity_col, *dims), "scaled")
+    counts = F.explode(F.sequence(F.lit(2), F.lit(most))).alias("k")
+    start = hash_start(scaled, [c.entity_col], dims, c.id_col, most, c.seed).select("*", counts).where("cluster < k")
+    by = [c.entity_col, "k"]
+    rows = scaled.select("*", counts)
+    model = fit_kmeans(rows, by, dims, c.id_col, most, c.max_iter, c.tol, broadcast_rows=c.broadcast_rows, initial=start)
+    assigned = written(model.assign(rows), "assigned")
+    cost = assigned.groupBy(*by).agg(F.sum(F.pow("distance_from_centroid", F.lit(2))).alias("cost"))
+    return cost.join(silhouette(assigned, by, dims, most), by)
+
+
 def silhouette_global(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean silhouette of the fleet-wide clustering."""
     m = _global(spark, tables_dir)

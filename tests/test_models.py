@@ -5,6 +5,7 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import reference_models as ref
 from gustline.config import DetectionConfig
@@ -213,7 +214,7 @@ def test_start_of_a_stuck_turbine_ships_few_rows(spark, monkeypatch):
     start = kmeans._local_initial(rows, ["g"], ["x"], "id", 3, 1, {("t",): 20_002})
     assert sorted(start[("t",)]) == [[1.0], [2.0], [3.0]]
     assert len(shipped) <= 3 and max(shipped) <= 16
-    table = kmeans._distributed_initial(rows, ["g"], ["x"], "id", 3, 1).orderBy("cluster").collect()
+    table = kmeans.hash_start(rows, ["g"], ["x"], "id", 3, 1).orderBy("cluster").collect()
     assert [[r["c_0"]] for r in table] == start[("t",)]
 
 
@@ -228,3 +229,68 @@ def test_given_start_holds_in_both_kmeans_paths(spark):
     assert [f.groups for f in fits] == [3, 3]
     near, far = (sorted((r["g"], r["cluster"], round(r["c_0"], 9)) for r in f.centroids.collect()) for f in fits)
     assert near == far
+
+
+def _blobs(spark, groups: int):
+    """Made-up points: three tight clusters a group, two of them small."""
+    rng = np.random.default_rng(4)
+    rows = []
+    for g in range(groups):
+        for centre, n in (((0, 0), 200), ((30, 0), 6), ((30, 40), 6)):
+            rows += [(f"g{g}", len(rows) + i, *map(float, p)) for i, p in enumerate(rng.normal(centre, 0.3, (n, 2)))]
+    return spark.createDataFrame(rows, "g string, id long, x double, y double")
+
+
+def test_parallel_start_costs_less_and_is_repeatable(spark):
+    from gustline.operators.kmeans import fit_kmeans
+
+    rows = _blobs(spark, 8)
+
+    def cost(**options):
+        model = fit_kmeans(rows, ["g"], ["x", "y"], "id", **options)
+        return dict(model.assign(rows).groupBy("g").agg(F.sum(F.col("distance_from_centroid") ** 2)).collect())
+
+    by_hash, parallel = cost(), cost(start="parallel")
+    assert max(parallel.values()) < 60  # every cluster found: 212 points at 2 * 0.3 ** 2
+    assert sum(parallel.values()) < 0.1 * sum(by_hash.values())
+    spread = cost(start="parallel", driver_model_rows=1, broadcast_rows=1)
+    assert spread == pytest.approx(parallel)
+    with pytest.raises(ValueError):
+        cost(start="other")
+
+
+def test_parallel_start_takes_as_many_jobs_for_any_number_of_groups(spark):
+    from gustline.operators.kmeans_start import parallel_start
+
+    jobs = []
+    for groups in (2, 12):
+        spark.sparkContext.setJobGroup(f"start-{groups}", "start")
+        found = parallel_start(_blobs(spark, groups), ["g"], ["x", "y"], "id", 3)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"start-{groups}")))
+        assert found.count() == 3 * groups
+    spark.sparkContext.setJobGroup("", "")
+    assert jobs[0] == jobs[1] > 0
+
+
+def test_parallel_start_of_few_and_no_vectors(spark):
+    from gustline.operators.kmeans_start import parallel_start
+
+    rows = spark.createDataFrame([("a", 1, 2.0), ("a", 2, 2.0), ("b", 3, 1.0), ("b", 4, 5.0)], "g string, id long, x double")
+    found = parallel_start(rows, ["g"], ["x"], "id", 3).collect()
+    assert sorted((r["g"], r["c_0"]) for r in found) == [("a", 2.0), ("b", 1.0), ("b", 5.0)]
+    assert sorted(r["c_0"] for r in parallel_start(rows, [], ["x"], "id", 3).collect()) == [1.0, 2.0, 5.0]
+    assert parallel_start(rows.limit(0), ["g"], ["x"], "id", 3).count() == 0
+
+
+def test_cluster_count_sweep_matches_numpy(spark, small_dir, per_entity, pdf):
+    from gustline.plans import model_jobs
+
+    got = {(r["windmill_id"], r["k"]): r for r in model_jobs.cluster_count_sweep(spark, small_dir).collect()}
+    assert len(got) == 7 * pdf["windmill_id"].nunique()
+    for g, part in pdf.groupby("windmill_id"):
+        z = ref.scale(part[ref.FEATURES].to_numpy(dtype="float64"))
+        for k in (2, 8):
+            _, _, d = ref.kmeans(z, part["reading_id"].to_numpy(), k=k)
+            assert got[(g, k)]["cost"] == pytest.approx(float((np.asarray(d) ** 2).sum()), rel=1e-9)
+    for r in silhouette(per_entity.scored, per_entity.by, per_entity.dims).collect():
+        assert got[(r["windmill_id"], 3)]["silhouette"] == pytest.approx(r["silhouette"], abs=1e-9)
