@@ -8,10 +8,15 @@ without the mark is a partial write from an interrupted run: it is ignored,
 never removed, and the output is written again into a new attempt.  Older
 attempts stay until an operator clears them, so a rerun never deletes a
 folder that an earlier run made.
+
+An output may carry a manifest: the versions of its inputs and the settings
+it was made from, in a file ``_made_from.json`` beside its data.  Asked for
+with other inputs or settings, the output counts as missing.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 from collections.abc import Callable
@@ -19,6 +24,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 ATTEMPT_PREFIX = "attempt-"
+MANIFEST = "_made_from.json"
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -37,8 +43,32 @@ def has_success_mark(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
-def latest_complete(spark: SparkSession, path: str) -> str | None:
-    """The newest complete attempt below ``path``, or None."""
+def _manifest_text(made_from: dict) -> str:
+    return json.dumps(made_from, sort_keys=True)
+
+
+def write_manifest(spark: SparkSession, path: str, made_from: dict) -> None:
+    """Note beside the finished output ``path`` what it was made from."""
+    p, fs = hadoop_path(spark, f"{path.rstrip('/')}/{MANIFEST}")
+    out = fs.create(p, False)
+    out.write(bytearray(_manifest_text(made_from).encode("utf-8")))
+    out.close()
+
+
+def is_made_from(spark: SparkSession, path: str, made_from: dict) -> bool:
+    """True when the manifest at ``path`` is whole and says ``made_from``."""
+    p, fs = hadoop_path(spark, f"{path.rstrip('/')}/{MANIFEST}")
+    if not fs.exists(p):
+        return False
+    stream = fs.open(p)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text == _manifest_text(made_from)
+
+
+def latest_complete(spark: SparkSession, path: str, made_from: dict | None = None) -> str | None:
+    """The newest complete attempt below ``path`` (made from ``made_from``,
+    if given), or None."""
     p, fs = hadoop_path(spark, path)
     if not fs.exists(p):
         return None
@@ -47,8 +77,10 @@ def latest_complete(spark: SparkSession, path: str) -> str | None:
         reverse=True,
     )
     for name in names:
-        if name.startswith(ATTEMPT_PREFIX) and has_success_mark(spark, f"{path.rstrip('/')}/{name}"):
-            return f"{path.rstrip('/')}/{name}"
+        attempt = f"{path.rstrip('/')}/{name}"
+        if name.startswith(ATTEMPT_PREFIX) and has_success_mark(spark, attempt):
+            if made_from is None or is_made_from(spark, attempt, made_from):
+                return attempt
     return None
 
 
@@ -80,19 +112,23 @@ def load_or_compute(
     write: Callable[[DataFrame, str], None],
     read: Callable[[str], DataFrame],
     refresh: bool = False,
+    made_from: dict | None = None,
 ) -> tuple[DataFrame, bool]:
     """Return the saved result at ``path`` if complete, else build it, save
     it as a new attempt and return it.  The second value tells whether a
     saved copy was reused.  ``refresh`` writes a new attempt regardless,
-    which then supersedes the earlier ones.
+    which then supersedes the earlier ones.  With ``made_from`` (inputs and
+    settings, as plain JSON values) only a copy made from the same is reused.
 
     The result is always read back from the saved copy, so a first run and
     a rerun return the same rows.
     """
     if not refresh:
-        done = latest_complete(spark, path)
+        done = latest_complete(spark, path, made_from)
         if done is not None:
             return read(done), True
     target = new_attempt(path)
     write(build(), target)
+    if made_from is not None:
+        write_manifest(spark, target, made_from)
     return read(target), False
