@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gustline.llm.store import saved, table
+from gustline.llm.store import free_names, saved, table
 from gustline.session import local_table, ship_by_value
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -186,12 +186,13 @@ def mixed(docs: DataFrame, config: MixConfig = MixConfig()) -> DataFrame:
     """The rows of ``docs`` as often as the mix takes them.  Identical rows
     all get the largest number of copies drawn for one of them."""
     plan = take_counts(docs, config).groupBy("doc_id", "source", "text_hash").agg(F.max("copies").alias("copies"))
-    plan = saved(plan.where("copies > 0"), "plan").toDF("_doc", "_source", "_hash", "_copies")
+    doc, source, text_hash, copies = free_names(docs, "_doc", "_source", "_hash", "_copies")
+    plan = saved(plan.where("copies > 0"), "plan").toDF(doc, source, text_hash, copies)
     same = (
-        (F.xxhash64("text") == F.col("_hash")) & F.col("doc_id").eqNullSafe(F.col("_doc")) & F.col("source").eqNullSafe(F.col("_source"))
+        (F.xxhash64("text") == F.col(text_hash)) & F.col("doc_id").eqNullSafe(F.col(doc)) & F.col("source").eqNullSafe(F.col(source))
     )
-    rows = docs.join(plan, same).withColumn("_copies", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
-    return rows.select(docs.columns)
+    rows = docs.join(plan, same).withColumn(copies, F.explode(F.sequence(F.lit(1).cast("long"), copies)))
+    return rows.select([f"`{c}`" for c in docs.columns])
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

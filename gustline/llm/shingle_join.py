@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gustline.llm.links import components
-from gustline.llm.store import saved, table
+from gustline.llm.store import free_names, saved, table
 from gustline.llm.words import hash_grams, hash_words, mix, smaller, text_bytes
 from gustline.session import ship_by_value
 
@@ -408,8 +408,9 @@ def keep_first(docs: DataFrame, config: JaccardConfig = JaccardConfig()) -> Data
     text all stay, as do texts without words, which are copies of nothing.
     """
     groups = saved(similarity_groups(docs, config), "groups").where("n_shingles > 0")
-    mark = lambda rows: rows.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash"))
+    doc, text_hash = free_names(docs, "_id", "_hash")
+    mark = lambda rows: rows.select(F.col("doc_id").alias(doc), F.col("text_hash").alias(text_hash)).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col(doc)) & (F.xxhash64("text") == F.col(text_hash))
     copies = saved(mark(groups.where("not (doc_id <=> component_id)")), "copies")
     again = groups.where("doc_id <=> component_id").groupBy("doc_id", "text_hash").count().where("count > 1")
     again = saved(mark(again), "repeated")

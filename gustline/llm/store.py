@@ -27,5 +27,13 @@ def thinned(rows: DataFrame, draw: str, wanted: int, total: int) -> DataFrame:
     return rows.where(F.pmod(F.col(draw), F.lit(1 << 40)) < int((1 << 40) * min(1.0, wanted / max(total, 1))))
 
 
+def free_names(df: DataFrame, *names: str) -> list[str]:
+    """The names, each with as many underscores added as it takes to differ
+    from every column of ``df``, whatever its case."""
+    taken = {c.lower() for c in df.columns}
+    longest = max((len(c) for c in taken), default=0)
+    return [n if n.lower() not in taken else n + "_" * (longest + 1 - len(n)) for n in names]
+
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")

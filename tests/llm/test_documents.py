@@ -190,3 +190,19 @@ def test_short_benchmark_items_are_found_word_for_word(spark, documents, prose):
     assert sorted((r["doc_id"], r["item_id"]) for r in found.collect()) == [(1, 1), (3, 2), (4, 2), (8, 5)]
     kept = decontaminate.without_benchmark(documents(rows), items)
     assert sorted(r["doc_id"] for r in kept.collect()) == [2, 5, 6, 7, 9]
+
+
+def test_columns_of_the_caller_come_back_unchanged(spark, prose):
+    """Made-up columns with the names that the operators use inside."""
+    text = prose(60, 1)
+    names = ["_id", "_hash", "_doc", "_source", "_copies", "words", "folder", "best", "windows", "others", "a.b", "stated"]
+    rows = [(i, t, "s", f"r/{i}", *[f"{n}{i}" for n in names]) for i, t in enumerate([text, text, prose(60, 2), None])]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "source", "path", *names])
+    kept = shingle_join.keep_first(docs)
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == [rows[0], *rows[2:]]
+    taken = mixing.mixed(docs)
+    assert taken.columns == docs.columns and {tuple(r) for r in taken.collect()} <= set(rows) and not taken.isEmpty()
+    licensed = licenses.with_licences(docs)
+    others = [c for c in docs.columns if c != "text"]
+    assert licensed.columns == [*others, "licence", "cosine", "licensed_by"]
+    assert sorted(tuple(r)[: len(others)] for r in licensed.collect()) == [(r[0], *r[2:]) for r in rows]
