@@ -206,23 +206,29 @@ def _signature_table(docs: DataFrame, common: np.ndarray, config: JaccardConfig)
 
 
 def _candidate_groups(docs: DataFrame, common: np.ndarray, config: JaccardConfig) -> DataFrame:
-    """(bucket, key): different sets that share a signature.
+    """(bucket, key, side): different sets that share a signature.
 
     Buckets with the same members are one bucket.
     """
-    return _buckets(_signature_table(docs, common, config))
+    return _buckets(_signature_table(docs, common, config).withColumn("side", F.lit(0)))
 
 
 def _buckets(signs: DataFrame) -> DataFrame:
-    """(bucket, key) of the signatures (sign, key) that several sets have."""
+    """(bucket, key, side) of the signatures (sign, key, side) that several sets have.
+
+    Members on side 0 may be similar to each other, those on side 1 only to
+    members on side 2.
+    """
     same = Window.partitionBy("sign")
     rows = signs.select(
         "key",
+        "side",
         F.min("key").over(same).alias("low"),
         F.max("key").over(same).alias("high"),
-        F.bit_xor(F.xxhash64("key")).over(same).alias("bucket"),
+        (F.min("side").over(same) < F.max("side").over(same)).alias("facing"),
+        F.bit_xor(F.xxhash64("key", "side")).over(same).alias("bucket"),
     )
-    return rows.where("low < high").select("bucket", "key").distinct()
+    return rows.where("low < high and (side = 0 or facing)").select("bucket", "key", "side").distinct()
 
 
 def _gram_table(docs: DataFrame, wanted: DataFrame, config: JaccardConfig) -> DataFrame:
@@ -287,39 +293,60 @@ def _links(pairs: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
     return _both(some, grams, "grams").mapInArrow(certain, "a long, b long")
 
 
-def differences(own: np.ndarray, centre: np.ndarray, percent: int) -> np.ndarray:
-    """Shingles in which a set differs from a central one, as many as needed.
+def differences(own: np.ndarray, centre: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles in which a set differs from a central one: as many as needed to
+    meet a similar set that is not similar to the centre, and, if this set is
+    not either, as many as needed to meet one that is.
 
-    Let two sets be similar, but not both to the centre.  What tells them apart
-    is what only one of their differences from the centre holds, so these
-    differences must overlap; as the sets differ in at most ``k`` shingles, the
-    first ``k + 1`` of each, in one order for all, have a shingle in common.
-    Shingles that the centre lacks come first, since few copies share them.
+    What tells two sets apart is what only one of their differences from the
+    centre holds, at most ``k`` shingles if they are similar.  The first of each
+    difference, in one order for all, have a shingle in common once they are
+    more than the other set can lack.  A partner far from the centre has more
+    than ``k`` differences, so it lacks at most about half of this set's; one
+    near the centre may lack ``k``.  Shingles that the centre lacks come first,
+    since few copies share them.
     """
     new = np.setdiff1d(own, centre, assume_unique=True)
     gone = np.setdiff1d(centre, own, assume_unique=True)
-    return np.concatenate((new, gone))[: most_different(len(own) + len(own) * 100 // percent, percent) + 1]
+    both = np.concatenate((new, gone))
+    larger = -((100 - percent) * (len(centre) - len(own)) // (100 + percent))
+    most = most_different(len(own) + len(own) * 100 // percent, percent)
+    return both[: max(0, min((len(both) - 1 + larger) // 2, most) + 1)], both[: most + 1]
 
 
 def _narrowed(rows: DataFrame, central: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
-    """a, b, linked and signs: each set compared with the central one (b) of its
-    buckets, and the signatures it shares with every other possible partner."""
+    """a, b, linked, alike and across: each set compared with the central one (b)
+    of its buckets, and the signatures it shares with every possible partner that
+    is as near to the centre (``alike``) or not (``across``).  Sets linked to the
+    centre are connected, so they need no signatures for each other."""
 
     def run(batches):
         for batch in batches:
-            linked, signs = [], []
+            linked, alike, across = [], [], []
             for centre, x, y in zip(batch.column("b").to_pylist(), batch.column("x"), batch.column("y")):
                 x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                linked.append(_similar(x, y, percent))
-                signs.append(mix(differences(x, y, percent) + np.uint64(centre % 2**64)).view(np.int64))
+                near, seed = _similar(x, y, percent), mix(np.array([centre % 2**64], np.uint64))
+                few, many = differences(x, y, percent)
+                linked.append(near)
+                alike.append(mix((few[:0] if near else few) + seed).view(np.int64))
+                across.append(mix((few if near else many) + seed + np.uint64(1)).view(np.int64))
+            lists = [pa.array(signs, pa.list_(pa.int64())) for signs in (alike, across)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_()), pa.array(signs, pa.list_(pa.int64()))],
-                ["a", "b", "linked", "signs"],
+                [batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_()), *lists], ["a", "b", "linked", "alike", "across"]
             )
 
     heads = rows.join(central, "key").groupBy("bucket").agg(F.max(F.struct("central", "key")).alias("head"))
     pairs = rows.join(heads, "bucket").select(F.col("key").alias("a"), F.col("head.key").alias("b")).where("a <> b")
-    return _both(pairs.distinct(), grams, "grams").mapInArrow(run, "a long, b long, linked boolean, signs array<long>")
+    return _both(pairs.distinct(), grams, "grams").mapInArrow(
+        run, "a long, b long, linked boolean, alike array<long>, across array<long>"
+    )
+
+
+def _narrower_groups(compared: DataFrame) -> DataFrame:
+    """Buckets of the signatures that a comparison with central members gave."""
+    alike = compared.select(F.explode("alike").alias("sign"), F.col("a").alias("key"), F.lit(0).alias("side"))
+    side = F.when(F.col("linked"), 1).otherwise(2).alias("side")
+    return _buckets(alike.union(compared.select(F.explode("across").alias("sign"), F.col("a").alias("key"), side)))
 
 
 def _open_groups(groups: DataFrame, roots: DataFrame | None) -> DataFrame:
@@ -327,7 +354,7 @@ def _open_groups(groups: DataFrame, roots: DataFrame | None) -> DataFrame:
     if roots is None:
         return groups.withColumn("root", F.col("key"))
     rows = groups.join(roots.withColumnRenamed("node", "key"), "key", "left").select(
-        "bucket", "key", F.coalesce("root", "key").alias("root")
+        "bucket", "key", "side", F.coalesce("root", "key").alias("root")
     )
     mixed = rows.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     return rows.join(mixed.select("bucket"), "bucket", "left_semi")
@@ -348,11 +375,12 @@ def _with_heads(rows: DataFrame, central: DataFrame) -> DataFrame:
 
 
 def _open_pairs(rows: DataFrame) -> DataFrame:
-    """Every pair of members of one bucket that belong to different components."""
-    sides = rows.select("bucket", "root").distinct()
+    """Every pair of members of one bucket that may be similar and belong to
+    different components."""
+    members = rows.select("bucket", F.col("root").alias("other"), F.col("side").alias("facing"), F.col("key").alias("b"))
     return (
-        rows.join(sides.withColumnRenamed("root", "other"), "bucket").where("root < other")
-        .join(rows.select("bucket", F.col("root").alias("other"), F.col("key").alias("b")), ["bucket", "other"])
+        rows.join(members.drop("b").distinct(), "bucket").where("root < other and (side = 0 or side <> facing)")
+        .join(members, ["bucket", "other", "facing"])
         .select(F.col("key").alias("a"), "b").distinct()
     )
 
@@ -373,7 +401,7 @@ def similar_sets(docs: DataFrame, n_docs: int, config: JaccardConfig) -> DataFra
         elif step <= config.narrow_rounds:
             compared = saved(_narrowed(rows, central, grams, config.percent), "differences")
             found = compared.where("linked").select("a", "b")
-            groups = saved(_buckets(compared.select(F.explode("signs").alias("sign"), F.col("a").alias("key"))), "buckets")
+            groups = saved(_narrower_groups(compared), "buckets")
         else:
             found = saved(_links(_open_pairs(rows), grams, config.percent), "found")
         if not found.isEmpty():

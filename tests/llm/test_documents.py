@@ -169,15 +169,21 @@ def test_differences_from_a_centre_overlap_for_similar_sets():
         kept = rng.permutation(own)[edits:]
         return np.unique(np.concatenate((kept, rng.integers(10_000, 10_040, edits).astype(np.uint64))))
 
-    met = 0
-    for _ in range(400):
+    far = across = 0
+    for _ in range(1000):
         x = changed(centre, int(rng.integers(0, 15)))
-        y = changed(x, int(rng.integers(0, 6)))
+        y = changed(x, int(rng.integers(0, 6)))[int(rng.integers(0, 4)) :]
         near = [shingle_join._similar(a, b, 80) for a, b in ((x, y), (x, centre), (y, centre))]
-        if near[0] and not (near[1] and near[2]):
-            met += 1
-            assert np.isin(shingle_join.differences(x, centre, 80), shingle_join.differences(y, centre, 80)).any()
-    assert met > 20
+        if not near[0] or near[1] and near[2]:
+            continue
+        (x_few, x_many), (y_few, y_many) = (shingle_join.differences(own, centre, 80) for own in (x, y))
+        if near[1] or near[2]:
+            across += 1
+            assert np.isin(*((x_few, y_many) if near[1] else (x_many, y_few))).any()
+        else:
+            far += 1
+            assert np.isin(x_few, y_few).any()
+    assert far > 20 and across > 20
 
 
 def test_short_benchmark_items_are_found_word_for_word(spark, documents, prose):
