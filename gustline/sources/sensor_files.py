@@ -67,7 +67,10 @@ def parse_files(picked: DataFrame) -> DataFrame:
         F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0))), lambda l: F.trim(l) != ""
     )
     parsed = parsed.withColumn("_header", header).withColumn("_data", data)
-    too_long = F.exists("_data", lambda l: F.size(F.split(l, ",")) > F.size("_header"))
+    # The header stays out of the function of a line: there, its text would be
+    # split again for every line.
+    longest = F.aggregate("_data", F.lit(0), lambda n, l: F.greatest(n, F.size(F.split(l, ","))))
+    too_long = longest > F.size("_header")
     rejected = (F.col("size_bytes") == 0) | (F.col("content") == "") | too_long
     return (
         parsed.withColumn("rejected", rejected)

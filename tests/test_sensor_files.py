@@ -1,6 +1,7 @@
 """Raw CSV exports: picking, rejection, alignment by header name, tagging."""
 
 import datetime
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,6 +53,19 @@ def test_report(tables):
     }
 
 
+def test_long_files_take_time_in_proportion(tables, spark):
+    """Checking a file must not split its whole text once more for each line."""
+    _, farms = tables
+    files = spark.createDataFrame(
+        [(f"{FOLDER}/comma_{i}.csv", 1, "a,b\n" + "1,2\n" * 20_000 + last) for i, last in enumerate(["3", "3,4,5"])],
+        "file_path string, size_bytes bigint, content string",
+    )
+    began = time.monotonic()
+    accepted = tag_source(parse_files(pick_files(files, farms))).where("not rejected").select("farm", "windmill_id").collect()
+    assert [tuple(r) for r in accepted] == [("Farm A", "comma_0")]
+    assert time.monotonic() - began < 30
+
+
 def test_rows_aligned_by_name(tables):
     files, farms = tables
     parsed = tag_source(parse_files(pick_files(files, farms)))
