@@ -243,17 +243,17 @@ def _search(nodes: DataFrame, index: VectorIndex, width: int, kind: type) -> Dat
         ),
         "blocks",
     )
-    # Every two blocks meet once: the one of the lower cell is looked up in the other.
-    asking = blocks.select(F.col("cell").alias("from_cell"), F.col("block").alias("from_block"), F.explode("near").alias("cell"))
-    meetings = saved(asking.join(blocks.select("cell", "block"), "cell").where("from_cell < cell or from_block <= block"), "meetings")
-    parts = 1 + meetings.count() // config.task_pairs
-    both = ["from_cell", "from_block", "cell", "block"]
+    # Every two blocks meet once: the one of the lower cell is looked up in the
+    # other.  Tasks read their blocks from one shuffled copy of each side, so
+    # that disk use grows with the vectors and not with the pairs.
+    parts = 1 + int(blocks.count() / (2 * config.task_pairs) ** 0.5)
     asked = blocks.select(
-        F.col("cell").alias("from_cell"), F.col("block").alias("from_block"),
+        F.col("cell").alias("from_cell"), F.col("block").alias("from_block"), "near",
         F.col("keys").alias("asked"), F.col("weights").alias("asked_weights"), F.col("vectors").alias("points"),
     )
-    asked = meetings.join(asked, ["from_cell", "from_block"]).repartition(parts, *both)
-    pairs = asked.join(meetings.join(blocks.drop("near"), ["cell", "block"]).repartition(parts, *both), both)
+    other = blocks.drop("near").repartition(parts).hint("shuffle_replicate_nl")
+    meet = F.array_contains("near", F.col("cell")) & ((F.col("from_cell") < F.col("cell")) | (F.col("from_block") <= F.col("block")))
+    pairs = asked.repartition(parts).join(other, meet).drop("near")
 
     def match(batches):
         own = VectorIndex(*shipped.value, config)

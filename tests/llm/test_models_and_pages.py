@@ -6,7 +6,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 
-from gustline.llm import toxicity, url_filter, vector_dedup, web_archive
+from gustline.llm import store, toxicity, url_filter, vector_dedup, web_archive
 
 
 def test_gradient_matches_finite_differences():
@@ -116,3 +116,19 @@ def test_pipeline_stages_keep_columns_and_drop_what_they_should(spark, small_dir
         after = stage(spark, docs, small_dir)
         assert after.columns == docs.columns, name
         assert after.count() > 0.3 * docs.count(), name
+
+
+def test_vectors_are_not_copied_for_each_pair_of_blocks(spark, monkeypatch):
+    """What the pairing of blocks writes to disk grows with the vectors only."""
+    plans = {}
+
+    def saved(df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return store.saved(df, label)
+
+    monkeypatch.setattr(vector_dedup, "saved", saved)
+    rows = [(i, [float(i % 7 - 3), float(i % 5 - 2), 1.0 + i]) for i in range(200)]
+    config = vector_dedup.VectorConfig(cell_rows=30, block_rows=20)
+    assert vector_dedup.link_counts(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), config).count() == 200
+    above_the_join = plans["matches"].split("CartesianProduct")[0]
+    assert "Exchange" not in above_the_join and "Join" not in above_the_join
