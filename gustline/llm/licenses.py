@@ -14,7 +14,9 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -189,7 +191,9 @@ def statements(files: DataFrame, config: LicenceConfig = LicenceConfig()) -> Dat
                 {"before": i, "length": len(words), "need": need, "terms": list(vector)} for i, x in enumerate(words) if x == w
             )
     places = lookup(around, "array<struct<before:int,length:int,need:int,terms:array<string>>>")
-    rows = rows.withColumn("words", terms(F.col("text")))
+    # Few texts hold such a word at all; only those are cut into words.
+    holds = reduce(lambda a, b: a | b, (F.col("lower").contains(w) for w in sorted(around)), F.lit(False))
+    rows = rows.withColumn("lower", F.lower("text")).withColumn("words", F.when(holds, terms(F.col("text"))).otherwise(F.array().cast("array<string>")))
     hits = F.filter(F.transform("words", lambda w, i: F.when(w.isin(*around), F.struct(w.alias("w"), i.alias("i")))), lambda h: h.isNotNull())
     start = lambda h, p: F.greatest(h.i - p.before + 1, F.lit(1))
     shared = lambda h, p: F.size(F.array_intersect(F.slice("words", start(h, p), p.length), p.terms))
@@ -229,9 +233,12 @@ def with_licences(files: DataFrame, config: LicenceConfig = LicenceConfig()) ->
     )
     parts = F.split(F.rtrim("folder", F.lit("/")), "/")
     above = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.concat(F.array_join(F.slice(parts, 1, n), "/"), F.lit("/")))
-    nearest = (
+    # Written out, since Spark then knows how small it is and need not gather a
+    # folder's files in one task to join them.
+    nearest = saved(
         found.where("folder is not null").select("folder").distinct().select("folder", F.explode(above).alias("above"))
-        .join(folders, "above").groupBy("folder").agg(F.max(F.struct(F.length("above").alias("n"), "above", "given")).alias("near"))
+        .join(folders, "above").groupBy("folder").agg(F.max(F.struct(F.length("above").alias("n"), "above", "given")).alias("near")),
+        "folder_licences",
     )
     rows = found.join(nearest, "folder", "left")
     return rows.select(
@@ -241,9 +248,28 @@ def with_licences(files: DataFrame, config: LicenceConfig = LicenceConfig()) ->
     )
 
 
+def is_notice(text: Column, config: LicenceConfig = LicenceConfig()) -> Column:
+    """True for a text of which one licence statement or title, on a line of
+    its own, is at least half: a licence notice with hardly any other text."""
+    known = [t for _, t in (*config.titles, *config.templates)]
+    plain = lambda x: F.array_join(terms(x), " ")
+    stated = F.exists(
+        F.split(text, r"[\r\n]+"),
+        lambda x: (2 * F.length(x) >= F.length(text)) & plain(x).isin(*[" ".join(re.findall(TERM, t.lower())) for t in known]),
+    )
+    # Longer texts cannot be notices, whatever stands around the statement.
+    return F.when(F.length(text) <= 4 * max(map(len, known)), stated).otherwise(F.lit(False))
+
+
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The licence of every document, filed as source/language/id."""
+    """The licence of every document, filed as source/language/id.
+
+    Documents have no file names.  One that is little more than a licence
+    notice is filed as source/language/LICENSE.id, and so licenses those
+    beside it that state nothing; ``licensed_by`` tells which these are.
+    """
     part = lambda c: F.coalesce(F.col(c).cast("string"), F.lit("unknown"))
     docs = table(spark, tables_dir, "documents")
-    path = F.concat_ws("/", part("source"), part("lang"), part("doc_id"))
+    name = F.concat(F.when(is_notice(F.col("text")), F.lit("LICENSE.")).otherwise(F.lit("")), part("doc_id"))
+    path = F.concat_ws("/", part("source"), part("lang"), name)
     return with_licences(docs.select("doc_id", path.alias("path"), "text"))

@@ -212,3 +212,15 @@ def test_columns_of_the_caller_come_back_unchanged(spark, prose):
     others = [c for c in docs.columns if c != "text"]
     assert licensed.columns == [*others, "licence", "cosine", "licensed_by"]
     assert sorted(tuple(r)[: len(others)] for r in licensed.collect()) == [(r[0], *r[2:]) for r in rows]
+
+
+def test_a_notice_among_documents_licenses_its_folder(spark, tmp_path):
+    # Made-up documents: 1 is hardly more than a notice, 2 and 3 lie beside it.
+    long = "many words of prose " * 20
+    rows = [
+        (1, "Onan the.\nReleased under the MIT License.", "en", "a"), (2, long, "en", "a"),
+        (3, long + "\nLicensed under CC BY 4.0.", "en", "a"), (4, long, "de", "a"), (5, None, "en", "b"),
+    ]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r["doc_id"]: (r["licence"], r["licensed_by"]) for r in licenses.document_licences(spark, str(tmp_path)).collect()}
+    assert got == {1: ("MIT", "statement"), 2: ("MIT", "/a/en/"), 3: ("CC-BY-4.0", "statement"), 4: (None, None), 5: (None, None)}
