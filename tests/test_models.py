@@ -294,3 +294,35 @@ def test_cluster_count_sweep_matches_numpy(spark, small_dir, per_entity, pdf):
             assert got[(g, k)]["cost"] == pytest.approx(float((np.asarray(d) ** 2).sum()), rel=1e-9)
     for r in silhouette(per_entity.scored, per_entity.by, per_entity.dims).collect():
         assert got[(r["windmill_id"], 3)]["silhouette"] == pytest.approx(r["silhouette"], abs=1e-9)
+
+
+def test_cluster_counts_fitted_together_match_single_fits(spark):
+    """One set of passes serves all counts, for long and short runs of a group."""
+    from gustline.operators.kmeans import fit_counts, fit_kmeans, hash_start
+
+    dims = ["x", "y", "z"]
+    values = [F.expr(f"CAST(id * id * {p} % 1009 AS DOUBLE) AS {d}") for p, d in zip((3, 7, 31), dims)]
+    long_runs = spark.range(4000).select(F.expr("IF(id < 3000, 'a', 'b') AS g"), "id", *values).coalesce(1)
+    short_runs = spark.range(600).select(F.expr("CAST(id % 4 AS STRING) AS g"), "id", *values)
+    for rows in (long_runs, short_runs.unionByName(spark.createDataFrame([("one", 600, 1.0, 1.0, 1.0)], short_runs.schema))):
+        start = hash_start(rows, ["g"], dims, "id", 8, 42)
+        jobs = []
+        for counts in ([8], [2, 5, 8]):
+            spark.sparkContext.setJobGroup(f"counts-{counts}", "counts")
+            models = fit_counts(rows, ["g"], dims, "id", counts, start, max_iter=3)
+            jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"counts-{counts}")))
+        spark.sparkContext.setJobGroup("", "")
+        assert jobs[0] == jobs[1] > 0
+        spread = fit_counts(rows, ["g"], dims, "id", [8], start, max_iter=3, driver_model_rows=1)[8]
+        for k, model in models.items():
+            alone = fit_kmeans(rows, ["g"], dims, "id", k, max_iter=3)
+            alone.state = None  # assigned by generated code
+            assigned, expected = model.assign(rows), alone.assign(rows)
+            near, far = ({r["id"]: (r["cluster"], round(r["distance_from_centroid"], 6)) for r in a.collect()} for a in (assigned, expected))
+            assert near == far
+            scores = [dict(silhouette(assigned, ["g"], dims, k, driver_model_rows=n).collect()) for n in (1000, 0)]
+            assert scores[0].keys() == scores[1].keys()
+            assert all(scores[0][g] == pytest.approx(scores[1][g], abs=1e-9) for g in scores[0])
+        assert sorted(map(tuple, spread.centroids.select("g", "cluster").collect())) == sorted(
+            map(tuple, models[8].centroids.select("g", "cluster").collect())
+        )
