@@ -7,7 +7,8 @@ and subsets of partitions are enumerated, so many that two similar sets must
 agree in at least one subset.  Each subset's content is one signature, and
 only sets that share a signature are compared.  Within a large group of
 copies this is done through their central member: two copies that differ too
-much from it can only be similar if they differ from it in the same shingles.  Shingles of passages that
+much from it can only be similar if they differ from it in the same shingles,
+of which the rarest are looked at.  Shingles of passages that
 very many texts share are left out of signatures where enough others remain;
 two sets differ no more without them.  Every comparison counts the shared
 shingles exactly, and no pair that could link is left out.
@@ -300,53 +301,82 @@ def differences(own: np.ndarray, centre: np.ndarray, percent: int) -> tuple[np.n
 
     What tells two sets apart is what only one of their differences from the
     centre holds, at most ``k`` shingles if they are similar.  The first of each
-    difference, in one order for all, have a shingle in common once they are
+    difference, in any one order for all, have a shingle in common once they are
     more than the other set can lack.  A partner far from the centre has more
     than ``k`` differences, so it lacks at most about half of this set's; one
-    near the centre may lack ``k``.  Shingles that the centre lacks come first,
-    since few copies share them.
+    near the centre may lack ``k``.
     """
-    new = np.setdiff1d(own, centre, assume_unique=True)
-    gone = np.setdiff1d(centre, own, assume_unique=True)
-    both = np.concatenate((new, gone))
+    both = np.setxor1d(own, centre, assume_unique=True)
     larger = -((100 - percent) * (len(centre) - len(own)) // (100 + percent))
     most = most_different(len(own) + len(own) * 100 // percent, percent)
     return both[: max(0, min((len(both) - 1 + larger) // 2, most) + 1)], both[: most + 1]
 
 
+def _centres(rows: DataFrame, central: DataFrame) -> DataFrame:
+    """bucket, b: the most central of all sets that share a bucket with a member.
+
+    A bucket of copies that were changed alike lacks their original, but its
+    members meet it in other buckets.  Compared with that, they differ in
+    little that all of them have.
+    """
+    own = rows.join(central, "key").groupBy("bucket").agg(F.max(F.struct("central", "key")).alias("head"))
+    met = rows.join(own, "bucket").groupBy("key").agg(F.max("head").alias("head"))
+    return rows.join(met, "key").groupBy("bucket").agg(F.max("head").alias("head")).select("bucket", F.col("head.key").alias("b"))
+
+
 def _narrowed(rows: DataFrame, central: DataFrame, grams: DataFrame, percent: int) -> DataFrame:
-    """a, b, linked, alike and across: each set compared with the central one (b)
-    of its buckets, and the signatures it shares with every possible partner that
-    is as near to the centre (``alike``) or not (``across``).  Sets linked to the
-    centre are connected, so they need no signatures for each other."""
+    """a, b, linked, signs, few and many: each set compared with the central one
+    (b) of its buckets, a signature for each difference, and how many of these it
+    takes to meet every possible partner (the lengths of ``differences``)."""
 
     def run(batches):
         for batch in batches:
-            linked, alike, across = [], [], []
+            linked, signs, few, many = [], [], [], []
             for centre, x, y in zip(batch.column("b").to_pylist(), batch.column("x"), batch.column("y")):
                 x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
-                near, seed = _similar(x, y, percent), mix(np.array([centre % 2**64], np.uint64))
-                few, many = differences(x, y, percent)
-                linked.append(near)
-                alike.append(mix((few[:0] if near else few) + seed).view(np.int64))
-                across.append(mix((few if near else many) + seed + np.uint64(1)).view(np.int64))
-            lists = [pa.array(signs, pa.list_(pa.int64())) for signs in (alike, across)]
+                seed = mix(np.array([centre % 2**64], np.uint64))
+                linked.append(_similar(x, y, percent))
+                signs.append(mix(np.setxor1d(x, y, assume_unique=True) + seed).view(np.int64))
+                needed = differences(x, y, percent)
+                few.append(len(needed[0]))
+                many.append(len(needed[1]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_()), *lists], ["a", "b", "linked", "alike", "across"]
+                [
+                    batch.column("a"), batch.column("b"), pa.array(linked, pa.bool_()), pa.array(signs, pa.list_(pa.int64())),
+                    pa.array(few, pa.int32()), pa.array(many, pa.int32()),
+                ],
+                ["a", "b", "linked", "signs", "few", "many"],
             )
 
-    heads = rows.join(central, "key").groupBy("bucket").agg(F.max(F.struct("central", "key")).alias("head"))
-    pairs = rows.join(heads, "bucket").select(F.col("key").alias("a"), F.col("head.key").alias("b")).where("a <> b")
+    pairs = rows.join(_centres(rows, central), "bucket").select(F.col("key").alias("a"), "b").where("a <> b")
     return _both(pairs.distinct(), grams, "grams").mapInArrow(
-        run, "a long, b long, linked boolean, alike array<long>, across array<long>"
+        run, "a long, b long, linked boolean, signs array<long>, few int, many int"
     )
 
 
 def _narrower_groups(compared: DataFrame) -> DataFrame:
-    """Buckets of the signatures that a comparison with central members gave."""
-    alike = compared.select(F.explode("alike").alias("sign"), F.col("a").alias("key"), F.lit(0).alias("side"))
-    side = F.when(F.col("linked"), 1).otherwise(2).alias("side")
-    return _buckets(alike.union(compared.select(F.explode("across").alias("sign"), F.col("a").alias("key"), side)))
+    """Buckets of the signatures that a comparison with central members gave.
+
+    Each set keeps its rarest ones, so that what many copies have in common
+    brings hardly any of them together.  Sets linked to the centre are
+    connected, so they need no signatures for each other.
+    """
+    every = compared.select("a", "b", "linked", "few", "many", F.size("signs").alias("n"), F.explode("signs").alias("sign"))
+    shared = every.withColumn("often", F.count(F.lit(1)).over(Window.partitionBy("sign"))).where("often > 1")
+    # Those that no other set has come first; they are counted, not kept.
+    own = Window.partitionBy("a", "b")
+    before = F.col("n") - F.count(F.lit(1)).over(own)
+    ranked = shared.withColumn("place", before + F.row_number().over(own.orderBy("often", "sign")))
+    # Bits turned over tell partners on the other side of the centre's reach apart.
+    places = F.array(
+        F.when(F.expr("not linked and place <= few"), F.struct("sign", F.lit(0).alias("side"))),
+        F.when(
+            F.expr("place <= if(linked, few, many)"),
+            F.struct(F.bitwise_not("sign").alias("sign"), F.when(F.col("linked"), 1).otherwise(2).alias("side")),
+        ),
+    )
+    kept = ranked.select(F.col("a").alias("key"), F.explode(places).alias("at")).where("at is not null")
+    return _buckets(kept.select("key", "at.sign", "at.side"))
 
 
 def _open_groups(groups: DataFrame, roots: DataFrame | None) -> DataFrame:

@@ -39,6 +39,19 @@ def test_similarity_groups_match_brute_force(documents, prose, size, percent):
     assert sum(c != d for d, _, c in got) > 20
 
 
+def test_copies_changed_alike_are_not_all_compared_with_each_other(documents, prose, monkeypatch):
+    # Made-up copies that replace words at some of the same places: too far from the original and each other.
+    words, draw, compared = prose(150, 1).split(), np.random.default_rng(3), []
+    rows = [(0, " ".join(words), "s")]
+    for i in range(1, 400):
+        places = set(draw.choice(150, 4 + i % 6, replace=False).tolist())
+        rows.append((i, " ".join(f"new{i}" if n in places else w for n, w in enumerate(words)), "s"))
+    links = shingle_join._links
+    monkeypatch.setattr(shingle_join, "_links", lambda pairs, *more: compared.append(pairs.count()) or links(pairs, *more))
+    shingle_join.similarity_groups(documents(rows), shingle_join.JaccardConfig(4, 85)).collect()
+    assert sum(compared) < 5 * len(rows)
+
+
 def test_keep_first_keeps_one_of_each_group_and_all_else(documents, prose):
     text = prose(80, 1)
     docs = documents([(5, text, "a"), (2, text, "b"), (2, text, "b"), (7, _changed(text, 79, 3), "c"), (2, prose(50, 9), "a"), (8, None, "a"), (8, None, "a"), (None, prose(40, 4), "a")])
