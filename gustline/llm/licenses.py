@@ -16,7 +16,6 @@ import json
 import math
 import re
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,7 +159,19 @@ def statements(files: DataFrame, config: LicenceConfig = LicenceConfig()) -> Dat
     for_lines, for_windows = templates[: len(config.titles) + len(config.templates)], templates[len(config.titles) :]
     # One literal for a whole table: a literal for each number takes minutes to build.
     lookup = lambda values, kind: F.from_json(F.lit(json.dumps(values)), f"map<string,{kind}>")
-    weight = lookup(idf, "double")
+    strings = lambda values: F.array(*map(F.lit, sorted(values))).cast("array<string>")
+    weight, vocabulary = lookup(idf, "double"), strings(idf)
+
+    def square(own: Column, w: Column) -> Column:
+        times = F.size(own) - F.size(F.array_remove(own, w))
+        return F.pow(times * F.coalesce(weight[w], F.lit(rare)), F.lit(2.0))
+
+    def reachable(own: Column) -> Column:
+        """False if the terms that no template has keep the cosine below the
+        threshold.  This spares long lines the full comparison."""
+        known = F.aggregate(F.array_intersect(own, vocabulary), F.lit(0.0), lambda s, w: s + square(own, w))
+        other = F.size(F.array_except(own, vocabulary)) * rare**2
+        return known * (1 + 1e-9) >= (known + other) * config.least_cosine**2
 
     def comparison(chosen: list):
         """A function from an array of terms to its best (cosine, licence)."""
@@ -170,16 +181,14 @@ def statements(files: DataFrame, config: LicenceConfig = LicenceConfig()) -> Dat
 
         def compare(own: Column) -> Column:
             dots = F.aggregate(own, nothing, lambda s, w: F.zip_with(s, F.coalesce(by_term[w], nothing), lambda a, b: a + b))
-            square = lambda w: F.pow(F.size(F.filter(own, lambda x: x == w)) * F.coalesce(weight[w], F.lit(rare)), F.lit(2.0))
-            norm = F.sqrt(F.aggregate(F.array_distinct(own), F.lit(0.0), lambda s, w: s + square(w)))
+            norm = F.sqrt(F.aggregate(F.array_distinct(own), F.lit(0.0), lambda s, w: s + square(own, w)))
             scored = F.zip_with(dots, F.array(*map(F.lit, names)), lambda d, n: F.struct((d / F.greatest(norm, F.lit(1e-9))).alias("cosine"), n.alias("licence")))
             return F.array_max(scored)
 
         return compare
 
-    anchors = "|".join(w.replace(".", r"\.").replace("+", r"\+") for w in _anchors([t[2] for t in for_lines], config.least_cosine))
-    lines = F.filter(F.split("text", r"[\r\n]+"), lambda x: x.rlike(rf"(?i)(?<![a-z0-9])({anchors})(?![a-z0-9])"))
-    in_lines = F.array_max(F.transform(F.transform(lines, terms), comparison(for_lines)))
+    telling = _anchors([t[2] for t in for_lines], config.least_cosine)
+    anchors = "|".join(w.replace(".", r"\.").replace("+", r"\+") for w in telling)
 
     # Where a window starts before each distinctive word, its length, and how
     # many of the template's terms it must hold to reach the threshold at all.
@@ -191,9 +200,14 @@ def statements(files: DataFrame, config: LicenceConfig = LicenceConfig()) -> Dat
                 {"before": i, "length": len(words), "need": need, "terms": list(vector)} for i, x in enumerate(words) if x == w
             )
     places = lookup(around, "array<struct<before:int,length:int,need:int,terms:array<string>>>")
-    # Few texts hold such a word at all; only those are cut into words.
-    holds = reduce(lambda a, b: a | b, (F.col("lower").contains(w) for w in sorted(around)), F.lit(False))
-    rows = rows.withColumn("lower", F.lower("text")).withColumn("words", F.when(holds, terms(F.col("text"))).otherwise(F.array().cast("array<string>")))
+    # Few texts share enough terms with any template; only those are looked at line by line and word by word.
+    rows = rows.withColumn("words", terms(F.col("text"))).withColumn("found", F.array_intersect("words", vocabulary))
+    lines = F.when(F.arrays_overlap("found", strings(telling)), F.split("text", r"[\r\n]+")).otherwise(strings([]))
+    lines = F.filter(lines, lambda x: x.rlike(rf"(?i)(?<![a-z0-9])({anchors})(?![a-z0-9])"))
+    in_lines = F.array_max(F.transform(F.filter(F.transform(lines, terms), reachable), comparison(for_lines)))
+    enough = lambda w: F.exists(places[w], lambda p: F.size(F.array_intersect("found", p.terms)) >= p.need)
+    holds = F.exists(F.array_intersect("found", strings(around)), enough)
+    rows = rows.withColumn("words", F.when(holds, F.col("words")).otherwise(strings([])))
     hits = F.filter(F.transform("words", lambda w, i: F.when(w.isin(*around), F.struct(w.alias("w"), i.alias("i")))), lambda h: h.isNotNull())
     start = lambda h, p: F.greatest(h.i - p.before + 1, F.lit(1))
     shared = lambda h, p: F.size(F.array_intersect(F.slice("words", start(h, p), p.length), p.terms))

@@ -3,6 +3,7 @@
 import itertools
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -168,6 +169,16 @@ copies of the Software, and to permit persons to whom the Software is"""
     }
 
 
+def test_a_long_line_takes_time_in_proportion_to_its_words(spark):
+    # Made-up line of 200,000 different words, with those of a statement far apart.
+    line = " ".join(f"{w} " + " ".join(f"{w}{i}" for i in range(40_000)) for w in ("released", "under", "the", "mit", "license"))
+    files = [("a", line), ("b", f"{line}\nReleased under the MIT License")]
+    found = licenses.statements(spark.createDataFrame(files, "path string, text string"))
+    start = time.monotonic()
+    assert {r["path"]: r["stated"] for r in found.collect()} == {"a": None, "b": "MIT"}
+    assert time.monotonic() - start < 60
+
+
 def test_quality_agrees_with_held_back_labels(spark, small_dir):
     scores = quality.document_quality(spark, small_dir)
     rows = scores.join(spark.read.parquet(f"{small_dir}/labels.parquet"), "doc_id").collect()
