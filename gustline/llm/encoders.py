@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import sys
 import types
+from itertools import chain
 
 import numpy as np
 
@@ -23,6 +24,7 @@ _LETTER, _MARK = np.zeros(256, bool), np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123)]] = True
 _MARK[list(b".,;:!?)")] = True
 _JOINED = 1 << 16  # bytes of new stretches given to the tokenizer as one text
+_AT_ONCE = 1 << 16  # characters after which the tokenizer's results are copied and dropped
 
 
 def white_space(data: np.ndarray) -> np.ndarray:
@@ -74,9 +76,15 @@ class TextEncoder:
 
     def _each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of separately encoded texts, and how many each has."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        size = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter((i for ids in found for i in ids), np.uint32, int(size.sum())), size
+        # The tokenizer's results take about a hundred bytes for each token.
+        group = np.cumsum([len(t) for t in texts], dtype=np.int64) // _AT_ONCE
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
+        ids, size = [np.empty(0, np.uint32)], []
+        for start, end in zip(cuts, cuts[1:]):
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts[start:end], add_special_tokens=False)]
+            size += map(len, found)
+            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        return np.concatenate(ids), np.array(size, np.int64)
 
     def _joined(self, data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of stretches that can follow each other in one text; the bytes

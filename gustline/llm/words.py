@@ -47,7 +47,7 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-def smaller(batches, most_bytes: int = 1 << 22):
+def smaller(batches, most_bytes: int = 1 << 20):
     """The same rows in batches of about ``most_bytes``, which bounds the
     memory of work on single bytes; a longer text is a batch of its own."""
     for batch in batches:

@@ -46,3 +46,23 @@ def test_stretches_with_one_hash_are_told_apart(monkeypatch):
     texts = ["one two three", "three two", "four"]
     plain = Tokenizer.from_str(tokenizer_json(name))
     assert encoded(encoders.TextEncoder(tokenizer_json(name)), texts) == [plain.encode(t).ids for t in texts]
+
+
+def test_the_tokenizer_gets_little_text_at_once():
+    class Watched:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.most = tokenizer, 0
+
+        def __getattr__(self, name):
+            return getattr(self.tokenizer, name)
+
+        def encode_batch_fast(self, texts, **options):
+            self.most = max(self.most, sum(map(len, texts)))
+            return self.tokenizer.encode_batch_fast(texts, **options)
+
+    name = "word_bpe_49k.json"
+    texts = [" ".join(f"w{i}x{j}" for j in range(1000)) for i in range(30)]
+    encoder = encoders.TextEncoder(tokenizer_json(name))
+    encoder.tokenizer = Watched(encoder.tokenizer)
+    assert encoded(encoder, texts) == [Tokenizer.from_str(tokenizer_json(name)).encode(t, add_special_tokens=False).ids for t in texts]
+    assert encoder.tokenizer.most < 150_000 < sum(map(len, texts))
