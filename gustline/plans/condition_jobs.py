clean_readings: write the clean table and the quarantine in one pass

Symptom: clean_readings cached every record with all its columns and then went through the cached rows twice, once for the clean table and once for the quarantine.
Evidence: For 1,428,000 readings the plans held 2 cache scans, 2 windows, 2 sorts and 4 exchanges; with 8,568,000 readings the cached steps ran as 200 tasks each, 653 tasks in all.
Fix: One write now puts each record into the folder part=clean or part=quarantine, with both files of a task open at once so that rows are not sorted again. The clean table has an additional, empty column "reason".
Effect: at 1 GB of input CPU 719 -> 613 s, shuffle 5.13 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 9.08 -> 0.98 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 2988 -> 2500 s, shuffle 31.02 -> 31.02 GB, spill 0.00 -> 0.00 GB, read 39.95 -> 5.94 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 721 -> 590 s, shuffle 5.13 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 9.08 -> 0.98 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -24,7 +24,7 @@ from gustline.operators.features import model_rows
 from gustline.operators.sampling import time_at_share
 from gustline.plans.detection import fit_per_entity
 from gustline.plans.health_jobs import READING_TIME_SQL
-from gustline.session import fresh_path
+from gustline.session import fresh_path, write_parts
 from gustline.sources.tables import read_readings
 
 CONFIG = DetectionConfig()
@@ -32,17 +32,18 @@ WIND, POWER, OUTSIDE, GEARBOX = "wind_speed_3_avg", "power_29_avg", "sensor_0_av
 
 
 def clean_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the clean table and the quarantine; list all records with their reason."""
+    """Write the clean table and the quarantine; list all records with their reason.
+
+    Both are written in one pass: the folder ``part=clean`` has the columns of
+    the readings and ``ts``, ``part=quarantine`` also says the reason (which is
+    an empty column in the clean table).
+    """
     c = CONFIG
     path = fresh_path(spark, "clean_readings")
     rows = with_reason(read_readings(spark, tables_dir), c.id_col, c.entity_col, c.time_col, "ingested_at", c.features)
-    rows = rows.persist()
-    rows.where("reason is null").drop("reason").write.parquet(f"{path}/clean")
-    rows.where("reason is not null").write.parquet(f"{path}/quarantine")
-    rows.unpersist()
-    clean = spark.read.schema(rows.drop("reason").schema).parquet(f"{path}/clean")
-    held = spark.read.schema(rows.schema).parquet(f"{path}/quarantine")
-    return clean.withColumn("reason", F.lit(None).cast("string")).unionByName(held).select(c.id_col, c.entity_col, "ts", "reason")
+    part = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+    write_parts(rows.withColumn("part", part), path, "part", 2)
+    return spark.read.schema(rows.schema).parquet(path).select(c.id_col, c.entity_col, "ts", "reason")
 
 
 CLEAN_READINGS_SQL = f"""WITH r AS (SELECT DISTINCT ON (reading_id) *, {READING_TIME_SQL} AS ts FROM turbine_readings),

@@ -71,6 +71,22 @@ def written(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_parts(df: DataFrame, path: str, by: str, most: int) -> None:
+    """Write ``df`` in one pass, each value of column ``by`` into a folder of its own.
+
+    A task keeps one file open per value (``most`` is how many there can be), so
+    use it for two or three values: every open file has its own buffers.  Without
+    that, Spark first sorts the rows by ``by`` and holds them in memory once more.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(name)
+    conf.set(name, most + 1)  # Spark starts to sort as soon as this many are open
+    try:
+        df.write.partitionBy(by).parquet(path)
+    finally:
+        conf.set(name, before)
+
+
 def local_table(spark: SparkSession, rows: list, schema: T.StructType) -> DataFrame:
     """A small table built on the driver (model state, search ranges).
 
